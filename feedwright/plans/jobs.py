@@ -8,23 +8,31 @@ in the session's checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+import dataclasses
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.functions.text import (
     flag_threshold,
     map_values,
+    parse_strict_int,
     split_value_unit,
     strip_marker,
     tag_contains,
     title_case_make,
 )
+from feedwright.operators import quality as _quality
 from feedwright.operators import reshape
+from feedwright.operators import state as _state
 from feedwright.operators.fuzzy import best_matches, city_probes, lookup_country, similarity_join
 from feedwright.operators.lookup import gazetteer_last_per_name, lookup_exact, translate_column
-from feedwright.plans.stages import run_stages, stage_preprocess
+from feedwright.plans.stages import city_countries, resolve_stage, run_stages, stage_integrate, stage_preprocess, write_snapshots
 from feedwright.profile import VEHICLE
 from feedwright.sources.csv import read_csv, write_csv
+from feedwright.sources.feed_json import JSON_KEYS, as_feed_lines, quarantine_reason
+from feedwright.sources.feed_json import parse_feed_json as _parse_feed_json
 from feedwright.sources.gazetteer import load_gazetteer as _load_gazetteer
 from feedwright.sources.tables import Tables
 from feedwright.sources.workspace import fresh_folder
@@ -66,8 +74,6 @@ def integrate_feed(spark: SparkSession, base: str) -> DataFrame:
 
 def run_until_stage(spark: SparkSession, base: str, stage: str = "Integration") -> DataFrame:
     """Run the stages up to ``stage`` (validated before any read) and return its table."""
-    from feedwright.plans.stages import resolve_stage
-
     resolve_stage(stage)
     t = Tables(spark, base)
     return run_stages(t.feed_lines, t.colour_terms, _load_gazetteer(spark, base), stage, P).last
@@ -117,8 +123,8 @@ def strip_colour_marker(spark: SparkSession, base: str) -> DataFrame:
 
 def translate_colours(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    v = _attribute_values(t, P.colour_column).withColumn("__src", F.col("attribute_value"))
-    out = translate_column(v, "__src", t.colour_terms, "color", marker=P.colour_marker)
+    v = _attribute_values(t, P.colour_column).withColumn("__colour", F.col("attribute_value"))
+    out = translate_column(v, "__colour", t.colour_terms, "color", marker=P.colour_marker)
     return out.select("attribute_value", "color")
 
 
@@ -196,10 +202,6 @@ def csv_round_trip(spark: SparkSession, base: str) -> DataFrame:
 
 def write_stage_snapshots(spark: SparkSession, base: str, out: str | None = None, run_id: str | None = None) -> DataFrame:
     """Write all four stage tables as CSV under ``<out>/<run_id>/`` and report them."""
-    import datetime
-
-    from feedwright.plans.stages import write_snapshots
-
     out = out or fresh_folder(spark, "snapshots")
     run_id = run_id or datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%d-%H%M%S")
     t = Tables(spark, base)
@@ -213,3 +215,218 @@ def write_stage_snapshots(spark: SparkSession, base: str, out: str | None = None
     for r in reports[1:]:
         result = result.unionByName(r)
     return result
+
+
+# ---------------------------------------------------------------- feed quality
+
+
+def dedup_feed_lines(spark: SparkSession, base: str) -> DataFrame:
+    return _quality.dedup_lines(Tables(spark, base).feed_lines)
+
+
+def duplicate_lines(spark: SparkSession, base: str) -> DataFrame:
+    return _quality.duplicate_lines(Tables(spark, base).feed_lines)
+
+
+def header_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    return _quality.header_conflicts(Tables(spark, base).feed_lines, P.header)
+
+
+def value_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    return _quality.value_conflicts(Tables(spark, base).feed_lines)
+
+
+def attribute_name_collisions(spark: SparkSession, base: str) -> DataFrame:
+    return _quality.attribute_name_collisions(Tables(spark, base).feed_lines)
+
+
+def feed_profile(spark: SparkSession, base: str) -> DataFrame:
+    return _quality.feed_profile(Tables(spark, base).feed_lines)
+
+
+def delivery_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return _quality.delivery_reconciliation(t.deliveries, t.feed_lines, t.feed_json)
+
+
+def late_deliveries(spark: SparkSession, base: str, hours: float = 24.0) -> DataFrame:
+    return _quality.late_deliveries(Tables(spark, base).deliveries, hours)
+
+
+def supplier_onboarding_report(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return _quality.supplier_onboarding(t.suppliers, t.deliveries, t.feed_lines, P.attributes)
+
+
+def supplier_attribute_coverage(spark: SparkSession, base: str) -> DataFrame:
+    return _quality.supplier_attribute_coverage(Tables(spark, base).feed_lines, P.attributes)
+
+
+# ---------------------------------------------------------------- raw JSON
+
+
+def parse_feed_json(spark: SparkSession, base: str) -> DataFrame:
+    return _parse_feed_json(Tables(spark, base).feed_json).drop("is_object")
+
+
+def quarantine_feed_json(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Validate raw lines; write quarantined lines (reason, text) and valid parsed lines."""
+    out = out or fresh_folder(spark, "quarantine")
+    judged = quarantine_reason(_parse_feed_json(Tables(spark, base).feed_json, keep=("delivery_id", "line_no", "line")))
+    judged = judged.checkpoint(eager=True)
+    judged.where(F.col("status") == "quarantined").select("delivery_id", "line_no", "reason", "line").write.parquet(f"{out}/quarantined")
+    judged.where(F.col("status") == "valid").drop("line", "is_object", "status", "reason").write.parquet(f"{out}/valid")
+    return judged.select("delivery_id", "line_no", "status", "reason")
+
+
+def json_unknown_keys(spark: SparkSession, base: str) -> DataFrame:
+    parsed = _parse_feed_json(Tables(spark, base).feed_json, keep=("delivery_id", "line"))
+    objects = parsed.where(F.col("is_object")).select("delivery_id", F.json_object_keys("line").alias("keys"))
+    return _quality.json_unknown_keys(objects, [k for k, _ in JSON_KEYS])
+
+
+def integrate_feed_json(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Parse raw deliveries, quarantine bad lines, run all four stages and write the result."""
+    out = out or fresh_folder(spark, "integrate_json")
+    t = Tables(spark, base)
+    judged = quarantine_reason(_parse_feed_json(t.feed_json, keep=("delivery_id", "line_no", "line"))).checkpoint(eager=True)
+    judged.where(F.col("status") == "quarantined").select("delivery_id", "line_no", "reason", "line").write.parquet(f"{out}/quarantined")
+    lines = as_feed_lines(judged.where(F.col("status") == "valid"))
+    result = run_stages(lines, t.colour_terms, _load_gazetteer(spark, base), "integration", P).last
+    result.write.parquet(f"{out}/integration")
+    return spark.read.parquet(f"{out}/integration")
+
+
+# ---------------------------------------------------------------- state and catalogue
+
+
+def latest_attribute_values(spark: SparkSession, base: str) -> DataFrame:
+    return _state.latest_attribute_values(Tables(spark, base).feed_lines)
+
+
+def latest_product_state(spark: SparkSession, base: str) -> DataFrame:
+    return _state.latest_product_state(Tables(spark, base).feed_lines, P)
+
+
+def _candidate_rows(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    names = gazetteer_last_per_name(_load_gazetteer(spark, base))
+    return _state.catalogue_rows(_state.latest_product_state(t.feed_lines, P), t.colour_terms, names, P)
+
+
+def upsert_catalogue(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Merge the latest feed state into the catalogue and write the merged table."""
+    out = out or fresh_folder(spark, "catalogue")
+    merged = _state.upsert(Tables(spark, base).catalogue, _candidate_rows(spark, base))
+    merged.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def catalogue_changes(spark: SparkSession, base: str) -> DataFrame:
+    return _state.catalogue_changes(Tables(spark, base).catalogue, _candidate_rows(spark, base))
+
+
+def stale_catalogue_products(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return _state.stale_products(t.catalogue, t.feed_lines)
+
+
+def product_history_scd2(spark: SparkSession, base: str) -> DataFrame:
+    return _state.product_history(Tables(spark, base).feed_lines, P.attributes)
+
+
+def make_model_inventory(spark: SparkSession, base: str) -> DataFrame:
+    s = _state.latest_product_state(Tables(spark, base).feed_lines, P)
+    return s.groupBy(title_case_make(F.col("make_text")).alias("make"), F.col("model_text").alias("model")).agg(
+        F.count(F.lit(1)).alias("products"), F.count_distinct("supplier_id").alias("suppliers")
+    )
+
+
+def integrate_feed_by_supplier(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """All suppliers at once; the result is written as one folder per supplier."""
+    out = out or fresh_folder(spark, "by_supplier")
+    t = Tables(spark, base)
+    feed = t.feed_lines
+    owner = feed.where(F.col("id").isNotNull()).groupBy("id").agg(F.max("supplier_id").alias("supplier_id"))
+    run = run_stages(feed, t.colour_terms, None, "extraction", P)
+
+    extracted = run.last.join(owner, "id", "left")
+    keep_owner = dataclasses.replace(P, output=P.output + ("__owner",))
+    integrated = stage_integrate(extracted.withColumnRenamed("supplier_id", "__owner"), _load_gazetteer(spark, base), keep_owner)
+    result = integrated.withColumnRenamed("__owner", "supplier_id")
+    result.repartition("supplier_id").write.partitionBy("supplier_id").parquet(out)
+    return spark.read.parquet(out).select(*P.output, F.col("supplier_id").cast("bigint"))
+
+
+# ---------------------------------------------------------------- lookups over the products
+
+
+def gazetteer_ambiguous_names(spark: SparkSession, base: str) -> DataFrame:
+    g = _load_gazetteer(spark, base).where(F.col("name").isNotNull())
+    return (
+        g.groupBy("name")
+        .agg(
+            F.sort_array(F.collect_set("country_code")).alias("countries"),
+            F.max(F.struct("ord", "country_code")).getField("country_code").alias("chosen"),
+            F.count(F.lit(1)).alias("records"),
+        )
+        .where(F.size("countries") > 1)
+    )
+
+
+def unmatched_cities_review(spark: SparkSession, base: str, threshold: int = 80, floor: int = 50) -> DataFrame:
+    """City texts with no country: product counts and the nearest name scoring at least ``floor``."""
+    t = Tables(spark, base)
+    names = gazetteer_last_per_name(_load_gazetteer(spark, base))
+    probes = city_probes(t.feed_lines, P.city_column, P.fill)
+    looked = lookup_country(probes, names, threshold, fill=P.fill)
+    unmatched = looked.where(F.col("method").isNull()).select("city")
+    products = (
+        t.feed_lines.where((F.col("attribute_name") == P.city_column) & F.col("id").isNotNull())
+        .select(F.col("attribute_value").alias("city"), "id")
+        .distinct()
+        .groupBy("city")
+        .agg(F.count(F.lit(1)).alias("products"))
+    )
+    near = best_matches(unmatched, names, floor).select("city", F.col("name").alias("best_name"), F.col("score").alias("best_score"))
+    out = unmatched.join(products, "city", "left").join(near, "city", "left")
+    return out.select("city", F.coalesce("products", F.lit(0)).cast("bigint").alias("products"), "best_name", "best_score")
+
+
+def catalogue_country_check(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    names = gazetteer_last_per_name(_load_gazetteer(spark, base))
+    cat = t.catalogue.where(F.col("city").isNotNull())
+    looked = lookup_country(cat.select("city"), names, P.match_threshold, fill=P.fill).select(F.col("city").alias("__c"), F.col("country").alias("lookup_country"))
+    j = cat.join(looked, F.col("city") == F.col("__c"), "left")
+    return j.where(~F.col("country").eqNullSafe(F.col("lookup_country"))).select("product_key", "city", "country", "lookup_country")
+
+
+def country_product_counts(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    wide = stage_preprocess(t.feed_lines, P)
+    countries = city_countries(wide, _load_gazetteer(spark, base), P).select(F.col("city").alias("__c"), "country")
+    j = wide.select(P.city_column).join(countries, F.col(P.city_column) == F.col("__c"), "left")
+    return j.groupBy("country").agg(F.count(F.lit(1)).alias("products"))
+
+
+def colour_vocabulary_gaps(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    lines = t.feed_lines.where((F.col("attribute_name") == P.colour_column) & F.col("attribute_value").isNotNull())
+    stripped = lines.select(strip_marker(F.col("attribute_value"), P.colour_marker).alias("stripped"), "id")
+    gaps = stripped.join(t.colour_terms.select(F.col("source").alias("stripped")), "stripped", "left_anti")
+    return gaps.groupBy("stripped").agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("id").alias("products"))
+
+
+def condition_vocabulary_gaps(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    lines = t.feed_lines.where(
+        (F.col("attribute_name") == P.condition_column) & F.col("attribute_value").isNotNull() & ~F.col("attribute_value").isin(*P.conditions)
+    )
+    return lines.groupBy("attribute_value").agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("id").alias("products"))
+
+
+def numeric_attribute_parse(spark: SparkSession, base: str) -> DataFrame:
+    wide = stage_preprocess(Tables(spark, base).feed_lines, P)
+    pairs = [("km", "Km"), ("ccm", "Ccm"), ("hp", "Hp"), ("first_reg_year", "FirstRegYear"), ("first_reg_month", "FirstRegMonth"), ("seats", "Seats"), ("doors", "Doors")]
+    return wide.select("id", *[parse_strict_int(F.col(src)).alias(dst) for dst, src in pairs])

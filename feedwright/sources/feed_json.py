@@ -12,8 +12,10 @@ parser. Both paths yield the same fixed schema.
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -73,6 +75,9 @@ def _parse_exact(lines: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=[c for _, c in JSON_KEYS] + ["is_object"])
 
 
+# Ship this module's parsing code with the function, so Python workers need
+# no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _parse_exact_udf = F.pandas_udf(_parse_exact, PARSED_FIELDS)
 
 
