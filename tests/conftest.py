@@ -53,6 +53,11 @@ def sample() -> str:
     return os.path.join(data_dir(), "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def medium() -> str:
+    return os.path.join(data_dir(), "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(data_dir(), "odd")
