@@ -1,22 +1,26 @@
 """Fuzzy name matching as an equi-join plus exact verification.
 
 Scoring every probe against every candidate is a nested-loop join. Instead,
-candidate pairs come from an equi-join on q-gram tokens under *prefix
-filtering* (Chaudhuri, Ganti and Kaushik, ICDE 2006), and each surviving pair
-is verified with the exact LCS score. The filter is exact: no pair that
-reaches the threshold is lost.
-
-* Tokens are the characters (threshold below 68) or the bigrams of the key
-  padded with ``^`` and ``$`` (68 and above), numbered by occurrence so that
-  they form a multiset.
-* A pair scoring at least T shares at least ``o(m, n)`` tokens: with L the
-  LCS length, shared characters >= L, and shared padded bigrams >=
-  3L + 1 - (m + n) (Gravano et al., VLDB 2001), while
-  ``200 L >= (T - 0.5)(m + n)``.
-* With tokens ordered by global frequency (rarest first), two token sets
-  that share ``o`` tokens intersect already within their first
-  ``size - o + 1`` tokens. Only those prefixes are joined, so the most
-  common tokens, which would blow up the join, are never indexed.
+candidate pairs come from an equi-join on *positional q-grams* (Gravano et
+al., "Approximate String Joins in a Database (Almost) for Free", VLDB 2001)
+and each candidate is verified exactly. No pair that reaches the threshold
+is lost.
+
+With L the LCS length of keys of lengths m and n, a score of at least T
+means ``200 L >= (T - 0.5)(m + n)``. Then:
+
+* the keys share at least ``3L + 1 - (m + n)`` bigrams of their forms padded
+  with ``^`` and ``$`` (an alignment has L + 1 adjacent matched pairs and
+  every unmatched character breaks at most one), which is at least one for
+  T >= 68; below 68 they share at least L >= 1 characters;
+* an aligned shared q-gram sits at positions that differ by at most
+  ``max(m, n) - L``, the unmatched characters on either side.
+
+So each probe q-gram is joined with candidate q-grams of the same text at
+positions within that distance (the probe side is replicated over the
+allowed positions, making it an equi-join on ``(gram, position)``). The
+candidates then pass exact length and shared-token checks before the LCS
+score is computed bit-parallel.
 
 Scores depend on the keys only, so the work runs on distinct keys and the
 texts are attached afterwards.
@@ -24,27 +28,52 @@ texts are attached afterwards.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedwright.functions.similarity import char_masks, length_compatible, min_partner_length, required_overlap, similarity_score, token_sort_key
+from feedwright.functions.similarity import char_masks, length_compatible, required_overlap, similarity_score, token_sort_key
 from feedwright.operators.reshape import q
 
 BIGRAM_MIN_THRESHOLD = 68
 
 
-def _tokens(key: Column, bigrams: bool) -> Column:
+def _grams(key: Column, bigrams: bool) -> Column:
     if bigrams:
         padded = F.concat(F.lit("^"), key, F.lit("$"))
-        grams = F.transform(F.sequence(F.lit(1), F.length(padded) - 1), lambda i: padded.substr(i, F.lit(2)))
-    else:
-        grams = F.transform(F.sequence(F.lit(1), F.length(key)), lambda i: key.substr(i, F.lit(1)))
+        return F.transform(F.sequence(F.lit(1), F.length(padded) - 1), lambda i: padded.substr(i, F.lit(2)))
+    return F.transform(F.sequence(F.lit(1), F.length(key)), lambda i: key.substr(i, F.lit(1)))
+
+
+def _numbered(grams: Column) -> Column:
+    """Grams numbered by occurrence (``ab#1``, ``ab#2``), a multiset as a set."""
     return F.transform(
         grams,
         lambda g, i: F.concat(g, F.lit("#"), F.size(F.filter(F.slice(grams, 1, i + 1), lambda x: x == g)).cast("string")),
     )
 
 
+def _min_lcs(m: Column, n: Column, threshold: int) -> Column:
+    return F.ceil(F.lit(threshold - 0.5) * (m + n) / F.lit(200.0)).cast("int")
+
+
+def _max_shift(m: Column, n: Column, threshold: int) -> Column:
+    """Largest position difference of an aligned q-gram for lengths m, n."""
+    return F.greatest(m, n) - _min_lcs(m, n, threshold)
+
+
+def _max_shift_any(m: Column, threshold: int) -> Column:
+    """Largest shift over every partner length that can reach ``threshold``."""
+    # 200 n >= (T - 0.5)(m + n) and 200 m >= (T - 0.5)(m + n) bound n.
+    n_low = F.greatest(F.lit(1), F.ceil(F.lit(2 * threshold - 1) * m / F.lit(401.0 - 2 * threshold)).cast("int"))
+    n_high = F.floor(F.lit(401.0 - 2 * threshold) * m / F.lit(2 * threshold - 1)).cast("int")
+    return F.greatest(F.lit(0), _max_shift(m, n_low, threshold), _max_shift(m, n_high, threshold))
+
+
+def _parallelism(df: DataFrame) -> int:
+    spark = df.sparkSession
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def explode_tokens(df: DataFrame, column: str = "tokens") -> DataFrame:
     """One row per token of ``column`` (other columns kept).
 
@@ -56,19 +85,10 @@ def explode_tokens(df: DataFrame, column: str = "tokens") -> DataFrame:
     return df.select(*others, F.explode_outer(column).alias("token")).where(F.col("token").isNotNull())
 
 
-def _prefix_length(klen: Column, threshold: int, bigrams: bool) -> Column:
-    """Number of rarest tokens of a key that must be indexed."""
-    need = F.greatest(F.lit(1), required_overlap(klen, min_partner_length(klen, threshold), threshold, bigrams))
-    size = klen + 1 if bigrams else klen
-    return F.least(size, F.greatest(F.lit(1), size - need + 1))
-
-
-def _prefixes(keys: DataFrame, freq: DataFrame, threshold: int, bigrams: bool) -> DataFrame:
-    toks = explode_tokens(keys.select("key", "klen", "tokens"))
-    ranked = toks.join(freq, "token").withColumn(
-        "rank", F.row_number().over(Window.partitionBy("key").orderBy("freq", "token"))
-    )
-    return ranked.where(F.col("rank") <= _prefix_length(F.col("klen"), threshold, bigrams)).select("key", "klen", "token")
+def _positional(keys: DataFrame) -> DataFrame:
+    """``(key, klen, gram, pos)`` rows; ``posexplode_outer`` for the reason above."""
+    out = keys.select("key", "klen", F.posexplode_outer("grams").alias("pos", "gram"))
+    return out.where(F.col("gram").isNotNull())
 
 
 def similar_key_pairs(left: DataFrame, right: DataFrame | None, threshold: int) -> DataFrame:
@@ -85,37 +105,70 @@ def similar_key_pairs(left: DataFrame, right: DataFrame | None, threshold: int)
 
     def prep(df: DataFrame) -> DataFrame:
         k = df.select("key").where(F.col("key").isNotNull() & (F.length("key") > 0)).distinct()
-        return k.select("key", F.length("key").alias("klen"), _tokens(F.col("key"), bigrams).alias("tokens"))
+        k = k.select("key", F.length("key").alias("klen"), _grams(F.col("key"), bigrams).alias("grams"))
+        return k.withColumn("tokens", _numbered(F.col("grams"))).withColumn("masks", char_masks(F.col("key")))
 
     lk = prep(left)
     rk = lk if right is None else prep(right)
-    both = lk if right is None else lk.unionByName(rk)
-    freq = explode_tokens(both.select("tokens")).groupBy("token").agg(F.count(F.lit(1)).alias("freq"))
-    lp = _prefixes(lk, freq, threshold, bigrams).select(F.col("key").alias("lkey"), "token")
-    rp = lp if right is None else _prefixes(rk, freq, threshold, bigrams)
-    rp = rp.select(F.col(rp.columns[0]).alias("rkey"), "token")
-    pairs = lp.join(rp, "token").select("lkey", "rkey")
+    # Probe grams are replicated over every position an aligned partner gram
+    # may take. Keys travel as 64-bit hashes through the join and the count;
+    # a hash collision can only add candidates, which verification removes.
+    lp = _positional(lk).select(
+        F.xxhash64("key").alias("lkey"),
+        F.col("klen").alias("m"),
+        "gram",
+        F.col("pos").alias("lpos"),
+        F.explode(F.sequence(F.col("pos") - _max_shift_any(F.col("klen"), threshold), F.col("pos") + _max_shift_any(F.col("klen"), threshold))).alias("jpos"),
+    )
+    # Distinct keys are few, so adaptive execution would coalesce them into one
+    # partition, while each replicated probe gram fans out to many hits: spread
+    # the probe side over the cluster explicitly before the join.
+    lp = lp.repartition(_parallelism(lp))
+    rp = _positional(rk).select(F.xxhash64("key").alias("rkey"), F.col("klen").alias("n"), "gram", F.col("pos").alias("jpos"))
+    m, n = F.col("m"), F.col("n")
+    hits = lp.join(rp, ["gram", "jpos"]).where(length_compatible(m, n, threshold))
+    hits = hits.where(F.abs(F.col("lpos") - F.col("jpos")) <= _max_shift(m, n, threshold))
     if right is None:
-        pairs = pairs.where(F.col("lkey") < F.col("rkey"))
-    pairs = pairs.distinct()
+        # Each unordered pair once (by hash order; equal hashes are kept).
+        hits = hits.where(F.col("lkey") <= F.col("rkey"))
+    # Every aligned shared gram is a hit, so a pair that can reach the
+    # threshold has at least the required number of hits (partially
+    # aggregated: one count per pair and partition crosses the shuffle).
+    counted = hits.groupBy("lkey", "rkey", "m", "n").agg(F.count(F.lit(1)).alias("hits"))
+    pairs = counted.where(F.col("hits") >= required_overlap(m, n, threshold, bigrams)).select("lkey", "rkey")
 
     def side(k: DataFrame, p: str) -> DataFrame:
         return k.select(
+            F.xxhash64("key").alias(f"{p}id"),
             F.col("key").alias(f"{p}key"),
             F.col("klen").alias(f"{p}len"),
             F.col("tokens").alias(f"{p}tokens"),
-            char_masks(F.col("key")).alias(f"{p}masks"),
+            F.col("masks").alias(f"{p}masks"),
         )
 
-    full = pairs.join(side(lk, "l"), "lkey").join(side(rk, "r"), "rkey")
+    # Verification is the costly per-pair step; keep it spread out as well.
+    pairs = pairs.select(F.col("lkey").alias("lid"), F.col("rkey").alias("rid")).repartition(_parallelism(pairs))
+    full = pairs.join(side(lk, "l"), "lid").join(side(rk, "r"), "rid")
+    if right is None:
+        full = full.where(F.col("lkey") != F.col("rkey")).select(
+            F.least("lkey", "rkey").alias("lkey"),
+            F.greatest("lkey", "rkey").alias("rkey"),
+            F.when(F.col("lkey") < F.col("rkey"), F.col("llen")).otherwise(F.col("rlen")).alias("llen"),
+            F.when(F.col("lkey") < F.col("rkey"), F.col("rlen")).otherwise(F.col("llen")).alias("rlen"),
+            F.when(F.col("lkey") < F.col("rkey"), F.col("ltokens")).otherwise(F.col("rtokens")).alias("ltokens"),
+            F.when(F.col("lkey") < F.col("rkey"), F.col("rtokens")).otherwise(F.col("ltokens")).alias("rtokens"),
+            F.when(F.col("lkey") < F.col("rkey"), F.col("lmasks")).otherwise(F.col("rmasks")).alias("lmasks"),
+            F.when(F.col("lkey") < F.col("rkey"), F.col("rmasks")).otherwise(F.col("lmasks")).alias("rmasks"),
+        )
     m, n = F.col("llen"), F.col("rlen")
-    # Exact filters before scoring: lengths, then the shared token count.
-    kept = full.where(length_compatible(m, n, threshold)).where(
-        F.size(F.array_intersect("ltokens", "rtokens")) >= required_overlap(m, n, threshold, bigrams)
-    )
+    # Exact filter before scoring: the shared token count as multisets.
+    kept = full.where(F.size(F.array_intersect("ltokens", "rtokens")) >= required_overlap(m, n, threshold, bigrams))
     score = similarity_score(F.col("lkey"), F.col("rkey"), F.col("lmasks"), F.col("rmasks"))
-    scored = kept.select("lkey", "rkey", score.alias("score"))
-    return scored.where(F.col("score") >= threshold)
+    # The score is produced by a generator so that the threshold test cannot
+    # be pushed below it, which would compute the LCS twice per pair.
+    passing = F.filter(F.array(score), lambda x: x >= threshold)
+    scored = kept.select("lkey", "rkey", F.explode_outer(passing).alias("score"))
+    return scored.where(F.col("score").isNotNull())
 
 
 def with_key(df: DataFrame, column: str, alias: str = "key") -> DataFrame:
@@ -144,23 +197,46 @@ def similarity_join(probes: DataFrame, candidates: DataFrame, threshold: int, pr
     return out.select("city", "name", "ord", "score")
 
 
+def _best_by_key(keys: DataFrame, rep: DataFrame, threshold: int) -> DataFrame:
+    """Best representative per probe key at ``threshold`` or more: ``(lkey, b)``."""
+    pairs = similar_key_pairs(keys, rep.select("key"), threshold)
+    scored = pairs.join(rep.withColumnRenamed("key", "rkey"), "rkey")
+    return scored.groupBy("lkey").agg(
+        F.max(F.struct("score", F.col("rep.ord").alias("ord"), F.col("rep.name").alias("name"), F.col("rep.country_code").alias("country_code"))).alias("b")
+    )
+
+
 def best_matches(probes: DataFrame, candidates: DataFrame, threshold: int, probe_col: str = "city") -> DataFrame:
     """Best candidate per probe: highest score, then greatest ``ord``.
 
     ``candidates`` holds ``name``, ``ord`` and ``country_code``. Probes with no
     candidate at ``threshold`` or above are absent. Returns
     ``(city, name, country_code, score)``.
+
+    Below the bigram range the search cascades: probes are first matched at
+    the lowest bigram threshold, and only those with no candidate there go
+    to the (much less selective) character join, since any candidate found
+    at the higher threshold beats everything below it.
     """
     pk = with_key(probes.select(q(probe_col).alias("city")), "city")
     ck = with_key(candidates.select("name", "ord", "country_code"), "name")
     # Names sharing a key score alike, so the one with the greatest ord represents them.
-    rep = ck.groupBy("key").agg(F.max(F.struct("ord", "name", "country_code")).alias("rep"))
-    pairs = similar_key_pairs(pk.select("key"), rep.select("key"), threshold)
-    best = (
-        pairs.join(rep.withColumnRenamed("key", "rkey"), "rkey")
-        .groupBy("lkey")
-        .agg(F.max(F.struct("score", F.col("rep.ord").alias("ord"), F.col("rep.name").alias("name"), F.col("rep.country_code").alias("country_code"))).alias("b"))
+    rep = ck.where(F.length("key") > 0).groupBy("key").agg(F.max(F.struct("ord", "name", "country_code")).alias("rep"))
+    keys = pk.select("key").where(F.length("key") > 0).distinct()
+    # A probe whose key equals a candidate key scores 100, which nothing beats.
+    same = keys.join(rep, "key").select(
+        F.col("key").alias("lkey"),
+        F.struct(F.lit(100).alias("score"), F.col("rep.ord").alias("ord"), F.col("rep.name").alias("name"), F.col("rep.country_code").alias("country_code")).alias("b"),
     )
+    rest = keys.join(rep, "key", "left_anti")
+    found = [same]
+    for t in ([BIGRAM_MIN_THRESHOLD, threshold] if threshold < BIGRAM_MIN_THRESHOLD else [threshold]):
+        best = _best_by_key(rest, rep, t)
+        found.append(best)
+        rest = rest.join(best.select(F.col("lkey").alias("key")), "key", "left_anti")
+    best = found[0]
+    for b in found[1:]:
+        best = best.unionByName(b)
     out = pk.join(best.withColumnRenamed("lkey", "key"), "key")
     return out.select("city", F.col("b.name").alias("name"), F.col("b.country_code").alias("country_code"), F.col("b.score").alias("score"))
 

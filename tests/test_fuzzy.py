@@ -116,3 +116,31 @@ def test_city_country_fuzzy_keeps_every_text(spark, odd):
     assert got.count() == texts
     assert got.where("method IS NULL AND (country IS NOT NULL OR score IS NOT NULL)").count() == 0
     assert spark_rows(got.where("city IS NULL OR city = 'Null'").select("method", "country")) in ([(None, None)], [(None, None), (None, None)])
+
+
+def test_best_match_at_fifty_equals_brute_force(spark, sample):
+    from feedwright.operators.lookup import gazetteer_last_per_name
+    from feedwright.sources.gazetteer import load_gazetteer
+
+    names = gazetteer_last_per_name(load_gazetteer(spark, sample))
+    cand = [(r.name, r.ord, r.country_code) for r in names.collect()]
+    probes = [r[0] for r in duckdb.sql(
+        f"SELECT DISTINCT attribute_value FROM '{sample}/feed_lines.parquet' WHERE attribute_name = 'City' AND attribute_value IS NOT NULL"
+    ).fetchall()]
+    want = {}
+    for p in probes:
+        kp = py_key(p)
+        if not kp:
+            continue
+        best = None
+        for name, ord_, cc in cand:
+            kn = py_key(name)
+            if kn:
+                s = py_score(kp, kn)
+                if s >= 50 and (best is None or (s, ord_) > (best[0], best[1])):
+                    best = (s, ord_, name, cc)
+        if best:
+            want[p] = (best[2], best[3], best[0])
+    df = spark.createDataFrame([(p,) for p in probes], "city string")
+    got = {r.city: (r.name, r.country_code, r.score) for r in best_matches(df, names, 50).collect()}
+    assert got == want
