@@ -130,3 +130,14 @@ def as_feed_lines(valid: DataFrame) -> DataFrame:
         F.col("entity_id"),
         *[c for c in valid.columns if c in ("delivery_id", "line_no")],
     )
+
+
+def scan_feed(spark, path: str) -> DataFrame:
+    """Read JSON-lines feed files (one object per line) with the fixed schema.
+
+    Files are read as text and parsed like stored raw lines, so numbers keep
+    their exact text and malformed lines stay visible (``is_object`` false)
+    instead of vanishing. ``source_file`` names each line's file.
+    """
+    raw = spark.read.text(path).select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("source_file"))
+    return parse_feed_json(raw, keep=("source_file",))

@@ -101,3 +101,25 @@ def test_stage_snapshots(spark, sample):
     n = jobs.preprocess_feed(spark, sample).count()
     assert report == {"preprocessing": (n, 25), "normalisation": (n, 26), "extraction": (n, 27), "integration": (n, 18)}
     assert spark_rows(read_csv(spark, f"{out}/run1/extraction")) == spark_rows(jobs.extract_feed(spark, sample))
+
+
+def test_scan_feed_files(spark):
+    from feedwright.sources.feed_json import scan_feed
+
+    folder = fresh_folder(spark, "jsonl")
+    spark.createDataFrame([(line,) for line in LINES], "value string").coalesce(1).write.text(folder)
+    got = scan_feed(spark, folder)
+    assert got.count() == len([x for x in LINES if x.strip()])
+    assert got.where("ID = '600000004.0' AND attribute_values = '235'").count() == 1
+    assert got.where("NOT is_object").count() == 2
+
+
+def test_read_gazetteer_json_keeps_file_order(spark):
+    from feedwright.sources.gazetteer import read_gazetteer_json
+
+    folder = fresh_folder(spark, "gazetteer")
+    # A made-up gazetteer file: one JSON array, the first Bern a decoy.
+    text = '[{"fields": {"name": "Bern", "country_code": "US"}}, {"fields": {"name": "Zürich", "country_code": "CH"}}, {"fields": {"name": "Bern", "country_code": "CH"}}]'
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(folder)
+    rows = [tuple(r) for r in read_gazetteer_json(spark, folder).orderBy("ord").collect()]
+    assert rows == [(1, "Bern", "US"), (2, "Zürich", "CH"), (3, "Bern", "CH")]
