@@ -110,24 +110,34 @@ def similar_key_pairs(left: DataFrame, right: DataFrame | None, threshold: int)
 
     lk = prep(left)
     rk = lk if right is None else prep(right)
-    # Probe grams are replicated over every position an aligned partner gram
-    # may take. Keys travel as 64-bit hashes through the join and the count;
-    # a hash collision can only add candidates, which verification removes.
-    lp = _positional(lk).select(
-        F.xxhash64("key").alias("lkey"),
-        F.col("klen").alias("m"),
-        "gram",
-        F.col("pos").alias("lpos"),
-        F.explode(F.sequence(F.col("pos") - _max_shift_any(F.col("klen"), threshold), F.col("pos") + _max_shift_any(F.col("klen"), threshold))).alias("jpos"),
-    )
+    if bigrams:
+        # Probe grams are replicated over every position an aligned partner
+        # gram may take. Keys travel as 64-bit hashes through the join and the
+        # count; a hash collision can only add candidates, which verification
+        # removes.
+        lp = _positional(lk).select(
+            F.xxhash64("key").alias("lkey"),
+            F.col("klen").alias("m"),
+            "gram",
+            F.col("pos").alias("lpos"),
+            F.explode(F.sequence(F.col("pos") - _max_shift_any(F.col("klen"), threshold), F.col("pos") + _max_shift_any(F.col("klen"), threshold))).alias("jpos"),
+        )
+        rp = _positional(rk).select(F.xxhash64("key").alias("rkey"), F.col("klen").alias("n"), "gram", F.col("pos").alias("jpos"))
+        on = ["gram", "jpos"]
+    else:
+        # Low thresholds allow large shifts, so positions prune little: join
+        # the characters as a multiset (numbered by occurrence) instead.
+        lp = explode_tokens(lk.select(F.xxhash64("key").alias("lkey"), F.col("klen").alias("m"), "tokens"))
+        rp = explode_tokens(rk.select(F.xxhash64("key").alias("rkey"), F.col("klen").alias("n"), "tokens"))
+        on = ["token"]
     # Distinct keys are few, so adaptive execution would coalesce them into one
-    # partition, while each replicated probe gram fans out to many hits: spread
-    # the probe side over the cluster explicitly before the join.
+    # partition, while each probe gram fans out to many hits: spread the probe
+    # side over the cluster explicitly before the join.
     lp = lp.repartition(_parallelism(lp))
-    rp = _positional(rk).select(F.xxhash64("key").alias("rkey"), F.col("klen").alias("n"), "gram", F.col("pos").alias("jpos"))
     m, n = F.col("m"), F.col("n")
-    hits = lp.join(rp, ["gram", "jpos"]).where(length_compatible(m, n, threshold))
-    hits = hits.where(F.abs(F.col("lpos") - F.col("jpos")) <= _max_shift(m, n, threshold))
+    hits = lp.join(rp, on).where(length_compatible(m, n, threshold))
+    if bigrams:
+        hits = hits.where(F.abs(F.col("lpos") - F.col("jpos")) <= _max_shift(m, n, threshold))
     if right is None:
         # Each unordered pair once (by hash order; equal hashes are kept).
         hits = hits.where(F.col("lkey") <= F.col("rkey"))
