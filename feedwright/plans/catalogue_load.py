@@ -12,6 +12,7 @@ every recorded delivery.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +25,10 @@ from feedwright.sources.workspace import fresh_folder
 
 
 def _committed(spark: SparkSession, root: str) -> DataFrame | None:
+    """The commit records, or None before the first applied batch."""
     try:
         return spark.read.parquet(f"{root}/commits")
-    except Exception:
+    except AnalysisException:
         return None
 
 
@@ -34,7 +36,7 @@ def load_deliveries(
     spark: SparkSession,
     tables: Tables,
     root: str,
-    batch_size: int = 8,
+    batch_size: int = 32,
     stop_after: int | None = None,
     profile: Profile = VEHICLE,
 ) -> DataFrame:
