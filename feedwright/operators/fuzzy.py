@@ -106,7 +106,9 @@ def similar_key_pairs(left: DataFrame, right: DataFrame | None, threshold: int)
     def prep(df: DataFrame) -> DataFrame:
         k = df.select("key").where(F.col("key").isNotNull() & (F.length("key") > 0)).distinct()
         k = k.select("key", F.length("key").alias("klen"), _grams(F.col("key"), bigrams).alias("grams"))
-        return k.withColumn("tokens", _numbered(F.col("grams"))).withColumn("masks", char_masks(F.col("key")))
+        k = k.withColumn("tokens", _numbered(F.col("grams")))
+        chars = F.col("tokens") if not bigrams else _numbered(_grams(F.col("key"), False))
+        return k.withColumn("chars", chars).withColumn("masks", char_masks(F.col("key")))
 
     lk = prep(left)
     rk = lk if right is None else prep(right)
@@ -153,6 +155,7 @@ def similar_key_pairs(left: DataFrame, right: DataFrame | None, threshold: int)
             F.col("key").alias(f"{p}key"),
             F.col("klen").alias(f"{p}len"),
             F.col("tokens").alias(f"{p}tokens"),
+            F.col("chars").alias(f"{p}chars"),
             F.col("masks").alias(f"{p}masks"),
         )
 
@@ -167,12 +170,17 @@ def similar_key_pairs(left: DataFrame, right: DataFrame | None, threshold: int)
             F.when(F.col("lkey") < F.col("rkey"), F.col("rlen")).otherwise(F.col("llen")).alias("rlen"),
             F.when(F.col("lkey") < F.col("rkey"), F.col("ltokens")).otherwise(F.col("rtokens")).alias("ltokens"),
             F.when(F.col("lkey") < F.col("rkey"), F.col("rtokens")).otherwise(F.col("ltokens")).alias("rtokens"),
+            F.when(F.col("lkey") < F.col("rkey"), F.col("lchars")).otherwise(F.col("rchars")).alias("lchars"),
+            F.when(F.col("lkey") < F.col("rkey"), F.col("rchars")).otherwise(F.col("lchars")).alias("rchars"),
             F.when(F.col("lkey") < F.col("rkey"), F.col("lmasks")).otherwise(F.col("rmasks")).alias("lmasks"),
             F.when(F.col("lkey") < F.col("rkey"), F.col("rmasks")).otherwise(F.col("lmasks")).alias("rmasks"),
         )
     m, n = F.col("llen"), F.col("rlen")
-    # Exact filter before scoring: the shared token count as multisets.
+    # Exact filters before scoring: the shared token count as multisets, and
+    # the shared characters, which bound the LCS from above.
     kept = full.where(F.size(F.array_intersect("ltokens", "rtokens")) >= required_overlap(m, n, threshold, bigrams))
+    if bigrams:
+        kept = kept.where(F.size(F.array_intersect("lchars", "rchars")) >= required_overlap(m, n, threshold, False))
     score = similarity_score(F.col("lkey"), F.col("rkey"), F.col("lmasks"), F.col("rmasks"))
     # The score is produced by a generator so that the threshold test cannot
     # be pushed below it, which would compute the LCS twice per pair.
@@ -240,8 +248,12 @@ def best_matches(probes: DataFrame, candidates: DataFrame, threshold: int, probe
     )
     rest = keys.join(rep, "key", "left_anti")
     found = [same]
-    for t in ([BIGRAM_MIN_THRESHOLD, threshold] if threshold < BIGRAM_MIN_THRESHOLD else [threshold]):
+    levels = [BIGRAM_MIN_THRESHOLD, threshold] if threshold < BIGRAM_MIN_THRESHOLD else [threshold]
+    for i, t in enumerate(levels):
         best = _best_by_key(rest, rep, t)
+        if i + 1 < len(levels):
+            # A cascade level feeds both the result and the next level's probes.
+            best = best.checkpoint(eager=True)
         found.append(best)
         rest = rest.join(best.select(F.col("lkey").alias("key")), "key", "left_anti")
     best = found[0]

@@ -380,7 +380,7 @@ def unmatched_cities_review(spark: SparkSession, base: str, threshold: int = 80,
     names = gazetteer_last_per_name(_load_gazetteer(spark, base))
     probes = city_probes(t.feed_lines, P.city_column, P.fill)
     looked = lookup_country(probes, names, threshold, fill=P.fill)
-    unmatched = looked.where(F.col("method").isNull()).select("city")
+    unmatched = looked.where(F.col("method").isNull()).select("city").checkpoint(eager=True)
     products = (
         t.feed_lines.where((F.col("attribute_name") == P.city_column) & F.col("id").isNotNull())
         .select(F.col("attribute_value").alias("city"), "id")
