@@ -342,7 +342,7 @@ def make_model_inventory(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def integrate_feed_by_supplier(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+def integrate_feed_by_supplier(spark: SparkSession, base: str, out: str | None = None, writers_per_supplier: int = 8) -> DataFrame:
     """All suppliers at once; the result is written as one folder per supplier."""
     out = out or fresh_folder(spark, "by_supplier")
     t = Tables(spark, base)
@@ -354,7 +354,10 @@ def integrate_feed_by_supplier(spark: SparkSession, base: str, out: str | None =
     keep_owner = dataclasses.replace(P, output=P.output + ("__owner",))
     integrated = stage_integrate(extracted.withColumnRenamed("supplier_id", "__owner"), _load_gazetteer(spark, base), keep_owner)
     result = integrated.withColumnRenamed("__owner", "supplier_id")
-    result.repartition("supplier_id").write.partitionBy("supplier_id").parquet(out)
+    # Suppliers are skewed: spread each supplier over a few writers (by a
+    # deterministic row hash) so a dominant supplier is not one task.
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in P.output]), F.lit(writers_per_supplier))
+    result.repartition("supplier_id", salt).write.partitionBy("supplier_id").parquet(out)
     return spark.read.parquet(out).select(*P.output, F.col("supplier_id").cast("bigint"))
 
 

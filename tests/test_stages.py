@@ -94,3 +94,20 @@ def test_integrate_keeps_one_row_per_product(spark, odd):
     wide = jobs.preprocess_feed(spark, odd)
     assert wide.count() == wide.select("id").distinct().count()
     assert jobs.integrate_feed(spark, odd).count() == wide.count()
+
+
+def test_by_supplier_matches_integration_and_folders(spark, odd):
+    import os
+
+    from conftest import spark_rows
+
+    from feedwright.sources.workspace import fresh_folder
+
+    out = fresh_folder(spark, "by-supplier-test")
+    got = jobs.integrate_feed_by_supplier(spark, odd, out)
+    assert spark_rows(got.drop("supplier_id")) == spark_rows(jobs.integrate_feed(spark, odd))
+    owners = {r[0] for r in spark.sql(f"SELECT max(supplier_id) FROM parquet.`{odd}/feed_lines.parquet` WHERE id IS NOT NULL GROUP BY id").collect()}
+    folders = {int(d.split("=")[1]) for d in os.listdir(out) if d.startswith("supplier_id=")}
+    assert folders == owners
+    for s in list(folders)[:3]:
+        assert spark.read.parquet(f"{out}/supplier_id={s}").count() == got.where(f"supplier_id = {s}").count()
