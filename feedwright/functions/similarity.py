@@ -121,14 +121,6 @@ def required_overlap(m: Column, n: Column, threshold: int, bigrams: bool) -> Col
     return F.ceil(F.lit(2 * threshold - 1) * (m + n) / F.lit(400.0)).cast("int")
 
 
-def min_partner_length(length: Column, threshold: int) -> Column:
-    """Shortest partner length that can still reach ``threshold`` (LCS <= n)."""
-    # 200 * n >= (T - 0.5) * (m + n)  <=>  (401 - 2T) * n >= (2T - 1) * m
-    num = F.lit(2 * threshold - 1) * length
-    den = F.lit(401 - 2 * threshold)
-    return F.greatest(F.lit(1), F.ceil(num / den).cast("int"))
-
-
 def length_compatible(m: Column, n: Column, threshold: int) -> Column:
     """Necessary length condition for a score of at least ``threshold``."""
     return F.lit(400) * F.least(m, n) >= F.lit(2 * threshold - 1) * (m + n)
