@@ -10,29 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwright.operators.reshape import q
 
-FEED_COLUMNS = (
-    "id",
-    "make_text",
-    "type_name",
-    "type_name_full",
-    "model_text",
-    "model_type_text",
-    "attribute_name",
-    "attribute_value",
-    "entity_id",
-    "supplier_id",
-    "delivery_id",
-    "line_no",
-    "sent_at",
-    "received_at",
-)
-
-
 def dedup_lines(feed: DataFrame) -> DataFrame:
     """Feed lines with exact repeats removed (all columns, NULL equal to NULL)."""
     return feed.distinct()
@@ -192,3 +174,40 @@ def supplier_attribute_coverage(feed: DataFrame, attributes: Sequence[str]) -> D
     out = grid.join(carrying, ["supplier_id", "attribute_name"], "left")
     w = F.coalesce("with_attribute", F.lit(0)).cast("bigint")
     return out.select("supplier_id", "attribute_name", "products", w.alias("with_attribute"), (w / F.col("products")).alias("share"))
+
+
+def supplier_feed_freshness(suppliers: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Per supplier: delivery count, first and last arrival, gaps between
+    consecutive arrivals (median and longest, in hours) and hours since the
+    last arrival, measured against the newest arrival of any supplier.
+
+    The gaps come from a window over each supplier's deliveries (manifest
+    rows, one per file), never over feed lines.
+    """
+    w = Window.partitionBy("supplier_id").orderBy("received_at", "delivery_id")
+    gaps = deliveries.select(
+        "supplier_id",
+        "received_at",
+        ((F.unix_micros("received_at") - F.unix_micros(F.lag("received_at").over(w))) / F.lit(3_600_000_000.0)).alias("gap_hours"),
+    )
+    per = gaps.groupBy("supplier_id").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.min("received_at").alias("first_received_at"),
+        F.max("received_at").alias("last_received_at"),
+        F.median("gap_hours").alias("median_gap_hours"),
+        F.max("gap_hours").alias("max_gap_hours"),
+    )
+    newest = deliveries.agg(F.max("received_at").alias("newest"))
+    out = suppliers.select("supplier_id", "supplier_name", "active").join(per, "supplier_id", "left").crossJoin(F.broadcast(newest))
+    since = (F.unix_micros("newest") - F.unix_micros("last_received_at")) / F.lit(3_600_000_000.0)
+    return out.select(
+        "supplier_id",
+        "supplier_name",
+        "active",
+        F.coalesce("deliveries", F.lit(0)).cast("bigint").alias("deliveries"),
+        "first_received_at",
+        "last_received_at",
+        "median_gap_hours",
+        "max_gap_hours",
+        since.alias("hours_since_last"),
+    )

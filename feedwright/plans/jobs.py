@@ -258,6 +258,12 @@ def supplier_onboarding_report(spark: SparkSession, base: str) -> DataFrame:
     return _quality.supplier_onboarding(t.suppliers, t.deliveries, t.feed_lines, P.attributes)
 
 
+def supplier_feed_freshness(spark: SparkSession, base: str) -> DataFrame:
+    """How regularly each supplier delivers and how long ago it last did."""
+    t = Tables(spark, base)
+    return _quality.supplier_feed_freshness(t.suppliers, t.deliveries)
+
+
 def supplier_attribute_coverage(spark: SparkSession, base: str) -> DataFrame:
     return _quality.supplier_attribute_coverage(Tables(spark, base).feed_lines, P.attributes)
 
