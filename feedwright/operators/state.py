@@ -105,12 +105,19 @@ def latest_product_state(feed: DataFrame, profile: Profile = VEHICLE) -> DataFra
     return finish_state(partial_state(feed, profile), profile)
 
 
-def catalogue_rows(state: DataFrame, colour_terms: DataFrame, names: DataFrame, profile: Profile = VEHICLE) -> DataFrame:
-    """Target catalogue rows for product states (one per ``id``)."""
+def catalogue_rows(
+    state: DataFrame, colour_terms: DataFrame, names: DataFrame, profile: Profile = VEHICLE, countries: DataFrame | None = None
+) -> DataFrame:
+    """Target catalogue rows for product states (one per ``id``).
+
+    ``countries`` (``city``, ``country``) may carry a city lookup computed
+    beforehand; otherwise the product states' cities are looked up in
+    ``names``.
+    """
     p = profile
-    countries = lookup_country(state.select(q(p.city_column).alias("city")), names, p.match_threshold, fill=p.fill).select(
-        F.col("city").alias("__city"), F.col("country")
-    )
+    if countries is None:
+        countries = lookup_country(state.select(q(p.city_column).alias("city")), names, p.match_threshold, fill=p.fill)
+    countries = countries.select(F.col("city").alias("__city"), F.col("country"))
     df = state.join(countries, q(p.city_column) == F.col("__city"), "left")
     df = translate_column(df, p.colour_column, colour_terms, "color", marker=p.colour_marker)
     return df.select(

@@ -16,6 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedwright.operators.fuzzy import lookup_country
 from feedwright.operators.lookup import gazetteer_last_per_name
 from feedwright.operators.state import catalogue_rows, finish_state, merge_aggregates, state_aggregates, upsert
 from feedwright.profile import VEHICLE, Profile
@@ -32,6 +33,22 @@ def _committed(spark: SparkSession, root: str) -> DataFrame | None:
         return None
 
 
+def _city_lookup(spark: SparkSession, tables: Tables, names: DataFrame, root: str, profile: Profile) -> DataFrame:
+    """Country of every city text of the feed, computed once per load folder.
+
+    The lookup depends only on the text and the gazetteer, so every batch
+    (and every restart) joins the stored table instead of matching again.
+    """
+    path = f"{root}/city_lookup"
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        pass
+    texts = tables.feed_lines.where(F.col("attribute_name") == profile.city_column).select(F.col("attribute_value").alias("city"))
+    lookup_country(texts, names, profile.match_threshold, fill=profile.fill).select("city", "country").write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def load_deliveries(
     spark: SparkSession,
     tables: Tables,
@@ -54,6 +71,7 @@ def load_deliveries(
     # The delivery manifest (one row per file, not per line) is small enough to order on the driver.
     order = [r.delivery_id for r in pending.orderBy("received_at", "delivery_id").select("delivery_id").collect()]
     names = gazetteer_last_per_name(load_gazetteer(spark, tables.base))
+    countries = _city_lookup(spark, tables, names, root, profile) if order else None
     applied = 0
     for start in range(0, len(order), batch_size):
         if stop_after is not None and applied >= stop_after:
@@ -73,7 +91,7 @@ def load_deliveries(
         merged.write.mode("overwrite").parquet(f"{root}/state/v{version}")
         state = spark.read.parquet(f"{root}/state/v{version}")
         touched = state.join(delta.select("id"), "id", "left_semi")
-        rows = catalogue_rows(finish_state(touched, profile), tables.colour_terms, names, profile)
+        rows = catalogue_rows(finish_state(touched, profile), tables.colour_terms, names, profile, countries)
         upsert(catalogue, rows).write.mode("overwrite").parquet(f"{root}/catalogue/v{version}")
         record = spark.createDataFrame([(d, version) for d in batch_ids], "delivery_id bigint, version int")
         record.write.mode("append").parquet(f"{root}/commits")
