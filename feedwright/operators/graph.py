@@ -53,7 +53,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         # Reliable checkpoint: the round's edges are stored in the shared
         # checkpoint folder, so a lost executor never replays earlier rounds.
         nxt = _small_star(_large_star(current)).checkpoint(eager=True)
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
+        changed = nxt.exceptAll(current).unionByName(current.exceptAll(nxt)).limit(1).count()
         current = nxt
         if changed == 0:
             break

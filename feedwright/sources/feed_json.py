@@ -43,9 +43,10 @@ PARSED_FIELDS = T.StructType(
     [T.StructField(c, T.StringType()) for _, c in JSON_KEYS] + [T.StructField("is_object", T.BooleanType())]
 )
 
-# A number value follows a colon, comma or bracket; strings that merely look
-# like this only send a line down the exact (slower) path.
-_NUMBER_VALUE = r"[:\[,]\s*-?[0-9]"
+# A number value of a key follows its colon; strings that merely look like
+# this only send a line down the exact (slower) path. Numbers inside arrays
+# are not looked at: array values are not part of the fixed schema.
+_NUMBER_VALUE = r":\s*-?[0-9]"
 _BLANK = r"^\s*$"
 
 
