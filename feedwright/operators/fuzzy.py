@@ -16,11 +16,14 @@ means ``200 L >= (T - 0.5)(m + n)``. Then:
 * an aligned shared q-gram sits at positions that differ by at most
   ``max(m, n) - L``, the unmatched characters on either side.
 
-So each probe q-gram is joined with candidate q-grams of the same text at
+So each probe bigram is joined with candidate bigrams of the same text at
 positions within that distance (the probe side is replicated over the
-allowed positions, making it an equi-join on ``(gram, position)``). The
-candidates then pass exact length and shared-token checks before the LCS
-score is computed bit-parallel.
+allowed positions, making it an equi-join on ``(gram, position)``), and a
+pair is a candidate only if it collects at least the required number of
+such hits. Below 68 the allowed shifts are too wide for positions to help,
+so characters are joined as a multiset (numbered by occurrence) and counted
+the same way. Candidates then pass exact length, shared-token and
+shared-character checks before the LCS score is computed bit-parallel.
 
 Scores depend on the keys only, so the work runs on distinct keys and the
 texts are attached afterwards.
