@@ -4,14 +4,17 @@ Parsed deliveries are applied in arrival order ``(received_at, delivery_id)``
 in batches. Applying a batch merges its lines into the stored product state
 (maxima over arrival order, so merging is associative and the batching
 never changes the result) and upserts the affected products into the
-catalogue. Each applied batch writes a new state and catalogue version and
-then, last, a commit record naming its deliveries; a restarted load reads
-the commit records, continues from the last committed version and skips
-every recorded delivery.
+catalogue. Each applied batch writes a new state and catalogue version to
+folders of its own and then, last, a commit record naming its deliveries
+and those folders; a restarted load reads the commit records, continues
+from the last committed version and skips every recorded delivery. No
+folder is ever overwritten.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,12 +62,19 @@ def load_deliveries(
 ) -> DataFrame:
     """Apply pending parsed deliveries to the catalogue stored under ``root``.
 
-    ``stop_after`` applies at most that many batches and returns (as a stop
-    would); calling again resumes. Returns the current catalogue.
+    Each batch writes its state and catalogue to new folders of its own and
+    only then appends the commit record that names them; a stop before the
+    record leaves the last committed version in force, and nothing written
+    earlier is ever replaced. ``stop_after`` applies at most that many
+    batches and returns (as a stop would); calling again resumes. Returns the
+    current catalogue.
     """
     commits = _committed(spark, root)
     done = commits.select("delivery_id") if commits is not None else None
-    version = commits.agg(F.max("version")).first()[0] if commits is not None else 0
+    last = commits.orderBy(F.desc("version")).select("version", "state_path", "catalogue_path").first() if commits is not None else None
+    version = last.version if last else 0
+    state_path = last.state_path if last else None
+    catalogue_path = last.catalogue_path if last else None
     pending = tables.deliveries.where(F.col("landing") == "parsed")
     if done is not None:
         pending = pending.join(done, "delivery_id", "left_anti")
@@ -79,26 +89,30 @@ def load_deliveries(
         batch_ids = order[start : start + batch_size]
         lines = tables.feed_lines.where(F.col("delivery_id").isin(batch_ids) & F.col("id").isNotNull())
         delta = lines.groupBy("id").agg(*state_aggregates(profile))
-        state_path = f"{root}/state/v{version}"
-        if version == 0:
+        if state_path is None:
             merged = delta
             catalogue = tables.catalogue
         else:
-            prev = spark.read.parquet(state_path)
-            merged = prev.unionByName(delta).groupBy("id").agg(*merge_aggregates(profile))
-            catalogue = spark.read.parquet(f"{root}/catalogue/v{version}")
+            merged = spark.read.parquet(state_path).unionByName(delta).groupBy("id").agg(*merge_aggregates(profile))
+            catalogue = spark.read.parquet(catalogue_path)
         version += 1
-        merged.write.mode("overwrite").parquet(f"{root}/state/v{version}")
-        state = spark.read.parquet(f"{root}/state/v{version}")
+        attempt = uuid.uuid4().hex[:12]
+        state_path = f"{root}/state/v{version}-{attempt}"
+        catalogue_path = f"{root}/catalogue/v{version}-{attempt}"
+        merged.write.parquet(state_path)
+        state = spark.read.parquet(state_path)
         touched = state.join(delta.select("id"), "id", "left_semi")
         rows = catalogue_rows(finish_state(touched, profile), tables.colour_terms, names, profile, countries)
-        upsert(catalogue, rows).write.mode("overwrite").parquet(f"{root}/catalogue/v{version}")
-        record = spark.createDataFrame([(d, version) for d in batch_ids], "delivery_id bigint, version int")
+        upsert(catalogue, rows).write.parquet(catalogue_path)
+        record = spark.createDataFrame(
+            [(d, version, state_path, catalogue_path) for d in batch_ids],
+            "delivery_id bigint, version int, state_path string, catalogue_path string",
+        )
         record.write.mode("append").parquet(f"{root}/commits")
         applied += 1
-    if version == 0:
+    if catalogue_path is None:
         return tables.catalogue
-    return spark.read.parquet(f"{root}/catalogue/v{version}")
+    return spark.read.parquet(catalogue_path)
 
 
 def resume_delivery_load(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:

@@ -324,7 +324,7 @@ def upsert_catalogue(spark: SparkSession, base: str, out: str | None = None) ->
     """Merge the latest feed state into the catalogue and write the merged table."""
     out = out or fresh_folder(spark, "catalogue")
     merged = _state.upsert(Tables(spark, base).catalogue, _candidate_rows(spark, base))
-    merged.write.mode("overwrite").parquet(out)
+    merged.write.parquet(out)
     return spark.read.parquet(out)
 
 

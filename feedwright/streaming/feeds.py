@@ -2,10 +2,10 @@
 
 Each job reads its source as a stream, keeps whatever state it needs in
 Spark's checkpointed state store and writes every micro-batch idempotently:
-a batch's output goes to its own ``batch_id=N`` folder, overwritten if the
-batch is replayed after a failure, so a restart neither loses nor doubles
-rows. The current table is the union (or the latest version per key) of
-the batch folders.
+a batch's output goes to its own ``batch_id=N`` folder, and a batch replayed
+after a failure keeps the output it already committed, so a restart neither
+loses nor doubles rows. The current table is the union (or the latest
+version per key) of the batch folders.
 """
 
 from __future__ import annotations
@@ -21,12 +21,23 @@ from feedwright.operators.quality import late_lines
 from feedwright.operators.state import finish_state, merge_aggregates, state_aggregates
 from feedwright.profile import VEHICLE, Profile
 from feedwright.sources.feed_json import parse_feed_json, quarantine_reason
+from feedwright.sources.workspace import is_committed
+
+
+def write_batch_once(df: DataFrame, path: str) -> None:
+    """Write a micro-batch's output unless a completed write is already there.
+
+    A batch replayed after a restart finds its earlier, committed output and
+    leaves it as it is, so nothing is written twice and nothing is deleted.
+    """
+    if not is_committed(df.sparkSession, path):
+        df.write.mode("append").parquet(path)
 
 
 def _batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None):
     def write(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch) if transform else batch
-        out.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        write_batch_once(out, f"{path}/batch_id={batch_id}")
 
     return write
 
@@ -124,13 +135,9 @@ def stream_quarantine(raw: DataFrame, out: str, checkpoint: str) -> None:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        batch.where(F.col("status") == "quarantined").select("delivery_id", "line_no", "reason", "line").write.mode("overwrite").parquet(
-            f"{out}/quarantined/batch_id={batch_id}"
-        )
-        batch.where(F.col("status") == "valid").drop("line", "is_object", "status", "reason").write.mode("overwrite").parquet(
-            f"{out}/valid/batch_id={batch_id}"
-        )
-        batch.select("delivery_id", "line_no", "status", "reason").write.mode("overwrite").parquet(f"{out}/status/batch_id={batch_id}")
+        write_batch_once(batch.where(F.col("status") == "quarantined").select("delivery_id", "line_no", "reason", "line"), f"{out}/quarantined/batch_id={batch_id}")
+        write_batch_once(batch.where(F.col("status") == "valid").drop("line", "is_object", "status", "reason"), f"{out}/valid/batch_id={batch_id}")
+        write_batch_once(batch.select("delivery_id", "line_no", "status", "reason"), f"{out}/status/batch_id={batch_id}")
         batch.unpersist()
 
     run_to_end(parsed, write, checkpoint)
