@@ -73,8 +73,8 @@ def _max_shift_any(m: Column, threshold: int) -> Column:
 
 
 def _parallelism(df: DataFrame) -> int:
-    spark = df.sparkSession
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """One partition per core the session has."""
+    return df.sparkSession.sparkContext.defaultParallelism
 
 
 def explode_tokens(df: DataFrame, column: str = "tokens") -> DataFrame:
