@@ -16,7 +16,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedwright.operators.fuzzy import lookup_country
@@ -52,6 +52,27 @@ def _city_lookup(spark: SparkSession, tables: Tables, names: DataFrame, root: st
     return spark.read.parquet(path)
 
 
+def _delivery_batches(pending: DataFrame, batch_size: int) -> tuple[DataFrame, int]:
+    """``(delivery_id, batch)`` in arrival order, and the number of deliveries.
+
+    The rank is computed without a single-partition sort: deliveries are
+    range-partitioned by arrival, numbered within their partition, and
+    offset by the sizes of the earlier partitions (one small row per
+    partition). The numbering is checkpointed so that it stays fixed.
+    """
+    parts = max(1, pending.sparkSession.sparkContext.defaultParallelism)
+    keys = ["received_at", "delivery_id"]
+    ordered = pending.select(*keys).repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
+    tagged = ordered.select("delivery_id", F.spark_partition_id().alias("pid"), F.monotonically_increasing_id().alias("mid")).checkpoint(eager=True)
+    sizes = tagged.groupBy("pid").agg(F.count(F.lit(1)).alias("n"), F.min("mid").alias("first"))
+    before = Window.orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("offset", F.coalesce(F.sum("n").over(before), F.lit(0)))
+    ranked = tagged.join(F.broadcast(offsets), "pid").select(
+        "delivery_id", F.floor((F.col("offset") + F.col("mid") - F.col("first")) / batch_size).cast("int").alias("batch")
+    )
+    return ranked.checkpoint(eager=True), tagged.count()
+
+
 def load_deliveries(
     spark: SparkSession,
     tables: Tables,
@@ -78,16 +99,16 @@ def load_deliveries(
     pending = tables.deliveries.where(F.col("landing") == "parsed")
     if done is not None:
         pending = pending.join(done, "delivery_id", "left_anti")
-    # The delivery manifest (one row per file, not per line) is small enough to order on the driver.
-    order = [r.delivery_id for r in pending.orderBy("received_at", "delivery_id").select("delivery_id").collect()]
+    batches, count = _delivery_batches(pending, batch_size)
     names = gazetteer_last_per_name(load_gazetteer(spark, tables.base))
-    countries = _city_lookup(spark, tables, names, root, profile) if order else None
+    countries = _city_lookup(spark, tables, names, root, profile) if count else None
     applied = 0
-    for start in range(0, len(order), batch_size):
+    for batch in range((count + batch_size - 1) // batch_size):
         if stop_after is not None and applied >= stop_after:
             break
-        batch_ids = order[start : start + batch_size]
-        lines = tables.feed_lines.where(F.col("delivery_id").isin(batch_ids) & F.col("id").isNotNull())
+        # At most batch_size delivery ids: a size-bounded broadcast.
+        batch_ids = batches.where(F.col("batch") == batch).select("delivery_id")
+        lines = tables.feed_lines.join(F.broadcast(batch_ids), "delivery_id", "left_semi").where(F.col("id").isNotNull())
         delta = lines.groupBy("id").agg(*state_aggregates(profile))
         if state_path is None:
             merged = delta
@@ -104,9 +125,11 @@ def load_deliveries(
         touched = state.join(delta.select("id"), "id", "left_semi")
         rows = catalogue_rows(finish_state(touched, profile), tables.colour_terms, names, profile, countries)
         upsert(catalogue, rows).write.parquet(catalogue_path)
-        record = spark.createDataFrame(
-            [(d, version, state_path, catalogue_path) for d in batch_ids],
-            "delivery_id bigint, version int, state_path string, catalogue_path string",
+        record = batch_ids.select(
+            "delivery_id",
+            F.lit(version).alias("version"),
+            F.lit(state_path).alias("state_path"),
+            F.lit(catalogue_path).alias("catalogue_path"),
         )
         record.write.mode("append").parquet(f"{root}/commits")
         applied += 1

@@ -126,3 +126,20 @@ def test_impute_hp_held_out_error(spark, sample, medium):
     assert out.where("hp_predicted IS NULL").count() == 0
     n_missing = jobs.numeric_attribute_parse(spark, sample).where("hp IS NULL OR hp <= 0").count()
     assert out.count() == n_missing
+
+
+def test_delivery_batches_follow_arrival_order(spark):
+    import datetime
+    import random
+
+    from feedwright.plans.catalogue_load import _delivery_batches
+
+    base = datetime.datetime(2025, 1, 1)
+    rows = [(d, base + datetime.timedelta(hours=(d * 7919) % 97)) for d in range(1, 60)]
+    random.Random(3).shuffle(rows)
+    df = spark.createDataFrame(rows, "delivery_id bigint, received_at timestamp").repartition(5)
+    batches, n = _delivery_batches(df, 4)
+    assert n == 59
+    got = {r.delivery_id: r.batch for r in batches.collect()}
+    arrival = [d for d, _ in sorted(rows, key=lambda r: (r[1], r[0]))]
+    assert [got[d] for d in arrival] == [i // 4 for i in range(len(arrival))]
