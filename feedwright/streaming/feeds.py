@@ -112,7 +112,9 @@ def stream_city_enrichment(lines: DataFrame, gazetteer: DataFrame, out: str, che
     Each batch resolves only its own distinct city texts against the static
     gazetteer (exact first, then fuzzy) and joins them back.
     """
-    names = gazetteer_last_per_name(gazetteer)
+    # The gazetteer is static: reduce it to one row per name once per run,
+    # not once per micro-batch.
+    names = gazetteer_last_per_name(gazetteer).checkpoint(eager=True)
     city = lines.where(F.col("id").isNotNull() & (F.col("attribute_name") == profile.city_column)).select(
         "id", "delivery_id", "line_no", F.col("attribute_value").alias("city")
     )
