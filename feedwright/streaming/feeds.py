@@ -50,11 +50,6 @@ def run_to_end(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkp
         raise q.exception()
 
 
-def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
-    """All batch folders of a sink, with ``batch_id``."""
-    return spark.read.schema(schema).parquet(path) if schema is not None else spark.read.parquet(path)
-
-
 # ---------------------------------------------------------------- latest product state
 
 
