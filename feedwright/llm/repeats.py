@@ -6,6 +6,10 @@ with equal anchors, and only passages that share an anchor need comparing.
 Most repeated passages are equal as a whole and settled by their hashes. Only
 those that share an anchor but differ are left for a closer look: usually the
 rims of copied text.
+
+A line that stands in every third document would fill one shuffle partition.
+So each Arrow batch first merges its own copies of a passage: one goes on by its
+key, and the others, already known to be repeated, are dealt out at random.
 """
 
 from __future__ import annotations
@@ -14,14 +18,16 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedwright.llm.rolling import blocks, passages
+from feedwright.llm.rolling import blocks, mix, passages
 
 #: Symbols of a block of texts, and the bounds of each text in them.
 Symbols = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
-_FIELDS = ("start", "windows", "anchor", "key", "content")
+_COUNTS = ("start", "windows", "anchor", "here")
+_HASHES = ("key", "content")
 
 
 def id_type(docs: DataFrame) -> str:
@@ -32,6 +38,24 @@ def text_only(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.col("text").cast("string").alias("text"))
 
 
+def _merge_copies(found: dict[str, np.ndarray], place: np.ndarray) -> None:
+    """Count each passage's copies in ``here``, at the first of them by document
+    and start; the others get 0 and a key of their own."""
+    by = np.lexsort((found["start"], place, found["content"], found["key"]))
+    key, content, start, place = found["key"][by], found["content"][by], found["start"][by], place[by]
+    new = np.ones(len(by), bool)
+    new[1:] = (key[1:] != key[:-1]) | (content[1:] != content[:-1])
+    opens = np.flatnonzero(new)
+    first = np.repeat(opens, np.diff(np.append(opens, len(by))))
+    # Rows of one document that stand twice in the table are one and the same place.
+    same = (place == place[first]) & (start == start[first])
+    here = same.astype(np.int64)
+    here[opens] += np.add.reduceat(~same, opens) if len(opens) else 0
+    found["here"] = np.empty(len(by), np.int64)
+    found["here"][by] = here
+    found["key"] = np.where(found["here"] > 0, found["key"], mix(found["key"] + found["start"].astype(np.uint64) * np.uint64(2) + np.arange(len(by), dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)))
+
+
 def shared_passages(docs: DataFrame, symbols: Symbols, window: int, gram: int) -> DataFrame:
     """Passages whose anchor occurs in another passage as well.
 
@@ -43,20 +67,28 @@ def shared_passages(docs: DataFrame, symbols: Symbols, window: int, gram: int) -
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            parts = []
             for row, data, bounds in blocks(batch.column(1)):
-                found = passages(*symbols(data, bounds), window, gram)
-                columns = [pa.array(found[name].astype(np.int32)) for name in _FIELDS[:3]] + [pa.array(found[name].view(np.int64)) for name in _FIELDS[3:]]
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row + found["text"])), *columns], ["doc_id", *_FIELDS])
-
-    rows = text_only(docs).mapInArrow(cut, f"doc_id {id_type(docs)}, start int, windows int, anchor int, key bigint, content bigint")
+                parts.append(passages(*symbols(data, bounds), window, gram))
+                parts[-1]["text"] = parts[-1]["text"] + row
+            if not parts:
+                continue
+            found = {name: np.concatenate([p[name] for p in parts]) for name in parts[0]}
+            place = pc.rank(batch.column(0), "ascending", null_placement="at_start", tiebreaker="dense").to_numpy()
+            _merge_copies(found, place[found["text"]])
+            columns = [pa.array(found[name].astype(np.int32)) for name in _COUNTS] + [pa.array(found[name].view(np.int64)) for name in _HASHES]
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(found["text"])), *columns], ["doc_id", *_COUNTS, *_HASHES])
+
+    rows = text_only(docs).mapInArrow(cut, f"doc_id {id_type(docs)}, start int, windows int, anchor int, here int, key bigint, content bigint")
     whole = (Window.unboundedPreceding, Window.unboundedFollowing)
     anchored = Window.partitionBy("key").orderBy("content", "doc_id", "start").rowsBetween(*whole)
     equal = Window.partitionBy("key", "content").orderBy("doc_id", "start").rowsBetween(*whole)
     place = F.struct("doc_id", "start")
+    merged = F.col("here") == 0
     return (
-        rows.withColumn("differs", F.first("content").over(anchored) != F.last("content").over(anchored))
-        .withColumn("copies", F.count(F.lit(1)).over(equal))
-        .withColumn("first", F.first(place).over(equal).eqNullSafe(place))
+        rows.withColumn("differs", ~merged & (F.first("content").over(anchored) != F.last("content").over(anchored)))
+        .withColumn("copies", F.when(merged, 2).otherwise(F.sum("here").over(equal)))
+        .withColumn("first", ~merged & F.first(place).over(equal).eqNullSafe(place))
         .where("differs or copies > 1")
     )
 
