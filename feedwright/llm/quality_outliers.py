@@ -135,32 +135,38 @@ def judge_quality(docs: DataFrame, deviate: float = 6.0, steps: int = 4, near: f
     grouped = F.to_json(F.struct("lang", "source"))
     measure_texts(docs).select("*", base.alias("base_failed"), grouped.alias("part"), F.array(*_measures()).alias("x")).write.parquet(f"{folder}/measured")
     measured = spark.read.parquet(f"{folder}/measured")
+
+    def kept(groups: DataFrame, name: str) -> DataFrame:
+        # A stored table has a known size, so Spark can broadcast it instead of dealing all rows out by group.
+        groups.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
     fit_on = measured.where(~F.col("base_failed")).select("part", "x")
 
     medians = [F.percentile_approx(F.col("x")[i], 0.5).alias(f"m{i}") for i in range(_MEASURES)]
     spreads = [F.percentile_approx(F.abs(F.col("x")[i] - F.col("centre")[i]), 0.5).alias(f"s{i}") for i in range(_MEASURES)]
-    centres = fit_on.groupBy("part").agg(*medians).select("part", F.array(*(f"m{i}" for i in range(_MEASURES))).alias("centre"))
+    centres = kept(fit_on.groupBy("part").agg(*medians).select("part", F.array(*(f"m{i}" for i in range(_MEASURES))).alias("centre")), "medians")
     deviations = fit_on.join(centres, "part").groupBy("part", "centre").agg(*spreads)
     diagonal = [F.pow(1.4826 * F.col(f"s{i}"), 2) if i == j else F.lit(0.0) for i in range(_MEASURES) for j in range(i + 1)]
     model = deviations.select("part", "centre", _whitening(F.array(*diagonal)).alias("whiten"))
     for step in range(steps):
-        model.write.parquet(f"{folder}/model-{step}")
-        model = spark.read.parquet(f"{folder}/model-{step}")
+        model = kept(model, f"model-{step}")
         placed = fit_on.join(model, "part").select("part", "x", _distance("x", "centre", "whiten").alias("d"))
-        reach = placed.groupBy("part").agg(F.percentile_approx("d", near).alias("reach"))
+        reach = kept(placed.groupBy("part").agg(F.percentile_approx("d", near).alias("reach")), f"reach-{step}")
         means = [F.avg(F.col("x")[i]) for i in range(_MEASURES)]
         scatter = [F.covar_pop(F.col("x")[i], F.col("x")[j]) for i in range(_MEASURES) for j in range(i + 1)]
         nearest = placed.join(reach, "part").where(F.col("d") <= F.col("reach"))
         sums = nearest.groupBy("part").agg(F.array(*means).alias("centre"), F.array(*scatter).alias("scatter"))
         model = sums.select("part", "centre", _whitening("scatter").alias("whiten"))
-    model.write.parquet(f"{folder}/model")
-    model = spark.read.parquet(f"{folder}/model")
+    model = kept(model, "model")
     placed = fit_on.join(model, "part").select("part", _distance("x", "centre", "whiten").alias("d"))
     # Never shrink the scale: where rows agree, the least spread already sets it.
-    scale = placed.groupBy("part").agg((F.greatest(F.percentile_approx("d", 0.5), F.lit(chi_square_quantile(0, _MEASURES))) / chi_square_quantile(0, _MEASURES)).alias("scale"))
+    expected = chi_square_quantile(0, _MEASURES)
+    scale = F.greatest(F.percentile_approx("d", 0.5), F.lit(expected)) / expected
+    scaled = kept(model.join(placed.groupBy("part").agg(scale.alias("scale")), "part"), "scaled")
     distance = _distance("x", "centre", "whiten") / F.col("scale")
     return (
-        measured.join(model.join(scale, "part"), "part", "left")
+        measured.join(scaled, "part", "left")
         .withColumn("distance", distance)
         .select("doc_id", *_COUNTS, "base_failed", "distance", (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= chi_square_quantile(deviate, _MEASURES))).alias("kept"))
     )
