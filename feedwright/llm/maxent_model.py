@@ -39,7 +39,9 @@ ENDINGS = CODES - OWN
 #: The first classes are single words, too.
 CLASSES, OWN_CLASSES = 64, 32
 CONTEXTS = CODES * CODES
-PAIR_FEATURES = 4096
+PAIR_FEATURES = 2048
+#: Tasks of a training round; the table of contexts has the same limit for any corpus.
+TRAINING_PARTS = 4
 END = np.uint64(0x5F0D_E0FD_0C0A_11E5)
 
 
@@ -202,6 +204,7 @@ def train(contexts: DataFrame, rounds: int, prior: float = 2.0) -> Softmax:
     totals = contexts.select(F.array(*(F.sum(F.col("counts")[i]) for i in range(CLASSES)))).first()[0]
     model.bias = np.log(np.array([t or 0 for t in totals], float) + 1)
     sizes = [w.shape for w in model.weights for _ in range(2)]
+    contexts = contexts.coalesce(TRAINING_PARTS)
     for _ in range(rounds):
         shared = context.broadcast(model)
 
