@@ -7,7 +7,8 @@ no node's neighbourhood is ever collected into one place, so a huge
 component (a hub linked to a third of all nodes) is handled by the same
 partial aggregations and skew-split joins as any other. The loop runs until
 an action sees no change; each round's edge list is checkpointed to cut
-the growing lineage.
+the growing lineage. The minima are stored before they are joined: only a
+join whose sides both come with a shuffle of their own can split a hub.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ def _undirected(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     # For each node u: m = min(u, neighbours); link every larger neighbour to m.
     both = _undirected(edges)
-    mins = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    mins = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")).checkpoint(eager=True)
     out = both.join(mins, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
     return out.distinct()
 
@@ -33,23 +34,21 @@ def _small_star(edges: DataFrame) -> DataFrame:
     # Orient edges to point to the smaller node; for each u: m = min(u, smaller
     # neighbours); link u and each of its smaller neighbours to m.
     oriented = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).where(F.col("u") != F.col("v")).distinct()
-    mins = oriented.groupBy("u").agg(F.min("v").alias("m"))
+    mins = oriented.groupBy("u").agg(F.min("v").alias("m")).checkpoint(eager=True)
     j = oriented.join(mins, "u")
     linked = j.where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
     self_link = mins.select("u", F.col("m").alias("v"))
     return linked.unionByName(self_link).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, component)`` where component is the smallest node of its component.
 
     ``nodes`` has a column ``node``; ``edges`` has ``u`` and ``v`` (any
     orientation). Isolated nodes are their own component.
     """
     current = edges.select("u", "v").where(F.col("u") != F.col("v")).distinct()
-    rounds = 0
     while True:
-        rounds += 1
         # Reliable checkpoint: the round's edges are stored in the shared
         # checkpoint folder, so a lost executor never replays earlier rounds.
         nxt = _small_star(_large_star(current)).checkpoint(eager=True)
@@ -57,8 +56,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         current = nxt
         if changed == 0:
             break
-        if rounds >= max_rounds:
-            raise RuntimeError("connected components did not converge")
     # After convergence every non-root node points at its component's minimum.
     labels = current.select(F.greatest("u", "v").alias("node"), F.least("u", "v").alias("component")).groupBy("node").agg(
         F.min("component").alias("component")

@@ -74,7 +74,8 @@ def missing_attributes(feed: DataFrame, key: str = "id", name: str = "attribute_
     """
     keyed = feed.where(q(key).isNotNull()).select(q(key).alias("id"), q(name).alias("attribute_name"))
     present = keyed.groupBy("id").agg(F.collect_set("attribute_name").alias("present"))
-    names = keyed.where(F.col("attribute_name").isNotNull()).agg(F.collect_set("attribute_name").alias("all_names"))
+    # Names count wherever they occur, also on lines without a product id.
+    names = feed.agg(F.collect_set(q(name)).alias("all_names"))
     return (
         present.crossJoin(F.broadcast(names))
         .select("id", F.explode(F.array_except("all_names", "present")).alias("attribute_name"))
@@ -127,7 +128,8 @@ def attach_attributes(feed: DataFrame, wide: DataFrame, attributes: Sequence[str
     lines = feed.where(q(key).isNotNull() & q(name).isNotNull()).select(
         q(key).alias(key), q(name).alias("attribute_name"), q(value).alias("attribute_value")
     )
-    cols = wide.select(q(key), *[q(a) for a in attributes])
+    # Stored first, the wide table comes to the join with a shuffle of its own, and adaptive execution can split a hot key.
+    cols = wide.select(q(key), *[q(a) for a in attributes]).checkpoint(eager=True)
     return lines.join(cols, on=key, how="inner")
 
 

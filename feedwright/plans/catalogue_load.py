@@ -37,19 +37,30 @@ def _committed(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def _city_lookup(spark: SparkSession, tables: Tables, names: DataFrame, root: str, profile: Profile) -> DataFrame:
-    """Country of every city text of the feed, computed once per load folder.
+    """Country of every city text of the feed; each text is matched once per load folder.
 
-    The lookup depends only on the text and the gazetteer, so every batch
-    (and every restart) joins the stored table instead of matching again.
+    A start matches only texts that no earlier one has stored. They go to a
+    new folder, which counts once a record names it, so a stop in between
+    leaves nothing that a later start could trip over.
     """
-    path = f"{root}/city_lookup"
+    known = _stored_lookup(spark, root)
+    texts = tables.feed_lines.where(F.col("attribute_name") == profile.city_column).select(F.col("attribute_value").alias("city")).distinct()
+    new = (texts.join(known, texts["city"].eqNullSafe(known["city"]), "left_anti") if known is not None else texts).checkpoint(eager=True)
+    if known is None or new.limit(1).count():
+        folder = f"{root}/city_lookup/{uuid.uuid4().hex[:12]}"
+        lookup_country(new, names, profile.match_threshold, fill=profile.fill).select("city", "country").write.parquet(folder)
+        spark.range(1).select(F.lit(folder).alias("folder")).write.mode("append").parquet(f"{root}/lookups")
+    return _stored_lookup(spark, root)
+
+
+def _stored_lookup(spark: SparkSession, root: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        pass
-    texts = tables.feed_lines.where(F.col("attribute_name") == profile.city_column).select(F.col("attribute_value").alias("city"))
-    lookup_country(texts, names, profile.match_threshold, fill=profile.fill).select("city", "country").write.parquet(path)
-    return spark.read.parquet(path)
+        records = spark.read.schema("folder string").parquet(f"{root}/lookups").collect()  # one per start with new texts
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return spark.read.schema("city string, country string").parquet(*(r.folder for r in records))
 
 
 def _delivery_batches(pending: DataFrame, batch_size: int) -> tuple[DataFrame, int]:
@@ -102,14 +113,17 @@ def load_deliveries(
     batches, count = _delivery_batches(pending, batch_size)
     names = gazetteer_last_per_name(load_gazetteer(spark, tables.base))
     countries = _city_lookup(spark, tables, names, root, profile) if count else None
+    # One pass over the feed splits the pending lines by batch.
+    split = f"{root}/pending/{uuid.uuid4().hex[:12]}"
+    if count:
+        lines = tables.feed_lines.where(F.col("id").isNotNull())
+        lines.join(batches, "delivery_id").write.partitionBy("batch").parquet(split)
     applied = 0
     for batch in range((count + batch_size - 1) // batch_size):
         if stop_after is not None and applied >= stop_after:
             break
-        # At most batch_size delivery ids: a size-bounded broadcast.
         batch_ids = batches.where(F.col("batch") == batch).select("delivery_id")
-        lines = tables.feed_lines.join(F.broadcast(batch_ids), "delivery_id", "left_semi").where(F.col("id").isNotNull())
-        delta = lines.groupBy("id").agg(*state_aggregates(profile))
+        delta = spark.read.parquet(split).where(F.col("batch") == batch).groupBy("id").agg(*state_aggregates(profile))
         if state_path is None:
             merged = delta
             catalogue = tables.catalogue

@@ -48,35 +48,52 @@ def _attribute_values(t: Tables, attribute: str) -> DataFrame:
 # ---------------------------------------------------------------- stages
 
 
+def _stored(spark: SparkSession, table: DataFrame, name: str) -> DataFrame:
+    """Write a stage's table to a new folder and return it, read back."""
+    path = fresh_folder(spark, name)
+    table.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def preprocess_feed(spark: SparkSession, base: str) -> DataFrame:
-    """Stage one: one row per product, one column per regular attribute."""
-    t = Tables(spark, base)
-    return stage_preprocess(t.feed_lines, P)
+    """Stage one: one row per product, one column per regular attribute. Writes its table."""
+    return _stored(spark, stage_preprocess(Tables(spark, base).feed_lines, P), "preprocessing")
 
 
 def normalise_feed(spark: SparkSession, base: str) -> DataFrame:
-    """Stage two on top of stage one."""
+    """Stage two on top of stage one. Writes its table."""
     t = Tables(spark, base)
-    return run_stages(t.feed_lines, t.colour_terms, None, "normalisation", P).last
+    return _stored(spark, run_stages(t.feed_lines, t.colour_terms, None, "normalisation", P).last, "normalisation")
 
 
 def extract_feed(spark: SparkSession, base: str) -> DataFrame:
-    """Stage three on top of stage two."""
+    """Stage three on top of stage two. Writes its table."""
     t = Tables(spark, base)
-    return run_stages(t.feed_lines, t.colour_terms, None, "extraction", P).last
+    return _stored(spark, run_stages(t.feed_lines, t.colour_terms, None, "extraction", P).last, "extraction")
 
 
 def integrate_feed(spark: SparkSession, base: str) -> DataFrame:
-    """All four stages: feed lines to target catalogue rows."""
-    t = Tables(spark, base)
-    return run_stages(t.feed_lines, t.colour_terms, _load_gazetteer(spark, base), "integration", P).last
+    """All four stages: feed lines to target catalogue rows.
+
+    Writes every stage's table as a CSV snapshot under one run folder, and the
+    final table.
+    """
+    return run_until_stage(spark, base, "integration", fresh_folder(spark, "run"))
+
 
+def run_until_stage(spark: SparkSession, base: str, stage: str = "Integration", snapshots: str | None = None) -> DataFrame:
+    """Run the stages up to ``stage`` (validated before any read) and return its table.
 
-def run_until_stage(spark: SparkSession, base: str, stage: str = "Integration") -> DataFrame:
-    """Run the stages up to ``stage`` (validated before any read) and return its table."""
-    resolve_stage(stage)
+    With ``snapshots``, every stage that runs is also written as CSV below that folder.
+    """
+    last = resolve_stage(stage)
     t = Tables(spark, base)
-    return run_stages(t.feed_lines, t.colour_terms, _load_gazetteer(spark, base), stage, P).last
+    run = run_stages(t.feed_lines, t.colour_terms, _load_gazetteer(spark, base), stage, P, reuse_pivot=snapshots is not None)
+    if snapshots is None:
+        return run.last
+    run.tables[last] = _stored(spark, run.last, last)
+    write_snapshots(run, snapshots, "snapshots")
+    return run.last
 
 
 # ---------------------------------------------------------------- reshape
@@ -196,7 +213,7 @@ def city_country_fuzzy(spark: SparkSession, base: str, threshold: int = 80) -> D
 def csv_round_trip(spark: SparkSession, base: str) -> DataFrame:
     """Write the integrated table as CSV and return what reads back."""
     path = fresh_folder(spark, "csv_round_trip")
-    write_csv(integrate_feed(spark, base), path)
+    write_csv(run_until_stage(spark, base), path)
     return read_csv(spark, path)
 
 

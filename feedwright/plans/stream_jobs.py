@@ -55,22 +55,22 @@ def stream_hourly_lines(spark: SparkSession, base: str) -> DataFrame:
 def stream_city_enrichment(spark: SparkSession, base: str) -> DataFrame:
     root = fresh_folder(spark, "stream_cities")
     feeds.stream_city_enrichment(read_stream(spark, base, "feed_lines"), load_gazetteer(spark, base), f"{root}/table", f"{root}/checkpoint", P)
-    return spark.read.parquet(f"{root}/table").select("id", "delivery_id", "line_no", "city", "country")
+    return feeds.read_sink(spark, f"{root}/table").select("id", "delivery_id", "line_no", "city", "country")
 
 
 def stream_quarantine_json(spark: SparkSession, base: str) -> DataFrame:
     root = fresh_folder(spark, "stream_quarantine")
     feeds.stream_quarantine(read_stream(spark, base, "feed_json"), f"{root}/out", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/out/status").select("delivery_id", "line_no", "status", "reason")
+    return feeds.read_sink(spark, f"{root}/out/status").select("delivery_id", "line_no", "status", "reason")
 
 
 def stream_dedup_lines(spark: SparkSession, base: str) -> DataFrame:
     root = fresh_folder(spark, "stream_dedup")
     feeds.stream_dedup(read_stream(spark, base, "feed_lines"), f"{root}/table", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/table").select(*SCHEMAS["feed_lines"].fieldNames())
+    return feeds.read_sink(spark, f"{root}/table").select(*SCHEMAS["feed_lines"].fieldNames())
 
 
 def stream_late_lines(spark: SparkSession, base: str) -> DataFrame:
     root = fresh_folder(spark, "stream_late")
     feeds.stream_late_lines(read_stream(spark, base, "feed_lines"), f"{root}/table", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/table").select("delivery_id", "line_no", "id", "supplier_id", "lag_hours")
+    return feeds.read_sink(spark, f"{root}/table").select("delivery_id", "line_no", "id", "supplier_id", "lag_hours")

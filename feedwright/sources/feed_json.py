@@ -36,8 +36,8 @@ JSON_KEYS = (
 )
 
 LINE_SCHEMA = T.StructType([T.StructField(k, T.StringType()) for k, _ in JSON_KEYS])
-_CORRUPT = "__corrupt"
-_JVM_SCHEMA = T.StructType(list(LINE_SCHEMA.fields) + [T.StructField(_CORRUPT, T.StringType())])
+# A line is parsed as the only element of an array, so that anything after its object makes it invalid.
+_JVM_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 PARSED_FIELDS = T.StructType(
     [T.StructField(c, T.StringType()) for _, c in JSON_KEYS] + [T.StructField("is_object", T.BooleanType())]
@@ -46,7 +46,8 @@ PARSED_FIELDS = T.StructType(
 # A number value of a key follows its colon; strings that merely look like
 # this only send a line down the exact (slower) path. Numbers inside arrays
 # are not looked at: array values are not part of the fixed schema.
-_NUMBER_VALUE = r":\s*-?[0-9]"
+# So do lines with "}" before "]", which could close the array early.
+_EXACT = r":\s*-?[0-9]|\}\s*\]"
 _BLANK = r"^\s*$"
 
 
@@ -90,13 +91,11 @@ def parse_feed_json(raw: DataFrame, line: str = "line", keep: tuple[str, ...] =
     every field and ``is_object`` false.
     """
     src = raw.where(~F.col(line).rlike(_BLANK))
-    exact = F.col(line).rlike(_NUMBER_VALUE)
-    jvm = src.where(~exact).select(*keep, F.from_json(F.col(line), _JVM_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}).alias("j"))
-    jvm = jvm.select(
-        *keep,
-        *[F.col("j").getField(k).alias(c) for k, c in JSON_KEYS],
-        (F.col("j").isNotNull() & F.col(f"j.{_CORRUPT}").isNull()).alias("is_object"),
-    )
+    exact = F.col(line).rlike(_EXACT)
+    only = F.from_json(F.concat(F.lit("["), F.col(line), F.lit("]")), T.ArrayType(LINE_SCHEMA), _JVM_OPTIONS)
+    jvm = src.where(~exact).select(*keep, only.alias("j"))
+    is_object = F.coalesce((F.size("j") == 1) & F.get("j", F.lit(0)).isNotNull(), F.lit(False))
+    jvm = jvm.select(*keep, *[F.when(is_object, F.get("j", F.lit(0)).getField(k)).alias(c) for k, c in JSON_KEYS], is_object.alias("is_object"))
     py = src.where(exact).select(*keep, _parse_exact_udf(F.col(line)).alias("j")).select(*keep, "j.*")
     return jvm.unionByName(py)
 

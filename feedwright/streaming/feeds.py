@@ -1,17 +1,18 @@
 """Structured Streaming versions of the feed jobs.
 
-Each job reads its source as a stream, keeps whatever state it needs in
-Spark's checkpointed state store and writes every micro-batch idempotently:
-a batch's output goes to its own ``batch_id=N`` folder, and a batch replayed
-after a failure keeps the output it already committed, so a restart neither
-loses nor doubles rows. The current table is the union (or the latest
-version per key) of the batch folders.
+Every micro-batch is written once, whatever fails in between: each attempt
+writes to a folder of its own and then, last, a commit record that names it.
+A batch replayed after a failure finds its record and does nothing; files of
+an attempt without a record are never read. :func:`read_sink` gives the rows
+of all committed batches.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,23 +22,43 @@ from feedwright.operators.quality import late_lines
 from feedwright.operators.state import finish_state, merge_aggregates, state_aggregates
 from feedwright.profile import VEHICLE, Profile
 from feedwright.sources.feed_json import parse_feed_json, quarantine_reason
-from feedwright.sources.workspace import is_committed
 
 
-def write_batch_once(df: DataFrame, path: str) -> None:
-    """Write a micro-batch's output unless a completed write is already there.
+def _commits(spark: SparkSession, path: str) -> DataFrame | None:
+    """Commit records ``(batch_id, folder)`` of a sink, or None before the first."""
+    try:
+        return spark.read.schema("batch_id bigint, folder string").parquet(f"{path}/commits")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def write_batch_once(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write a micro-batch's output to the sink at ``path`` unless it is committed already."""
+    spark = df.sparkSession
+    done = _commits(spark, path)
+    if done is not None and done.where(F.col("batch_id") == batch_id).limit(1).count():
+        return
+    folder = f"{path}/data/{batch_id}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(folder)
+    record = spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit(folder).alias("folder"))
+    record.coalesce(1).write.mode("append").parquet(f"{path}/commits")
 
-    A batch replayed after a restart finds its earlier, committed output and
-    leaves it as it is, so nothing is written twice and nothing is deleted.
-    """
-    if not is_committed(df.sparkSession, path):
-        df.write.mode("append").parquet(path)
+
+def read_sink(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of all committed batches."""
+    done = _commits(spark, path)
+    # One short row per batch.
+    folders = [r.folder for r in done.select("folder").distinct().collect()] if done is not None else []
+    if not folders:
+        raise ValueError(f"no batch has been committed at {path}")
+    return spark.read.parquet(*folders)
 
 
 def _batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None):
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch) if transform else batch
-        write_batch_once(out, f"{path}/batch_id={batch_id}")
+        write_batch_once(transform(batch) if transform else batch, path, batch_id)
 
     return write
 
@@ -53,49 +74,58 @@ def run_to_end(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkp
 # ---------------------------------------------------------------- latest product state
 
 
+def _latest_version(spark: SparkSession, out: str) -> DataFrame | None:
+    done = _commits(spark, out)
+    last = done.orderBy(F.desc("batch_id")).first() if done is not None else None
+    return spark.read.parquet(last.folder) if last else None
+
+
 def stream_latest_state(lines: DataFrame, out: str, checkpoint: str, profile: Profile = VEHICLE) -> None:
     """Keep the wide state of every product as lines arrive.
 
-    The stateful aggregation keeps one partial state per product (maxima over
-    arrival order); each batch writes the products it changed.
+    Each batch is reduced to one partial state per product (maxima over
+    arrival order) and merged with the table of the batch before; the result
+    is the new table, with one row per product. Nothing is kept in a state store.
     """
-    partial = lines.where(F.col("id").isNotNull()).groupBy("id").agg(*state_aggregates(profile))
-    run_to_end(partial, _batch_writer(out), checkpoint, "update")
+
+    def merge(batch: DataFrame) -> DataFrame:
+        delta = batch.where(F.col("id").isNotNull()).groupBy("id").agg(*state_aggregates(profile))
+        table = _latest_version(batch.sparkSession, out)
+        return delta if table is None else table.unionByName(delta).groupBy("id").agg(*merge_aggregates(profile))
+
+    run_to_end(lines, _batch_writer(out, merge), checkpoint)
 
 
 def current_state(spark: SparkSession, out: str, profile: Profile = VEHICLE) -> DataFrame:
-    """The state table: the latest written version of each product."""
-    versions = spark.read.parquet(out)
-    merged = versions.groupBy("id").agg(*merge_aggregates(profile))
-    return finish_state(merged, profile)
+    """The state table of the last committed batch."""
+    table = _latest_version(spark, out)
+    if table is None:
+        raise ValueError(f"no batch has been committed at {out}")
+    return finish_state(table, profile)
 
 
 # ---------------------------------------------------------------- hourly counts
 
 
-def stream_hourly_lines(lines: DataFrame, out: str, checkpoint: str, lateness: str = "30 days") -> None:
-    """Lines per supplier and hour of ``sent_at``; distinct products per window.
+def stream_hourly_lines(lines: DataFrame, out: str, checkpoint: str) -> None:
+    """Lines per supplier, product and hour of ``sent_at``, counted batch by batch.
 
-    State is one count per (window, supplier, product); the watermark lets
-    windows older than the lateness allowance leave the state store.
+    Counts add up over batches, so no state is kept and no line is too late,
+    in whatever order the files arrive.
     """
-    keyed = (
-        lines.where(F.col("sent_at").isNotNull())
-        .withWatermark("sent_at", lateness)
-        .groupBy(F.window("sent_at", "1 hour").alias("w"), "supplier_id", "id")
-        .agg(F.count(F.lit(1)).alias("lines"))
-        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "supplier_id", "id", "lines")
-    )
-    run_to_end(keyed, _batch_writer(out), checkpoint, "update")
+
+    def count(batch: DataFrame) -> DataFrame:
+        window = F.window("sent_at", "1 hour")
+        keyed = batch.where(F.col("sent_at").isNotNull()).groupBy(window.alias("w"), "supplier_id", "id").agg(F.count(F.lit(1)).alias("lines"))
+        return keyed.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "supplier_id", "id", "lines")
+
+    run_to_end(lines, _batch_writer(out, count), checkpoint)
 
 
 def hourly_counts(spark: SparkSession, out: str) -> DataFrame:
-    """Final hourly counts from the written per-product window counts."""
-    parts = spark.read.parquet(out)
-    latest = parts.groupBy("window_start", "window_end", "supplier_id", "id").agg(F.max(F.struct("batch_id", "lines")).alias("x"))
-    return latest.groupBy("window_start", "window_end", "supplier_id").agg(
-        F.sum("x.lines").alias("lines"), F.count("id").alias("products")
-    )
+    """Hourly counts over all batches; distinct products per window."""
+    per_product = read_sink(spark, out).groupBy("window_start", "window_end", "supplier_id", "id").agg(F.sum("lines").alias("lines"))
+    return per_product.groupBy("window_start", "window_end", "supplier_id").agg(F.sum("lines").alias("lines"), F.count("id").alias("products"))
 
 
 # ---------------------------------------------------------------- city enrichment
@@ -132,9 +162,9 @@ def stream_quarantine(raw: DataFrame, out: str, checkpoint: str) -> None:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        write_batch_once(batch.where(F.col("status") == "quarantined").select("delivery_id", "line_no", "reason", "line"), f"{out}/quarantined/batch_id={batch_id}")
-        write_batch_once(batch.where(F.col("status") == "valid").drop("line", "is_object", "status", "reason"), f"{out}/valid/batch_id={batch_id}")
-        write_batch_once(batch.select("delivery_id", "line_no", "status", "reason"), f"{out}/status/batch_id={batch_id}")
+        write_batch_once(batch.where(F.col("status") == "quarantined").select("delivery_id", "line_no", "reason", "line"), f"{out}/quarantined", batch_id)
+        write_batch_once(batch.where(F.col("status") == "valid").drop("line", "is_object", "status", "reason"), f"{out}/valid", batch_id)
+        write_batch_once(batch.select("delivery_id", "line_no", "status", "reason"), f"{out}/status", batch_id)
         batch.unpersist()
 
     run_to_end(parsed, write, checkpoint)
@@ -146,12 +176,15 @@ def stream_quarantine(raw: DataFrame, out: str, checkpoint: str) -> None:
 def stream_dedup(lines: DataFrame, out: str, checkpoint: str, watermark: str | None = None) -> None:
     """Emit each exact line content the first time it is seen.
 
-    Without ``watermark`` the seen-row state is kept for good (exact under
+    The state holds a SHA-256 hash per distinct line, not the line itself.
+    Without ``watermark`` it is kept for good (exact under
     any arrival order). With one (on ``received_at``) state older than the
     delay is dropped; a repeat always shares its original's ``received_at``.
     """
     src = lines.withWatermark("received_at", watermark) if watermark else lines
-    run_to_end(src.dropDuplicates(), _batch_writer(out), checkpoint)
+    content = F.to_json(F.struct(*(F.col(c).cast("string").alias(c) for c in lines.columns)))
+    first = src.withColumn("line_hash", F.unhex(F.sha2(content, 256))).dropDuplicates(["line_hash", *(["received_at"] if watermark else [])])
+    run_to_end(first.drop("line_hash"), _batch_writer(out), checkpoint)
 
 
 def stream_late_lines(lines: DataFrame, out: str, checkpoint: str, hours: float = 24.0) -> None:

@@ -14,7 +14,7 @@ def plan(df) -> str:
 
 
 def test_pivot_has_one_exchange_and_prunes_columns(spark, sample):
-    text = plan(jobs.preprocess_feed(spark, sample))
+    text = plan(jobs.run_until_stage(spark, sample, "preprocessing"))
     assert text.count("Exchange hashpartitioning") == 1
     assert "supplier_id" not in text.split("ReadSchema:")[1].split("\n")[0]
 
@@ -28,7 +28,7 @@ def test_similarity_join_is_an_equi_join(spark, sample):
 
 
 def test_no_python_in_the_stages(spark, sample):
-    text = plan(jobs.integrate_feed(spark, sample))
+    text = plan(jobs.run_until_stage(spark, sample))
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert node not in text
     assert "NestedLoopJoin" not in text

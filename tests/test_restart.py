@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from conftest import spark_rows
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from feedwright.operators.state import latest_product_state
@@ -36,5 +37,25 @@ def test_dedup_stream_across_restarts(spark, odd):
     feeds.stream_dedup(stream(), f"{root}/table", f"{root}/checkpoint")
     feed.write.parquet(f"{landing}/part=1")
     feeds.stream_dedup(stream(), f"{root}/table", f"{root}/checkpoint")
-    got = spark.read.parquet(f"{root}/table").drop("batch_id")
-    assert spark_rows(got) == spark_rows(feed.distinct())
+    assert spark_rows(feeds.read_sink(spark, f"{root}/table")) == spark_rows(feed.distinct())
+
+
+def test_hourly_counts_need_no_arrival_order(spark, odd):
+    feed = Tables(spark, odd).feed_lines
+    landing, root = fresh_folder(spark, "landing"), fresh_folder(spark, "hourly-restart")
+    quarter = F.ntile(4).over(Window.orderBy(F.desc("received_at")))
+    parts = feed.withColumn("part", quarter).persist()
+    stream = lambda: spark.readStream.schema(FEED_LINES).option("maxFilesPerTrigger", 1).parquet(f"{landing}/*")
+    for part in (1, 2, 3, 4):  # the newest lines land first, and the stream restarts each time
+        parts.where(F.col("part") == part).drop("part").coalesce(1).write.parquet(f"{landing}/part={part}")
+        feeds.stream_hourly_lines(stream(), f"{root}/table", f"{root}/checkpoint")
+    counted = feeds.hourly_counts(spark, f"{root}/table").agg(F.sum("lines")).first()[0]
+    assert counted == feed.where("sent_at IS NOT NULL").count()
+
+
+def test_replayed_batch_is_written_once(spark):
+    sink, rows = fresh_folder(spark, "sink"), spark.range(10)
+    rows.write.parquet(f"{sink}/data/0-stopped")  # what an attempt leaves that stopped before its commit
+    feeds.write_batch_once(rows, sink, 0)
+    feeds.write_batch_once(rows, sink, 0)
+    assert feeds.read_sink(spark, sink).count() == 10

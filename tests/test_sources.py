@@ -123,3 +123,12 @@ def test_read_gazetteer_json_keeps_file_order(spark):
     spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(folder)
     rows = [tuple(r) for r in read_gazetteer_json(spark, folder).orderBy("ord").collect()]
     assert rows == [(1, "Bern", "US"), (2, "Zürich", "CH"), (3, "Bern", "CH")]
+
+
+def test_only_one_strict_json_object_is_valid(spark):
+    # Made up: each line breaks JSON in another way, with and without a number.
+    bad = ['{"ID": "1"} trailing', '{"ID": "1"}{"ID": "2"}', "{'ID': '1'}", '{"ID": NaN}', '{"ID": "1"}, {"ID": "2"}', '{"ID": "1"}]', '[{"ID": "1"}]', '"ID"', "null", '{"ID": "1"', '{"ID": "1"}] x']
+    lines = [*bad, *(b.replace("{", '{"n": 5, ', 1) for b in bad if "{" in b and "NaN" not in b), '{"ID": "ok"}', ' {"ID": "ok", "x": [{"a": "b"}]} ']
+    raw = spark.createDataFrame([(0, i, line) for i, line in enumerate(lines)], "delivery_id long, line_no long, line string")
+    got = {r.line_no: (r.is_object, r.ID) for r in parse_feed_json(raw).collect()}
+    assert [got[i] for i in range(len(lines))] == [(False, None)] * (len(lines) - 2) + [(True, "ok")] * 2

@@ -38,6 +38,19 @@ def test_resume_with_stops_equals_upsert(spark, odd):
     assert spark_rows(catalogue_load.load_deliveries(spark, t, root)) == want
 
 
+def test_load_goes_on_when_new_deliveries_land(spark, odd):
+    want = spark_rows(jobs.upsert_catalogue(spark, odd))
+    root, early = fresh_folder(spark, "grow-test"), fresh_folder(spark, "early")
+    t = Tables(spark, odd)
+    t.deliveries.where("delivery_id % 2 = 0").write.parquet(f"{early}/deliveries.parquet")
+    t.feed_lines.where("delivery_id % 2 = 0").write.parquet(f"{early}/feed_lines.parquet")
+    for name in ("catalogue", "cities", "colour_terms"):
+        spark.read.parquet(f"{odd}/{name}.parquet").write.parquet(f"{early}/{name}.parquet")
+    catalogue_load.load_deliveries(spark, Tables(spark, early), root)
+    spark.range(1).write.parquet(f"{root}/city_lookup/stopped")  # left by a start that stopped while writing
+    assert spark_rows(catalogue_load.load_deliveries(spark, t, root)) == want
+
+
 def test_streamed_state_equals_batch_state(spark, odd):
     assert spark_rows(stream_jobs.stream_latest_product_state(spark, odd)) == spark_rows(jobs.latest_product_state(spark, odd))
 
