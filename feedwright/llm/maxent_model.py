@@ -122,7 +122,7 @@ def make_lexicon(counts: DataFrame, least: int) -> Lexicon:
     own = rank[:OWN_CLASSES]
     np.subtract.at(mass, _ending_class(endings[own].astype(np.int64)), numbers[own] + 1)
     mass[: len(own)] += numbers[own] + 1
-    return Lexicon(words, np.log10(numbers + 1.0), codes, classes, -np.log10(mass))
+    return Lexicon(words, np.log10(numbers + 1.0), codes, classes, -np.log10(np.maximum(mass, 1)))
 
 
 def contexts_of(codes: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -154,21 +154,21 @@ class Softmax:
         return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
 
     def gradient(self, context: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
-        """For each feature, observed less expected counts, then their curvature."""
-        p = np.exp(self.log_probabilities(context))
-        total = counts.sum(axis=1, keepdims=True)
-        slope, bend = counts - total * p, total * p * (1 - p)
+        """The two terms of each weight's gradient: observed and expected counts."""
+        expected = counts.sum(axis=1, keepdims=True) * np.exp(self.log_probabilities(context))
         out = []
         for w, f in zip(self.weights, self.features(context)):
-            for part in (slope, bend):
+            for part in (counts, expected):
                 summed = np.zeros_like(w)
                 np.add.at(summed, f, part)
                 out.append(summed)
         return out
 
-    def update(self, gradient: list[np.ndarray], rate: float, prior: float) -> None:
-        for i, w in enumerate(self.weights):
-            w += np.clip(rate * (gradient[2 * i] - prior * w) / (gradient[2 * i + 1] + prior), -2, 2)
+    def update(self, gradient: list[np.ndarray], prior: float) -> None:
+        """Step along the gradient, scaled so that the likelihood never falls
+        (generalised iterative scaling); ``prior`` holds back rare features."""
+        for w, observed, expected in zip(self.weights, gradient[::2], gradient[1::2]):
+            w += np.log((observed + prior) / (expected + prior)) / len(self.weights)
 
 
 def count_contexts(coded: DataFrame, classes: np.ndarray) -> DataFrame:
@@ -197,7 +197,7 @@ def count_contexts(coded: DataFrame, classes: np.ndarray) -> DataFrame:
     return coded.mapInArrow(count, schema).repartition("context").mapInArrow(add, schema)
 
 
-def train(contexts: DataFrame, rounds: int, prior: float = 2.0) -> Softmax:
+def train(contexts: DataFrame, rounds: int, prior: float = 4.0) -> Softmax:
     """Fit the class softmax; each round adds up the gradients of all parts."""
     context = contexts.sparkSession.sparkContext
     model = Softmax()
@@ -221,11 +221,11 @@ def train(contexts: DataFrame, rounds: int, prior: float = 2.0) -> Softmax:
         for row in parts:
             for summed, part, size in zip(gradient, row, sizes):
                 summed += np.frombuffer(part, np.float32).reshape(size)
-        model.update(gradient, 0.5, prior)
+        model.update(gradient, prior)
     return model
 
 
-def score_texts(docs: DataFrame, learn: Column, rounds: int = 12) -> DataFrame:
+def score_texts(docs: DataFrame, learn: Column, rounds: int = 16) -> DataFrame:
     """Scores of every document under a model of those where ``learn`` is true.
 
     Returns ``doc_id``, ``learnt`` (the document was learnt from), ``n_tokens``
