@@ -69,9 +69,10 @@ def best_paths(messages: DataFrame) -> DataFrame:
     while jumps[-1].where("up is not null").limit(1).count() and 1 << (len(jumps) - 1) <= nodes:
         near = jumps[-1]
         far = near.select(F.col("tree").alias("t"), F.col("node").alias("n"), F.col("up").alias("top"), F.col("total").alias("more"), F.col("steps").alias("further"))
-        joined = near.join(far, F.col("tree").eqNullSafe(F.col("t")) & (F.col("up") == F.col("n")), "left")
-        add = lambda a, b: F.col(a) + F.coalesce(F.col(b), F.lit(0))
-        jumps.append(kept(joined.select("tree", "node", F.col("top").alias("up"), add("total", "more").alias("total"), add("steps", "further").alias("steps")), f"jump-{len(jumps)}"))
+        # Messages that have reached their root are done; only the others join again.
+        joined = near.join(far, F.col("tree").eqNullSafe(F.col("t")) & (F.col("up") == F.col("n")))
+        further = joined.select("tree", "node", F.col("top").alias("up"), (F.col("total") + F.col("more")).alias("total"), (F.col("steps") + F.col("further")).alias("steps"))
+        jumps.append(kept(near.where("up is null").unionByName(further), f"jump-{len(jumps)}"))
     parents = jumps[0].where("up is not null").select(F.col("tree").alias("t"), F.col("up").alias("n")).distinct()
     leaves = jumps[-1].where("up is null").join(parents, F.col("tree").eqNullSafe(F.col("t")) & (F.col("node") == F.col("n")), "left_anti")
     best = leaves.groupBy("tree").agg(F.max(F.struct(F.col("total") / F.col("steps"), "steps", (-F.col("node")).alias("leaf"))).alias("best"))
