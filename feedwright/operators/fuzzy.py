@@ -73,8 +73,8 @@ def _max_shift_any(m: Column, threshold: int) -> Column:
 
 
 def _parallelism(df: DataFrame) -> int:
-    """One partition per core the session has."""
-    return df.sparkSession.sparkContext.defaultParallelism
+    """As many partitions as the session's shuffles have."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def explode_tokens(df: DataFrame, column: str = "tokens") -> DataFrame:
@@ -287,3 +287,38 @@ def lookup_country(texts: DataFrame, names: DataFrame, threshold: int = 80, colu
     )
     found = exact.unionByName(fuzzy)
     return distinct.join(found, "city", "left").select("city", "method", "matched_name", "country", "score")
+
+
+def review_fuzzy_matches(probes: DataFrame, cities: DataFrame, names: DataFrame, threshold: int = 80) -> DataFrame:
+    """Fuzzy matches of ``probes`` with what speaks against them.
+
+    ``probes`` holds distinct texts in ``city``, ``cities`` the nested gazetteer
+    records and ``names`` their last record per name. Texts with an exact
+    name are left out. ``best_countries`` lists the countries of all
+    candidates that share the best score. ``alternate_name`` is the last
+    gazetteer record that gives the text as another name of its place. A
+    match is ``doubtful`` if either points to a second country.
+    """
+    rest = probes.join(names.select(F.col("name").alias("city")), "city", "left_anti")
+    pairs = similarity_join(rest, names, threshold).join(names.select("name", "country_code"), "name")
+    candidate = F.struct("ord", "name", "country_code")
+    levels = pairs.groupBy("city", "score").agg(F.max(candidate).alias("best"), F.sort_array(F.collect_set("country_code")).alias("countries"))
+    top = levels.groupBy("city").agg(F.max_by(F.struct("score", "best", "countries"), "score").alias("top"))
+    others = (
+        cities.where(F.col("fields.name").isNotNull())
+        .select(F.explode("fields.alternate_names").alias("city"), F.struct("file_ord", "fields.name", "fields.country_code").alias("record"))
+        .groupBy("city")
+        .agg(F.max("record").alias("other"))
+    )
+    country = F.col("top.best.country_code")
+    elsewhere = F.col("other").isNotNull() & ~F.col("other.country_code").eqNullSafe(country)
+    return top.join(others, "city", "left").select(
+        "city",
+        F.col("top.best.name").alias("matched_name"),
+        country.alias("country"),
+        F.col("top.score").alias("score"),
+        F.col("top.countries").alias("best_countries"),
+        F.col("other.name").alias("alternate_name"),
+        F.col("other.country_code").alias("alternate_country"),
+        ((F.size("top.countries") > 1) | elsewhere).alias("doubtful"),
+    )

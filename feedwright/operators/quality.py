@@ -211,3 +211,22 @@ def supplier_feed_freshness(suppliers: DataFrame, deliveries: DataFrame) -> Data
         "max_gap_hours",
         since.alias("hours_since_last"),
     )
+
+
+def first_time_values(feed: DataFrame) -> DataFrame:
+    """Attribute values that a supplier sends for the first time after its first delivery.
+
+    One row per (supplier, attribute, value) with the earliest delivery that
+    has it and the number of its lines there. Names and values count as exact text.
+    """
+    delivery = ["supplier_id", "delivery_id"]
+    arrivals = feed.groupBy(*delivery).agg(F.min("received_at").alias("received_at"))
+    first = arrivals.groupBy("supplier_id").agg(F.min(F.struct("received_at", "delivery_id")).alias("first"))
+    # One row per delivery, stored so that the join below can split a very large delivery.
+    arrivals = arrivals.join(first, "supplier_id").checkpoint(eager=True)
+    values = feed.where(F.col("attribute_name").isNotNull() & F.col("attribute_value").isNotNull())
+    counts = values.groupBy(*delivery, "attribute_name", "attribute_value").agg(F.count(F.lit(1)).alias("lines"))
+    value = ["supplier_id", "attribute_name", "attribute_value"]
+    debut = counts.join(arrivals, delivery).groupBy(*value).agg(F.min(F.struct("received_at", "delivery_id", "lines", "first")).alias("d"))
+    later = debut.where(F.col("d.delivery_id") != F.col("d.first.delivery_id"))
+    return later.select(*value, "d.delivery_id", "d.received_at", "d.lines")

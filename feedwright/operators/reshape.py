@@ -8,7 +8,7 @@ partition rather than as all of its lines.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -91,35 +91,59 @@ def fill_missing(feed: DataFrame, fill: str | None = "Null", key: str = "id", na
     return lines.unionByName(filler)
 
 
+def column_names(names: Sequence[str], reserved: Sequence[str] = ()) -> dict[str, str]:
+    """A column name for each attribute name, unique ignoring case.
+
+    A name keeps its text if it can. One that is blank, or differs only in
+    case from an earlier or reserved name, gets a number.
+    """
+    used = {r.lower() for r in reserved}
+    columns = {}
+    for name in sorted(names):
+        stem = name if name.strip() else "attribute"
+        column, number = stem, 1
+        while column.lower() in used:
+            number += 1
+            column = f"{stem}_{number}"
+        used.add(column.lower())
+        columns[name] = column
+    return columns
+
+
 def pivot_attributes(
     feed: DataFrame,
-    attributes: Sequence[str],
+    attributes: Sequence[str] | Mapping[str, str],
     key: str = "id",
     name: str = "attribute_name",
     value: str = "attribute_value",
     header: Sequence[str] = (),
     fill: str | None = None,
+    extra: Sequence[Column] = (),
 ) -> DataFrame:
     """One row per non-NULL key with one column per listed attribute.
 
+    ``attributes`` may map each name to the column it fills. ``extra`` holds
+    further named aggregates over a product's lines, kept as last columns.
     Header columns come from the product's greatest header tuple (NULL
     lowest). An attribute column holds the greatest non-NULL value of the
     product's lines with that exact name, NULL if all of them are NULL, and
     ``fill`` when the product has no such line at all.
     """
-    attributes = list(attributes)
-    check_names(attributes, [key, *header])
-    aggs = []
+    outputs = list(attributes.values() if isinstance(attributes, Mapping) else attributes)
+    check_names(outputs, [key, *header])
+    columns = dict(zip(attributes, outputs))
+    aggs = list(extra)
     if header:
         aggs.append(F.max(F.struct(*[q(h) for h in header])).alias("__header"))
-    for a in attributes:
+    for a, column in columns.items():
         hit = q(name) == F.lit(a)
         v = F.max(F.when(hit, q(value)))
         if fill is not None:
             v = F.when(F.max(hit), v).otherwise(F.lit(fill))
-        aggs.append(v.alias(a))
+        aggs.append(v.alias(column))
     wide = feed.where(q(key).isNotNull()).groupBy(q(key).alias(key)).agg(*aggs)
-    cols = [q(key)] + [F.col("__header")[h].alias(h) for h in header] + [q(a) for a in attributes]
+    kept = wide.columns[1 : 1 + len(extra)]
+    cols = [q(key)] + [F.col("__header")[h].alias(h) for h in header] + [q(c) for c in (*outputs, *kept)]
     return wide.select(*cols)
 
 

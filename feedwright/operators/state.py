@@ -117,7 +117,8 @@ def catalogue_rows(
     p = profile
     if countries is None:
         countries = lookup_country(state.select(q(p.city_column).alias("city")), names, p.match_threshold, fill=p.fill)
-    countries = countries.select(F.col("city").alias("__city"), F.col("country"))
+    # Stored first, the lookup has a shuffle of its own, and adaptive execution can split a city text that very many products share.
+    countries = countries.select(F.col("city").alias("__city"), F.col("country")).checkpoint(eager=True)
     df = state.join(countries, q(p.city_column) == F.col("__city"), "left")
     df = translate_column(df, p.colour_column, colour_terms, "color", marker=p.colour_marker)
     return df.select(
@@ -172,12 +173,51 @@ def stale_products(catalogue: DataFrame, feed: DataFrame) -> DataFrame:
     return catalogue.where(F.col("is_active")).join(ids, "product_key", "left_anti").select("product_key", "supplier_id", "updated_at")
 
 
+def neighbour(df: DataFrame, order: Sequence[str], value: Column, name: str, after: bool = False) -> DataFrame:
+    """Add ``name``: ``value`` of the product's row before (or after) each row, NULL at the end.
+
+    ``order`` starts with a timestamp without NULLs. Rows are compared month
+    by month, and months through their outermost rows, so no task has to
+    sort everything that was ever sent for one hot product.
+    """
+    rows = df.withColumns({"__month": F.date_trunc("month", F.col(order[0])), "__value": F.struct(value.alias("v"))})
+    directed = [F.desc(c) if after else F.asc(c) for c in ("__month", *order)]
+    outermost = (F.min_by if after else F.max_by)("__value", F.struct(*order))
+    months = rows.groupBy("id", "__month").agg(outermost.alias("__edge"))
+    months = months.select("id", "__month", F.lag("__edge").over(Window.partitionBy("id").orderBy(directed[0])).alias("__far"))
+    near = rows.withColumn("__near", F.lag("__value").over(Window.partitionBy("id", "__month").orderBy(*directed[1:])))
+    found = near.join(months, ["id", "__month"]).withColumn(name, F.coalesce("__near", "__far")["v"])
+    return found.select(*df.columns, name)
+
+
+def flag_flips(feed: DataFrame, attribute: str, limit: int = 0) -> DataFrame:
+    """Deliveries in which a product's threshold flag differs from its previous one.
+
+    A delivery counts with its last line of ``attribute``, and only if that
+    text gives a flag (see :func:`flag_threshold`).
+    """
+    lines = feed.where(F.col("id").isNotNull() & (F.col("attribute_name") == attribute))
+    last = lines.groupBy("id", "delivery_id").agg(F.max(F.struct("received_at", "line_no", "attribute_value")).alias("line"))
+    sent = last.select("id", "delivery_id", "line.received_at", F.col("line.attribute_value").alias("value"))
+    flagged = sent.withColumn("flag", flag_threshold(F.col("value"), limit)).where(F.col("flag").isNotNull())
+    both = neighbour(flagged, ("received_at", "delivery_id"), F.struct("delivery_id", "value", "flag"), "before")
+    return both.where(F.col("flag") != F.col("before.flag")).select(
+        "id",
+        "delivery_id",
+        "received_at",
+        "flag",
+        "value",
+        F.col("before.delivery_id").alias("previous_delivery_id"),
+        F.col("before.value").alias("previous_value"),
+    )
+
+
 def product_history(feed: DataFrame, attributes: Sequence[str]) -> DataFrame:
     """SCD type 2 versions of each product's attribute map, one per change.
 
     A snapshot is the product's attributes in one delivery; consecutive equal
-    snapshots collapse into one version. The per-product window only sees
-    one row per (product, delivery), never the product's lines.
+    snapshots collapse into one version. Snapshots are compared within a
+    month and across the edges of months (see :func:`neighbour`).
     """
     lines = feed.where(F.col("id").isNotNull())
     aggs = [F.max("received_at").alias("received_at")]
@@ -190,9 +230,10 @@ def product_history(feed: DataFrame, attributes: Sequence[str]) -> DataFrame:
         lambda e: e.isNotNull(),
     )
     snap = snap.select("id", "delivery_id", "received_at", entries.alias("entries"))
-    w = Window.partitionBy("id").orderBy("received_at", "delivery_id")
-    changed = snap.withColumn("prev", F.lag("entries").over(w)).where(F.col("prev").isNull() | (F.col("prev") != F.col("entries")))
-    versions = changed.withColumn("valid_to", F.lead("received_at").over(w))
+    order = ("received_at", "delivery_id")
+    compared = neighbour(snap, order, F.col("entries"), "prev")
+    changed = compared.where(F.col("prev").isNull() | (F.col("prev") != F.col("entries"))).drop("prev").checkpoint(eager=True)
+    versions = neighbour(changed, order, F.col("received_at"), "valid_to", after=True)
     return versions.select(
         "id",
         "delivery_id",

@@ -26,9 +26,19 @@ from feedwright.functions.text import (
 from feedwright.operators import quality as _quality
 from feedwright.operators import reshape
 from feedwright.operators import state as _state
-from feedwright.operators.fuzzy import best_matches, city_probes, lookup_country, similarity_join
+from feedwright.operators.fuzzy import best_matches, city_probes, lookup_country, review_fuzzy_matches, similarity_join
 from feedwright.operators.lookup import gazetteer_last_per_name, lookup_exact, translate_column
-from feedwright.plans.stages import city_countries, resolve_stage, run_stages, stage_integrate, stage_preprocess, write_snapshots
+from feedwright.plans.stages import (
+    city_countries,
+    resolve_stage,
+    run_stages,
+    stage_extract,
+    stage_integrate,
+    stage_normalise,
+    stage_preprocess,
+    unknown_terms,
+    write_snapshots,
+)
 from feedwright.profile import VEHICLE
 from feedwright.sources.csv import read_csv, write_csv
 from feedwright.sources.feed_json import JSON_KEYS, as_feed_lines, quarantine_reason
@@ -96,6 +106,27 @@ def run_until_stage(spark: SparkSession, base: str, stage: str = "Integration",
     return run.last
 
 
+def integrate_feed_strict(spark: SparkSession, base: str, on_missing: str = "report", out: str | None = None) -> DataFrame:
+    """Integrate the feed, but write the result only if every condition and city is known.
+
+    Returns the unknown texts with their product counts. With ``on_missing``
+    ``"error"``, any such text ends the run before the target is touched.
+    """
+    if on_missing not in ("report", "error"):
+        raise ValueError(f"on_missing must be 'report' or 'error', not {on_missing!r}")
+    t = Tables(spark, base)
+    gazetteer = _load_gazetteer(spark, base)
+    wide = _stored(spark, stage_preprocess(t.feed_lines, P), "preprocessing")
+    unknown = _stored(spark, unknown_terms(wide, gazetteer, P), "unknown_terms")
+    most_used = unknown.orderBy(F.desc("products"), "source_column", "term").limit(5).collect()
+    if not most_used:
+        extracted = stage_extract(stage_normalise(wide, t.colour_terms, P), P)
+        stage_integrate(extracted, gazetteer, P).write.parquet(out or fresh_folder(spark, "integration"))
+    elif on_missing == "error":
+        raise ValueError("unknown terms, most used first: " + ", ".join(f"{r.source_column} {r.term!r}" for r in most_used))
+    return unknown
+
+
 # ---------------------------------------------------------------- reshape
 
 
@@ -125,6 +156,25 @@ def attach_attributes(spark: SparkSession, base: str) -> DataFrame:
     return reshape.attach_attributes(feed, wide, P.attributes)
 
 
+def pivot_discovered_attributes(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """One row per product with a column for every attribute the feed has, regular or not.
+
+    Writes the wide table and a table that names each attribute's column.
+    Returns the products with their attributes as a map, read from there.
+    """
+    out = out or fresh_folder(spark, "discovered")
+    feed = Tables(spark, base).feed_lines
+    # A plan must know its columns: their names, one per column of the table, come to the driver.
+    names = [r.attribute_name for r in reshape.discover_attributes(feed).collect()]
+    columns = reshape.column_names(names, [P.key, *P.header])
+    reshape.pivot_attributes(feed, columns, header=P.header, fill=P.fill).write.parquet(f"{out}/products")
+    spark.createDataFrame(list(columns.items()), "attribute_name string, column_name string").write.parquet(f"{out}/columns")
+    wide = spark.read.parquet(f"{out}/products")
+    keys = F.array(*[F.lit(a) for a in columns]).cast("array<string>")
+    values = F.array(*[reshape.q(c) for c in columns.values()]).cast("array<string>")
+    return wide.select(P.key, *P.header, F.map_from_arrays(keys, values).alias("attributes"))
+
+
 # ---------------------------------------------------------------- value rules
 
 
@@ -182,6 +232,13 @@ def _city_texts(t: Tables) -> DataFrame:
     return t.feed_lines.where(F.col("attribute_name") == P.city_column).select(F.col("attribute_value").alias("city"))
 
 
+def _products_per_city(t: Tables) -> DataFrame:
+    """``(city, products)``: how many products have a line with exactly that city text."""
+    lines = t.feed_lines.where((F.col("attribute_name") == P.city_column) & F.col("id").isNotNull())
+    pairs = lines.select(F.col("attribute_value").alias("city"), "id").distinct()
+    return pairs.groupBy("city").agg(F.count(F.lit(1)).alias("products"))
+
+
 def city_country_exact(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     cities = _city_texts(t).where(F.col("city").isNotNull()).distinct()
@@ -207,6 +264,15 @@ def city_country_fuzzy(spark: SparkSession, base: str, threshold: int = 80) -> D
     return lookup_country(_city_texts(t), names, threshold, fill=P.fill)
 
 
+def fuzzy_city_match_review(spark: SparkSession, base: str, threshold: int = 80) -> DataFrame:
+    """City texts with a fuzzy match, their product counts and what makes the match doubtful."""
+    t = Tables(spark, base)
+    names = gazetteer_last_per_name(_load_gazetteer(spark, base))
+    review = review_fuzzy_matches(city_probes(t.feed_lines, P.city_column, P.fill), t.cities, names, threshold)
+    out = review.join(_products_per_city(t), "city", "left").withColumn("products", F.coalesce("products", F.lit(0)).cast("bigint"))
+    return out.select("city", "matched_name", "country", "score", "products", "best_countries", "alternate_name", "alternate_country", "doubtful")
+
+
 # ---------------------------------------------------------------- sinks
 
 
@@ -285,6 +351,11 @@ def supplier_attribute_coverage(spark: SparkSession, base: str) -> DataFrame:
     return _quality.supplier_attribute_coverage(Tables(spark, base).feed_lines, P.attributes)
 
 
+def attribute_value_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Values that a supplier's delivery brings for the first time."""
+    return _quality.first_time_values(Tables(spark, base).feed_lines)
+
+
 # ---------------------------------------------------------------- raw JSON
 
 
@@ -292,12 +363,17 @@ def parse_feed_json(spark: SparkSession, base: str) -> DataFrame:
     return _parse_feed_json(Tables(spark, base).feed_json).drop("is_object")
 
 
+def _judged_lines(t: Tables, out: str) -> DataFrame:
+    """Raw lines parsed and judged; the quarantined ones are written below ``out``."""
+    judged = quarantine_reason(_parse_feed_json(t.feed_json, keep=("delivery_id", "line_no", "line"))).checkpoint(eager=True)
+    judged.where(F.col("status") == "quarantined").select("delivery_id", "line_no", "reason", "line").write.parquet(f"{out}/quarantined")
+    return judged
+
+
 def quarantine_feed_json(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Validate raw lines; write quarantined lines (reason, text) and valid parsed lines."""
     out = out or fresh_folder(spark, "quarantine")
-    judged = quarantine_reason(_parse_feed_json(Tables(spark, base).feed_json, keep=("delivery_id", "line_no", "line")))
-    judged = judged.checkpoint(eager=True)
-    judged.where(F.col("status") == "quarantined").select("delivery_id", "line_no", "reason", "line").write.parquet(f"{out}/quarantined")
+    judged = _judged_lines(Tables(spark, base), out)
     judged.where(F.col("status") == "valid").drop("line", "is_object", "status", "reason").write.parquet(f"{out}/valid")
     return judged.select("delivery_id", "line_no", "status", "reason")
 
@@ -312,9 +388,7 @@ def integrate_feed_json(spark: SparkSession, base: str, out: str | None = None)
     """Parse raw deliveries, quarantine bad lines, run all four stages and write the result."""
     out = out or fresh_folder(spark, "integrate_json")
     t = Tables(spark, base)
-    judged = quarantine_reason(_parse_feed_json(t.feed_json, keep=("delivery_id", "line_no", "line"))).checkpoint(eager=True)
-    judged.where(F.col("status") == "quarantined").select("delivery_id", "line_no", "reason", "line").write.parquet(f"{out}/quarantined")
-    lines = as_feed_lines(judged.where(F.col("status") == "valid"))
+    lines = as_feed_lines(_judged_lines(t, out).where(F.col("status") == "valid"))
     result = run_stages(lines, t.colour_terms, _load_gazetteer(spark, base), "integration", P).last
     result.write.parquet(f"{out}/integration")
     return spark.read.parquet(f"{out}/integration")
@@ -331,10 +405,15 @@ def latest_product_state(spark: SparkSession, base: str) -> DataFrame:
     return _state.latest_product_state(Tables(spark, base).feed_lines, P)
 
 
-def _candidate_rows(spark: SparkSession, base: str) -> DataFrame:
+def _candidate_rows(spark: SparkSession, base: str, feed: DataFrame | None = None) -> DataFrame:
+    """Catalogue rows for the latest state of the products in ``feed`` (the parsed lines by default).
+
+    Stored once: a merge reads their keys as well as the rows.
+    """
     t = Tables(spark, base)
     names = gazetteer_last_per_name(_load_gazetteer(spark, base))
-    return _state.catalogue_rows(_state.latest_product_state(t.feed_lines, P), t.colour_terms, names, P)
+    state = _stored(spark, _state.latest_product_state(t.feed_lines if feed is None else feed, P), "product_state")
+    return _stored(spark, _state.catalogue_rows(state, t.colour_terms, names, P), "catalogue_rows")
 
 
 def upsert_catalogue(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -345,6 +424,29 @@ def upsert_catalogue(spark: SparkSession, base: str, out: str | None = None) ->
     return spark.read.parquet(out)
 
 
+def load_all_deliveries(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Merge every delivery into the catalogue, whether it landed parsed or as raw JSON.
+
+    Raw lines take supplier and arrival time from their delivery. Writes the
+    quarantined raw lines and the merged catalogue.
+    """
+    out = out or fresh_folder(spark, "all_deliveries")
+    t = Tables(spark, base)
+    raw = as_feed_lines(_judged_lines(t, out).where(F.col("status") == "valid"))
+    raw = raw.join(t.deliveries.select("delivery_id", "supplier_id", "received_at"), "delivery_id")
+    feed = t.feed_lines.unionByName(raw, allowMissingColumns=True)
+    _state.upsert(t.catalogue, _candidate_rows(spark, base, feed)).write.parquet(f"{out}/catalogue")
+    return spark.read.parquet(f"{out}/catalogue")
+
+
+def catalogue_price_request_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Deliveries that flip a product's price-on-request flag, with the horsepower texts behind each flip."""
+    flips = _state.flag_flips(Tables(spark, base).feed_lines, P.flag_source, P.flag_limit)
+    return flips.select(
+        "id", "delivery_id", "received_at", F.col("flag").alias(P.flag_output), F.col("value").alias("hp"), "previous_delivery_id", F.col("previous_value").alias("previous_hp")
+    )
+
+
 def catalogue_changes(spark: SparkSession, base: str) -> DataFrame:
     return _state.catalogue_changes(Tables(spark, base).catalogue, _candidate_rows(spark, base))
 
@@ -365,22 +467,16 @@ def make_model_inventory(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def integrate_feed_by_supplier(spark: SparkSession, base: str, out: str | None = None, writers_per_supplier: int = 8) -> DataFrame:
+def integrate_feed_by_supplier(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """All suppliers at once; the result is written as one folder per supplier."""
     out = out or fresh_folder(spark, "by_supplier")
     t = Tables(spark, base)
-    feed = t.feed_lines
-    owner = feed.where(F.col("id").isNotNull()).groupBy("id").agg(F.max("supplier_id").alias("supplier_id"))
-    run = run_stages(feed, t.colour_terms, None, "extraction", P)
-
-    extracted = run.last.join(owner, "id", "left")
-    keep_owner = dataclasses.replace(P, output=P.output + ("__owner",))
-    integrated = stage_integrate(extracted.withColumnRenamed("supplier_id", "__owner"), _load_gazetteer(spark, base), keep_owner)
-    result = integrated.withColumnRenamed("__owner", "supplier_id")
-    # Suppliers are skewed: spread each supplier over a few writers (by a
-    # deterministic row hash) so a dominant supplier is not one task.
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in P.output]), F.lit(writers_per_supplier))
-    result.repartition("supplier_id", salt).write.partitionBy("supplier_id").parquet(out)
+    wide = stage_preprocess(t.feed_lines, P, extra=(F.max("supplier_id").alias("supplier_id"),))
+    extracted = stage_extract(stage_normalise(wide, t.colour_terms, P), P)
+    keep_owner = dataclasses.replace(P, output=P.output + ("supplier_id",))
+    result = stage_integrate(extracted, _load_gazetteer(spark, base), keep_owner)
+    # Suppliers are skewed: adaptive execution gives each as many writers as its rows need.
+    result.hint("rebalance", "supplier_id").write.partitionBy("supplier_id").parquet(out)
     return spark.read.parquet(out).select(*P.output, F.col("supplier_id").cast("bigint"))
 
 
@@ -407,15 +503,8 @@ def unmatched_cities_review(spark: SparkSession, base: str, threshold: int = 80,
     probes = city_probes(t.feed_lines, P.city_column, P.fill)
     looked = lookup_country(probes, names, threshold, fill=P.fill)
     unmatched = looked.where(F.col("method").isNull()).select("city").checkpoint(eager=True)
-    products = (
-        t.feed_lines.where((F.col("attribute_name") == P.city_column) & F.col("id").isNotNull())
-        .select(F.col("attribute_value").alias("city"), "id")
-        .distinct()
-        .groupBy("city")
-        .agg(F.count(F.lit(1)).alias("products"))
-    )
     near = best_matches(unmatched, names, floor).select("city", F.col("name").alias("best_name"), F.col("score").alias("best_score"))
-    out = unmatched.join(products, "city", "left").join(near, "city", "left")
+    out = unmatched.join(_products_per_city(t), "city", "left").join(near, "city", "left")
     return out.select("city", F.coalesce("products", F.lit(0)).cast("bigint").alias("products"), "best_name", "best_score")
 
 

@@ -5,16 +5,17 @@ normalisation  title-case make, translate colour, two flags     (26 columns)
 extraction     split consumption text into value and unit       (27 columns)
 integration    rename, city -> country, prune, map condition    (18 columns)
 
-Each stage is a lazy ``DataFrame -> DataFrame`` transformation; a run builds
+Each stage is a ``DataFrame -> DataFrame`` transformation; a run builds
 one plan over as many stages as requested. Only the pivot shuffles the
-feed; the colour and country lookups join small per-distinct-value tables.
+feed; the colour and country lookups join small per-distinct-value tables,
+of which the last stage stores the countries when it is planned.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.functions.text import flag_threshold, map_values, split_value_unit, tag_contains, title_case_make
@@ -28,8 +29,11 @@ from feedwright.sources.csv import write_csv
 STAGES = ("preprocessing", "normalisation", "extraction", "integration")
 
 
-def stage_preprocess(feed: DataFrame, profile: Profile = VEHICLE) -> DataFrame:
-    """One row per product key with its header and one column per regular attribute."""
+def stage_preprocess(feed: DataFrame, profile: Profile = VEHICLE, extra: tuple[Column, ...] = ()) -> DataFrame:
+    """One row per product key with its header and one column per regular attribute.
+
+    ``extra`` aggregates of a product's lines follow as columns of their own.
+    """
     return pivot_attributes(
         feed,
         profile.attributes,
@@ -38,6 +42,7 @@ def stage_preprocess(feed: DataFrame, profile: Profile = VEHICLE) -> DataFrame:
         value=profile.value,
         header=profile.header,
         fill=profile.fill,
+        extra=extra,
     )
 
 
@@ -67,10 +72,32 @@ def city_countries(wide: DataFrame, gazetteer: DataFrame, profile: Profile = VEH
     return looked.select("city", "country")
 
 
+def unknown_terms(wide: DataFrame, gazetteer: DataFrame, profile: Profile = VEHICLE) -> DataFrame:
+    """Condition and city texts of the products that the target vocabulary does not know.
+
+    Returns ``(source_column, term, products)``. NULL and the filler are
+    unknown too; a city that is found but has no country code is known.
+    """
+    p = profile
+
+    def products_per_term(column: str) -> DataFrame:
+        counts = wide.groupBy(q(column).alias("term")).agg(F.count(F.lit(1)).alias("products"))
+        return counts.select(F.lit(column).alias("source_column"), "term", "products")
+
+    conditions = products_per_term(p.condition_column).where(map_values(F.col("term"), p.conditions).isNull())
+    cities = products_per_term(p.city_column)
+    looked = lookup_country(cities, gazetteer_last_per_name(gazetteer), p.match_threshold, column="term", fill=p.fill)
+    found = looked.where(F.col("method").isNotNull()).select(F.col("city").alias("term"))
+    return conditions.unionByName(cities.join(found, "term", "left_anti"))
+
+
 def stage_integrate(df: DataFrame, gazetteer: DataFrame, profile: Profile = VEHICLE) -> DataFrame:
     """Conform to the target schema: rename, add country, prune, recode condition."""
     p = profile
-    countries = city_countries(df, gazetteer, p).select(F.col("city").alias("__city"), F.col("country").alias(p.country_output))
+    # Stored first, the lookup comes to the join with a shuffle of its own, and adaptive execution can split a
+    # city text that very many products share (the filler above all).
+    countries = city_countries(df, gazetteer, p).checkpoint(eager=True)
+    countries = countries.select(F.col("city").alias("__city"), F.col("country").alias(p.country_output))
     out = df.join(countries, q(p.city_column) == F.col("__city"), "left").drop("__city")
     out = out.withColumn(p.condition_output, map_values(q(p.condition_column), p.conditions)).drop(p.condition_column)
     out = rename_columns(out, p.renames)
@@ -107,9 +134,9 @@ def run_stages(
 ) -> StageRun:
     """Run the stages up to and including ``until``.
 
-    Lazy unless ``reuse_pivot``: then the pivot is checkpointed once to the
-    checkpoint folder so that several consumers (stage snapshots) read it
-    instead of re-running the feed shuffle each.
+    With ``reuse_pivot`` the pivot is checkpointed once, so that several
+    consumers (stage snapshots) read it instead of re-running the feed
+    shuffle each.
     """
     last = resolve_stage(until)
     tables: dict[str, DataFrame] = {}
