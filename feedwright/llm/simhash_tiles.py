@@ -175,6 +175,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataF
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
-    """The document with the smallest ``doc_id`` of each near-duplicate group."""
-    first = near_duplicates(docs, shingle, radius).where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(first, docs["doc_id"] == first["kept_id"], "left_semi")
+    """The document with the smallest ``doc_id`` of each near-duplicate group.
+
+    Rows without a ``doc_id`` can't be told apart, so all of them stay.
+    """
+    first = near_duplicates(docs, shingle, radius).where("doc_id is null or doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
+    return docs.join(first, docs["doc_id"].eqNullSafe(first["kept_id"]), "left_semi")

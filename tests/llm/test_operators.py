@@ -62,6 +62,12 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert got == {i: (f"{int(p):016x}", parent[i]) for i, p in enumerate(prints)}
 
 
+def test_first_of_each_group_stays(spark):
+    docs = spark.createDataFrame([(3, "a b c d"), (1, "A b  c d"), (2, "w x y z"), (None, "a b c d"), (None, "k l m n")], "doc_id long, text string")
+    kept = simhash_tiles.keep_one_of_each(docs).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, "a b c d"), (0, "k l m n"), (1, "A b  c d"), (2, "w x y z")]
+
+
 def test_fingerprint_takes_the_majority_of_each_bit():
     hashes = [xxhash.xxh64_intdigest(s, 42) for s in ("a b c", "b c d")]
     assert simhash_tiles.fingerprint("A b  c\nd") == hashes[0] & hashes[1]
