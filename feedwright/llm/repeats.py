@@ -10,6 +10,10 @@ rims of copied text.
 A line that stands in every third document would fill one shuffle partition.
 So each Arrow batch first merges its own copies of a passage: one goes on by its
 key, and the others, already known to be repeated, are dealt out at random.
+
+A line with other text around it each time leaves as many different rims. If more
+share an anchor than one task should compare, each of their windows is settled
+by a hash of its own, so that no group grows with the corpus.
 """
 
 from __future__ import annotations
@@ -22,12 +26,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedwright.llm.rolling import blocks, mix, passages
+from feedwright.llm.rolling import blocks, mix, passages, running_hash, span_hash
 
 #: Symbols of a block of texts, and the bounds of each text in them.
 Symbols = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 _COUNTS = ("start", "windows", "anchor", "here")
 _HASHES = ("key", "content")
+_FOUND = "start int, windows int, anchor int, here int, key bigint, content bigint"
 
 
 def id_type(docs: DataFrame) -> str:
@@ -56,6 +61,22 @@ def _merge_copies(found: dict[str, np.ndarray], place: np.ndarray) -> None:
     found["key"] = np.where(found["here"] > 0, found["key"], mix(found["key"] + found["start"].astype(np.uint64) * np.uint64(2) + np.arange(len(by), dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)))
 
 
+def _found_rows(ids: pa.Array, found: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """Passages as rows with the ids of their documents, copies merged."""
+    place = pc.rank(ids, "ascending", null_placement="at_start", tiebreaker="dense").to_numpy()
+    _merge_copies(found, place[found["text"]])
+    columns = [pa.array(found[name].astype(np.int32)) for name in _COUNTS] + [pa.array(found[name].view(np.int64)) for name in _HASHES]
+    return pa.RecordBatch.from_arrays([ids.take(pa.array(found["text"])), *columns], ["doc_id", *_COUNTS, *_HASHES])
+
+
+def _with_copies(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``copies`` and ``first``, as ``shared_passages`` explains them."""
+    equal = Window.partitionBy("key", "content").orderBy("doc_id", "start").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    place = F.struct("doc_id", "start")
+    merged = F.col("here") == 0
+    return rows.withColumn("copies", F.when(merged, 2).otherwise(F.sum("here").over(equal))).withColumn("first", ~merged & F.first(place).over(equal).eqNullSafe(place))
+
+
 def shared_passages(docs: DataFrame, symbols: Symbols, window: int, gram: int) -> DataFrame:
     """Passages whose anchor occurs in another passage as well.
 
@@ -71,26 +92,43 @@ def shared_passages(docs: DataFrame, symbols: Symbols, window: int, gram: int) -
             for row, data, bounds in blocks(batch.column(1)):
                 parts.append(passages(*symbols(data, bounds), window, gram))
                 parts[-1]["text"] = parts[-1]["text"] + row
-            if not parts:
-                continue
-            found = {name: np.concatenate([p[name] for p in parts]) for name in parts[0]}
-            place = pc.rank(batch.column(0), "ascending", null_placement="at_start", tiebreaker="dense").to_numpy()
-            _merge_copies(found, place[found["text"]])
-            columns = [pa.array(found[name].astype(np.int32)) for name in _COUNTS] + [pa.array(found[name].view(np.int64)) for name in _HASHES]
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(found["text"])), *columns], ["doc_id", *_COUNTS, *_HASHES])
-
-    rows = text_only(docs).mapInArrow(cut, f"doc_id {id_type(docs)}, start int, windows int, anchor int, here int, key bigint, content bigint")
-    whole = (Window.unboundedPreceding, Window.unboundedFollowing)
-    anchored = Window.partitionBy("key").orderBy("content", "doc_id", "start").rowsBetween(*whole)
-    equal = Window.partitionBy("key", "content").orderBy("doc_id", "start").rowsBetween(*whole)
-    place = F.struct("doc_id", "start")
-    merged = F.col("here") == 0
-    return (
-        rows.withColumn("differs", ~merged & (F.first("content").over(anchored) != F.last("content").over(anchored)))
-        .withColumn("copies", F.when(merged, 2).otherwise(F.sum("here").over(equal)))
-        .withColumn("first", ~merged & F.first(place).over(equal).eqNullSafe(place))
-        .where("differs or copies > 1")
-    )
+            if parts:
+                yield _found_rows(batch.column(0), {name: np.concatenate([p[name] for p in parts]) for name in parts[0]})
+
+    rows = text_only(docs).mapInArrow(cut, f"doc_id {id_type(docs)}, {_FOUND}")
+    anchored = Window.partitionBy("key").orderBy("content", "doc_id", "start").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    differs = (F.col("here") > 0) & (F.first("content").over(anchored) != F.last("content").over(anchored))
+    return _with_copies(rows.withColumn("differs", differs)).where("differs or copies > 1")
+
+
+def split_rims(rims: DataFrame, most: int, folder: str) -> tuple[DataFrame, DataFrame | None]:
+    """``rims`` whose anchor at most ``most`` of them share, and the others, if any."""
+    rims.groupBy("key").count().where(F.col("count") > most).select("key").write.parquet(f"{folder}/crowded")
+    crowded = rims.sparkSession.read.parquet(f"{folder}/crowded")
+    if crowded.isEmpty():
+        return rims, None
+    return rims.join(crowded, "key", "left_anti"), rims.join(crowded, "key", "left_semi")
+
+
+def compare_windows(docs: DataFrame, rims: DataFrame, symbols: Symbols, window: int) -> DataFrame:
+    """``doc_id``, ``start``, ``copies`` and ``first`` of every window in ``rims``."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, data, bounds in blocks(batch.column(1)):
+                values, edges = symbols(data, bounds)
+                lists = batch.column(2).slice(row, len(bounds) - 1)
+                start, windows, key = (pc.struct_field(lists.flatten(), i).to_numpy().astype(np.int64) for i in range(3))
+                text = np.repeat(np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy()), windows)
+                start = np.repeat(start - np.cumsum(windows) + windows, windows) + np.arange(len(text))
+                # Texts without an id of their own share their lists, so a window may lie beyond the end.
+                inside = edges[text] + start + window <= edges[text + 1]
+                text, start, key = text[inside], start[inside], np.repeat(key, windows)[inside]
+                at = edges[text] + start
+                found = {"text": text + row, "start": start, "windows": np.ones_like(at), "anchor": np.zeros_like(at)}
+                yield _found_rows(batch.column(0), found | {"key": key.view(np.uint64), "content": span_hash(running_hash(values), at, at + window)})
+
+    return _with_copies(with_lists(docs, rims, ["start", "windows", "key"], "inner").mapInArrow(cut, f"doc_id {id_type(docs)}, {_FOUND}"))
 
 
 def with_lists(docs: DataFrame, rows: DataFrame, columns: list[str], how: str) -> DataFrame:

@@ -19,12 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwright.llm.repeats import covered, id_type, shared_passages, with_lists
+from feedwright.llm.repeats import compare_windows, covered, id_type, shared_passages, split_rims, with_lists
 from feedwright.llm.rolling import running_hash, span_hash, symbols, word_spans
 from feedwright.sources.workspace import fresh_folder
 
 GRAM = 6
-#: Passages in a shard's automaton.
+#: Passages in a shard's automaton, and the most with one anchor that it gets.
 SHARD = 5_000
 
 
@@ -101,7 +101,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     shared_passages(docs, _words, window, GRAM).write.parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared")
     whole = shared.where("not first").select("doc_id", F.col("start").alias("low"), (F.col("start") + F.col("windows") - 1 + window).alias("high"))
-    rims = shared.where("first and differs")
+    rims, crowded = split_rims(shared.where("first and differs"), SHARD, folder)
     shards = 1 + rims.count() // SHARD
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,6 +120,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     reference = with_lists(docs, rims, columns, "inner").mapInArrow(cut, f"shard int, doc_id {id_type(docs)}, start int, passage binary")
     reference.groupBy("shard").applyInPandas(_stream(window), f"doc_id {id_type(docs)}, low int, high int").write.parquet(f"{folder}/matched")
     spans = whole.unionByName(spark.read.parquet(f"{folder}/matched"))
+    if crowded is not None:
+        repeated = compare_windows(docs, crowded, _words, window).where("not first")
+        spans = spans.unionByName(repeated.select("doc_id", F.col("start").alias("low"), (F.col("start") + window).alias("high")))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -20,12 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwright.llm.repeats import covered, id_type, runs_of, shared_passages, with_lists
+from feedwright.llm.repeats import compare_windows, covered, id_type, runs_of, shared_passages, split_rims, with_lists
 from feedwright.llm.rolling import symbols
 from feedwright.sources.workspace import fresh_folder
 
 GRAM = 48
-#: Passages that a reducer merges at a time.
+#: Passages that a reducer merges at a time, and the most with one anchor that it gets.
 SHARD = 20_000
 
 
@@ -187,16 +187,20 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     """
     spark = docs.sparkSession
     folder = fresh_folder(spark, "suffixes")
-    shared_passages(docs, lambda data, bounds: (symbols(data), bounds), length, GRAM).write.parquet(f"{folder}/shared")
+    as_symbols = lambda data, bounds: (symbols(data), bounds)
+    shared_passages(docs, as_symbols, length, GRAM).write.parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared")
     whole = shared.where("copies > 1").select("doc_id", F.col("start").alias("low"), (F.col("start") + F.col("windows") - 1 + length).alias("high"))
-    rims = shared.where("first and differs")
+    rims, crowded = split_rims(shared.where("first and differs"), SHARD, folder)
     shards = 1 + rims.count() // SHARD
     columns = ["start", "windows", "anchor", "key", F.least("copies", F.lit(2)).cast("int").alias("copies")]
     runs = _cut_runs(with_lists(docs, rims, columns, "inner"), length, shards)
     compared = runs.groupBy("shard").applyInPandas(_compare(length), f"doc_id {id_type(docs)}, low int, high int")
     compared.write.parquet(f"{folder}/compared")
     spans = whole.unionByName(spark.read.parquet(f"{folder}/compared"))
+    if crowded is not None:
+        repeated = compare_windows(docs, crowded, as_symbols, length).where("copies > 1")
+        spans = spans.unionByName(repeated.select("doc_id", F.col("start").alias("low"), (F.col("start") + length).alias("high")))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from feedwright.llm import suffix_automata, suffix_runs
 from feedwright.llm.suffix_automata import remove_repeated_passages
 from feedwright.llm.suffix_runs import LoserTree, front_code, remove_repeats
 
@@ -51,16 +52,18 @@ def by_windows(rows: list[str | None], window: int) -> list[tuple[int, int, str]
     return out
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_repeated_strings_go_wherever_they_occur(spark, seed):
+@pytest.mark.parametrize(("seed", "shard"), [(1, 20_000), (2, 20_000), (1, 3)])
+def test_repeated_strings_go_wherever_they_occur(spark, monkeypatch, seed, shard):
+    monkeypatch.setattr(suffix_runs, "SHARD", shard)  # at 3, most anchors are crowded
     rows = texts(seed, "", 60)
     docs = spark.createDataFrame([(i, t, 7, "k") for i, t in enumerate(rows)], SCHEMA)
     got = {r[0]: (r[1], r[2], r[3], bytes(r[4])) for r in remove_repeats(docs, 90).collect()}
     assert [got[i] for i in range(len(rows))] == by_strings(rows, 90)
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_first_occurrence_of_a_passage_stays(spark, seed):
+@pytest.mark.parametrize(("seed", "shard"), [(1, 5_000), (2, 5_000), (1, 3)])
+def test_first_occurrence_of_a_passage_stays(spark, monkeypatch, seed, shard):
+    monkeypatch.setattr(suffix_automata, "SHARD", shard)  # at 3, most anchors are crowded
     rows = texts(seed, " ", 30)
     docs = spark.createDataFrame([(i, t, 7, "k") for i, t in enumerate(rows)], SCHEMA)
     got = {r[0]: tuple(r[1:]) for r in remove_repeated_passages(docs, 12).collect()}
