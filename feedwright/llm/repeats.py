@@ -32,15 +32,25 @@ from feedwright.llm.rolling import blocks, mix, passages, running_hash, span_has
 Symbols = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 _COUNTS = ("start", "windows", "anchor", "here")
 _HASHES = ("key", "content")
-_FOUND = "start int, windows int, anchor int, here int, key bigint, content bigint"
+_FOUND = "document bigint, start int, windows int, anchor int, here int, key bigint, content bigint"
 
 
 def id_type(docs: DataFrame) -> str:
     return docs.schema["doc_id"].dataType.simpleString()
 
 
-def text_only(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", F.col("text").cast("string").alias("text"))
+def stored_texts(docs: DataFrame, folder: str) -> DataFrame:
+    """``doc_id``, ``text`` and ``document``, the key by which findings return to their text.
+
+    Rows that agree in ``doc_id`` and text are one document. Others never are,
+    and each row without a ``doc_id`` is a document of its own. The table is
+    written once, so that all who read it see the same keys.
+    """
+    text = F.col("text").cast("string")
+    hashed = F.xxhash64("doc_id", text).bitwiseOR(F.lit(-(1 << 63)))  # negative, unlike row numbers
+    key = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()).otherwise(hashed)
+    docs.select("doc_id", text.alias("text"), key.alias("document")).write.parquet(f"{folder}/texts")
+    return docs.sparkSession.read.parquet(f"{folder}/texts")
 
 
 def _merge_copies(found: dict[str, np.ndarray], place: np.ndarray) -> None:
@@ -61,29 +71,33 @@ def _merge_copies(found: dict[str, np.ndarray], place: np.ndarray) -> None:
     found["key"] = np.where(found["here"] > 0, found["key"], mix(found["key"] + found["start"].astype(np.uint64) * np.uint64(2) + np.arange(len(by), dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)))
 
 
-def _found_rows(ids: pa.Array, found: dict[str, np.ndarray]) -> pa.RecordBatch:
-    """Passages as rows with the ids of their documents, copies merged."""
-    place = pc.rank(ids, "ascending", null_placement="at_start", tiebreaker="dense").to_numpy()
+def _found_rows(batch: pa.RecordBatch, found: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """Passages as rows with the ids and keys of their documents, copies merged."""
+    ids, documents = batch.column("doc_id"), batch.column("document")
+    rank, own = pc.rank(ids, "ascending", null_placement="at_start", tiebreaker="dense").to_numpy(), documents.to_numpy()
+    by, place = np.lexsort((own, rank)), np.zeros(len(ids), np.int64)
+    place[by[1:]] = np.cumsum((np.diff(own[by]) != 0) | (rank[by[1:]] != rank[by[:-1]]))
     _merge_copies(found, place[found["text"]])
     columns = [pa.array(found[name].astype(np.int32)) for name in _COUNTS] + [pa.array(found[name].view(np.int64)) for name in _HASHES]
-    return pa.RecordBatch.from_arrays([ids.take(pa.array(found["text"])), *columns], ["doc_id", *_COUNTS, *_HASHES])
+    text = pa.array(found["text"])
+    return pa.RecordBatch.from_arrays([ids.take(text), documents.take(text), *columns], ["doc_id", "document", *_COUNTS, *_HASHES])
 
 
 def _with_copies(rows: DataFrame) -> DataFrame:
     """``rows`` with ``copies`` and ``first``, as ``shared_passages`` explains them."""
-    equal = Window.partitionBy("key", "content").orderBy("doc_id", "start").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    place = F.struct("doc_id", "start")
+    equal = Window.partitionBy("key", "content").orderBy("doc_id", "document", "start").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    place = F.struct("document", "start")
     merged = F.col("here") == 0
     return rows.withColumn("copies", F.when(merged, 2).otherwise(F.sum("here").over(equal))).withColumn("first", ~merged & F.first(place).over(equal).eqNullSafe(place))
 
 
 def shared_passages(docs: DataFrame, symbols: Symbols, window: int, gram: int) -> DataFrame:
-    """Passages whose anchor occurs in another passage as well.
+    """Passages of ``stored_texts`` whose anchor occurs in another passage as well.
 
-    ``doc_id``, ``start``, ``windows`` (number of windows), ``anchor`` (its
+    ``doc_id``, ``document``, ``start``, ``windows`` (number of windows), ``anchor`` (its
     offset), ``key`` and ``content`` (hashes), and three findings: ``copies``
     (passages with this content), ``first`` (this is the first of them by
-    ``doc_id`` and start) and ``differs`` (others share the anchor only).
+    ``doc_id``, ``document`` and start) and ``differs`` (others share the anchor only).
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,10 +107,10 @@ def shared_passages(docs: DataFrame, symbols: Symbols, window: int, gram: int) -
                 parts.append(passages(*symbols(data, bounds), window, gram))
                 parts[-1]["text"] = parts[-1]["text"] + row
             if parts:
-                yield _found_rows(batch.column(0), {name: np.concatenate([p[name] for p in parts]) for name in parts[0]})
+                yield _found_rows(batch, {name: np.concatenate([p[name] for p in parts]) for name in parts[0]})
 
-    rows = text_only(docs).mapInArrow(cut, f"doc_id {id_type(docs)}, {_FOUND}")
-    anchored = Window.partitionBy("key").orderBy("content", "doc_id", "start").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = docs.mapInArrow(cut, f"doc_id {id_type(docs)}, {_FOUND}")
+    anchored = Window.partitionBy("key").orderBy("content").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     differs = (F.col("here") > 0) & (F.first("content").over(anchored) != F.last("content").over(anchored))
     return _with_copies(rows.withColumn("differs", differs)).where("differs or copies > 1")
 
@@ -111,7 +125,7 @@ def split_rims(rims: DataFrame, most: int, folder: str) -> tuple[DataFrame, Data
 
 
 def compare_windows(docs: DataFrame, rims: DataFrame, symbols: Symbols, window: int) -> DataFrame:
-    """``doc_id``, ``start``, ``copies`` and ``first`` of every window in ``rims``."""
+    """``document``, ``start``, ``copies`` and ``first`` of every window in ``rims``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,21 +135,17 @@ def compare_windows(docs: DataFrame, rims: DataFrame, symbols: Symbols, window:
                 start, windows, key = (pc.struct_field(lists.flatten(), i).to_numpy().astype(np.int64) for i in range(3))
                 text = np.repeat(np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy()), windows)
                 start = np.repeat(start - np.cumsum(windows) + windows, windows) + np.arange(len(text))
-                # Texts without an id of their own share their lists, so a window may lie beyond the end.
-                inside = edges[text] + start + window <= edges[text + 1]
-                text, start, key = text[inside], start[inside], np.repeat(key, windows)[inside]
-                at = edges[text] + start
+                key, at = np.repeat(key, windows), edges[text] + start
                 found = {"text": text + row, "start": start, "windows": np.ones_like(at), "anchor": np.zeros_like(at)}
-                yield _found_rows(batch.column(0), found | {"key": key.view(np.uint64), "content": span_hash(running_hash(values), at, at + window)})
+                yield _found_rows(batch, found | {"key": key.view(np.uint64), "content": span_hash(running_hash(values), at, at + window)})
 
     return _with_copies(with_lists(docs, rims, ["start", "windows", "key"], "inner").mapInArrow(cut, f"doc_id {id_type(docs)}, {_FOUND}"))
 
 
 def with_lists(docs: DataFrame, rows: DataFrame, columns: list[str], how: str) -> DataFrame:
-    """``doc_id``, ``text`` and ``found``: the document's ``rows`` as an array."""
-    lists = rows.groupBy(F.col("doc_id").alias("of")).agg(F.collect_list(F.struct(*columns)).alias("found"))
-    texts = text_only(docs)
-    return texts.join(lists, texts["doc_id"].eqNullSafe(lists["of"]), how).drop("of")
+    """``doc_id``, ``text``, ``found`` (the document's ``rows`` as an array) and ``document``."""
+    lists = rows.groupBy("document").agg(F.collect_list(F.struct(*columns)).alias("found"))
+    return docs.join(lists, "document", how).select("doc_id", "text", "found", "document")
 
 
 def covered(length: int, spans: list[dict[str, int]] | None) -> np.ndarray:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwright.llm.repeats import compare_windows, covered, id_type, shared_passages, split_rims, with_lists
+from feedwright.llm.repeats import compare_windows, covered, id_type, shared_passages, split_rims, stored_texts, with_lists
 from feedwright.llm.rolling import running_hash, span_hash, symbols, word_spans
 from feedwright.sources.workspace import fresh_folder
 
@@ -71,17 +71,17 @@ def _words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def _stream(window: int):
     def stream(passages: pd.DataFrame) -> pd.DataFrame:
         automaton, found = SuffixAutomaton(), []
-        passages = passages.drop_duplicates(["doc_id", "start"]).sort_values(["doc_id", "start"], na_position="first")
-        for number, (doc, start, text) in enumerate(zip(passages["doc_id"], passages["start"], passages["passage"])):
+        passages = passages.drop_duplicates(["document", "start"]).sort_values(["doc_id", "document", "start"], na_position="first")
+        for number, (document, start, text) in enumerate(zip(passages["document"], passages["start"], passages["passage"])):
             for i, word in enumerate(text.split(b" ")):
                 if automaton.add(word) >= window:
                     low = start + i + 1 - window
-                    if found and found[-1][0] == doc and found[-1][1] <= low <= found[-1][2]:
+                    if found and found[-1][0] == document and found[-1][1] <= low <= found[-1][2]:
                         found[-1][2] = low + window
                     else:
-                        found.append([doc, low, low + window])
+                        found.append([document, low, low + window])
             automaton.add(number)  # a separator that no text has
-        return pd.DataFrame(found, columns=["doc_id", "low", "high"])
+        return pd.DataFrame(found, columns=["document", "low", "high"])
 
     return stream
 
@@ -93,36 +93,38 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     in a document with a smaller ``doc_id``, or further up in the same one.
     Windows are judged on the input and never cross documents. Words are
     separated by white space. One row per input row; NULL and empty texts have
-    no words. Repeated rows with one ``doc_id`` count as one document, and so
-    do rows without a ``doc_id``, which come first.
+    no words. Rows that agree in ``doc_id`` and text count as one document. Other
+    rows with one ``doc_id`` are documents of their own in a fixed order, and so
+    are rows without a ``doc_id``, which come first.
     """
     spark = docs.sparkSession
     folder = fresh_folder(spark, "automata")
+    docs = stored_texts(docs, folder)
     shared_passages(docs, _words, window, GRAM).write.parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared")
-    whole = shared.where("not first").select("doc_id", F.col("start").alias("low"), (F.col("start") + F.col("windows") - 1 + window).alias("high"))
+    whole = shared.where("not first").select("document", F.col("start").alias("low"), (F.col("start") + F.col("windows") - 1 + window).alias("high"))
     rims, crowded = split_rims(shared.where("first and differs"), SHARD, folder)
     shards = 1 + rims.count() // SHARD
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc, text, found in zip(*(batch.column(i).to_pylist() for i in range(3))):
+            for doc, text, found, document in zip(*(c.to_pylist() for c in batch.columns)):
                 words = (text or "").encode("utf-8", "surrogatepass").split()
-                rows += [(p["shard"], doc, p["start"], b" ".join(words[p["start"] : p["start"] + p["windows"] - 1 + window])) for p in found]
-            columns = list(zip(*rows)) or [()] * 4
+                rows += [(p["shard"], doc, document, p["start"], b" ".join(words[p["start"] : p["start"] + p["windows"] - 1 + window])) for p in found]
+            columns = list(zip(*rows)) or [()] * 5
             yield pa.RecordBatch.from_arrays(
-                [pa.array(columns[0], pa.int32()), pa.array(columns[1], batch.column(0).type), pa.array(columns[2], pa.int32()), pa.array(columns[3], pa.binary())],
-                ["shard", "doc_id", "start", "passage"],
+                [pa.array(c, t) for c, t in zip(columns, (pa.int32(), batch.column(0).type, pa.int64(), pa.int32(), pa.binary()))],
+                ["shard", "doc_id", "document", "start", "passage"],
             )
 
     columns = [F.pmod("key", F.lit(shards)).cast("int").alias("shard"), "start", "windows"]
-    reference = with_lists(docs, rims, columns, "inner").mapInArrow(cut, f"shard int, doc_id {id_type(docs)}, start int, passage binary")
-    reference.groupBy("shard").applyInPandas(_stream(window), f"doc_id {id_type(docs)}, low int, high int").write.parquet(f"{folder}/matched")
+    reference = with_lists(docs, rims, columns, "inner").mapInArrow(cut, f"shard int, doc_id {id_type(docs)}, document bigint, start int, passage binary")
+    reference.groupBy("shard").applyInPandas(_stream(window), "document bigint, low int, high int").write.parquet(f"{folder}/matched")
     spans = whole.unionByName(spark.read.parquet(f"{folder}/matched"))
     if crowded is not None:
         repeated = compare_windows(docs, crowded, _words, window).where("not first")
-        spans = spans.unionByName(repeated.select("doc_id", F.col("start").alias("low"), (F.col("start") + window).alias("high")))
+        spans = spans.unionByName(repeated.select("document", F.col("start").alias("low"), (F.col("start") + window).alias("high")))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwright.llm.repeats import compare_windows, covered, id_type, runs_of, shared_passages, split_rims, with_lists
+from feedwright.llm.repeats import compare_windows, covered, id_type, runs_of, shared_passages, split_rims, stored_texts, with_lists
 from feedwright.llm.rolling import symbols
 from feedwright.sources.workspace import fresh_folder
 
@@ -101,25 +101,25 @@ def merged(shared: pd.Series, rest: pd.Series, rows: list[range]) -> tuple[np.nd
 
 
 _KEY = 8
-_RUN = ("doc_id", "start", "windows", "anchor", "copies")
+_RUN = ("document", "start", "windows", "anchor", "copies")
 
 
 def _cut_runs(texts: DataFrame, length: int, shards: int) -> DataFrame:
     """Front-coded runs of the suffixes and reversed prefixes at anchors."""
     ints, strings = pa.list_(pa.int32()), pa.list_(pa.binary())
-    types = {"shard": pa.int32(), "doc_id": None} | dict.fromkeys((*_RUN[1:], "after"), ints)
+    types = {"shard": pa.int32(), "document": pa.list_(pa.int64())} | dict.fromkeys((*_RUN[1:], "after"), ints)
     types |= {"after_rest": strings, "order": ints, "before": ints, "before_rest": strings}
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             by_shard: dict[int, list[tuple]] = {}
-            for doc, text, found in zip(*(batch.column(i).to_pylist() for i in range(3))):
+            for text, found, document in zip(*(batch.column(i).to_pylist() for i in range(1, 4))):
                 raw = (text or "").encode("utf-8", "surrogatepass")
                 for p in found:
                     at, key = p["start"] + p["anchor"], (p["key"] + (1 << 63)).to_bytes(_KEY, "big")
                     after = key + raw[at : p["start"] + p["windows"] - 1 + length]
                     before = key + raw[p["start"] : at][::-1]
-                    by_shard.setdefault(p["key"] % shards, []).append((after, before, doc, p["start"], p["windows"], p["anchor"], p["copies"]))
+                    by_shard.setdefault(p["key"] % shards, []).append((after, before, document, p["start"], p["windows"], p["anchor"], p["copies"]))
             rows = []
             for shard, held in by_shard.items():
                 held.sort(key=lambda x: x[0])
@@ -128,9 +128,9 @@ def _cut_runs(texts: DataFrame, length: int, shards: int) -> DataFrame:
                 before, before_rest = front_code([held[i][1] for i in order])
                 columns = dict(zip(_RUN, map(list, zip(*(x[2:] for x in held)))))
                 rows.append({"shard": shard, **columns, "after": after, "after_rest": after_rest, "order": order, "before": before, "before_rest": before_rest})
-            yield pa.RecordBatch.from_pylist(rows, pa.schema(types | {"doc_id": pa.list_(batch.column(0).type)}))
+            yield pa.RecordBatch.from_pylist(rows, pa.schema(types))
 
-    names = {"shard": "int", "doc_id": f"array<{id_type(texts)}>", "after_rest": "array<binary>", "before_rest": "array<binary>"}
+    names = {"shard": "int", "document": "array<bigint>", "after_rest": "array<binary>", "before_rest": "array<binary>"}
     return texts.mapInArrow(cut, ", ".join(f"`{name}` {names.get(name, 'array<int>')}" for name in types))
 
 
@@ -171,7 +171,7 @@ def _compare(length: int):
         last = np.append(first[1:], True) if len(at) else first
         owner, low, high = at[first] >> 32, at[first] & 0xFFFFFFFF, at[last] & 0xFFFFFFFF
         start = column["start"][owner]
-        return pd.DataFrame({"doc_id": column["doc_id"][owner], "low": start + low, "high": start + high + length})
+        return pd.DataFrame({"document": column["document"][owner], "low": start + low, "high": start + high + length})
 
     return compare
 
@@ -181,26 +181,27 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
 
     A byte goes if some string of ``length`` UTF-8 bytes around it starts
     anywhere else too, in the same document or another; strings are judged on
-    the input and never cross documents. One row per input row. NULL and empty
-    texts have no bytes. Repeated rows are copies of each other. Rows without
-    a ``doc_id`` count as parts of one document for what is removed.
+    the input and never cross documents. One row per input row, whatever its
+    ``doc_id``. NULL and empty texts have no bytes. Repeated rows are copies of
+    each other.
     """
     spark = docs.sparkSession
     folder = fresh_folder(spark, "suffixes")
     as_symbols = lambda data, bounds: (symbols(data), bounds)
+    docs = stored_texts(docs, folder)
     shared_passages(docs, as_symbols, length, GRAM).write.parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared")
-    whole = shared.where("copies > 1").select("doc_id", F.col("start").alias("low"), (F.col("start") + F.col("windows") - 1 + length).alias("high"))
+    whole = shared.where("copies > 1").select("document", F.col("start").alias("low"), (F.col("start") + F.col("windows") - 1 + length).alias("high"))
     rims, crowded = split_rims(shared.where("first and differs"), SHARD, folder)
     shards = 1 + rims.count() // SHARD
     columns = ["start", "windows", "anchor", "key", F.least("copies", F.lit(2)).cast("int").alias("copies")]
     runs = _cut_runs(with_lists(docs, rims, columns, "inner"), length, shards)
-    compared = runs.groupBy("shard").applyInPandas(_compare(length), f"doc_id {id_type(docs)}, low int, high int")
+    compared = runs.groupBy("shard").applyInPandas(_compare(length), "document bigint, low int, high int")
     compared.write.parquet(f"{folder}/compared")
     spans = whole.unionByName(spark.read.parquet(f"{folder}/compared"))
     if crowded is not None:
         repeated = compare_windows(docs, crowded, as_symbols, length).where("copies > 1")
-        spans = spans.unionByName(repeated.select("doc_id", F.col("start").alias("low"), (F.col("start") + length).alias("high")))
+        spans = spans.unionByName(repeated.select("document", F.col("start").alias("low"), (F.col("start") + length).alias("high")))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

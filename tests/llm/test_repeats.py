@@ -76,6 +76,26 @@ def test_repeated_rows_count_as_one_document_for_passages(spark):
     assert sorted((r.doc_id or 0, r.n_removed) for r in remove_repeated_passages(docs, 12).collect()) == [(0, 0), (1, 0), (1, 0), (2, 30)]
 
 
+@pytest.mark.parametrize("shard", [5_000, 1])
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_texts_that_share_an_id_lose_only_their_own_repeats(spark, monkeypatch, doc_id, shard):
+    monkeypatch.setattr(suffix_automata, "SHARD", shard)
+    monkeypatch.setattr(suffix_runs, "SHARD", shard)
+    words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    shared, clean = words("s", 40), words("c", 90)
+    rows = [shared + " " + words("x", 30), clean, words("y", 30) + " " + shared]
+    docs = spark.createDataFrame([(doc_id, t) for t in rows], "doc_id long, text string")
+    assert sorted((r.n_words, r.n_removed) for r in remove_repeated_passages(docs, 12).collect()) == [(70, 0), (70, 40), (90, 0)]
+    kept = {bytes(r.kept).decode().strip() for r in remove_repeats(docs, 60).collect()}
+    assert kept == {words("x", 30), clean, words("y", 30)}
+
+
+def test_copies_without_an_id_are_documents_of_their_own(spark):
+    text = " ".join(f"w{i}" for i in range(30))
+    docs = spark.createDataFrame([(None, text), (None, text), (2, text)], "doc_id long, text string")
+    assert sorted(r.n_removed for r in remove_repeated_passages(docs, 12).collect()) == [0, 30, 30]
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert remove_repeats(docs).count() == 0
