@@ -29,20 +29,17 @@ BUCKETS = 1024
 _SLOTS_AT_ONCE = 1 << 16
 
 
-def document_sizes(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``source`` and ``size``, the number of words between white space.
-
-    Rows that agree in ``doc_id`` and ``source`` are one document.
-    """
+def sized_documents(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``source``, ``text`` and ``size``, the number of words between
+    white space, of every row."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = [len((t or "").encode("utf-8", "surrogatepass").split()) for t in batch.column(2).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(sizes, pa.int64())], ["doc_id", "source", "size"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sizes, pa.int64())], ["doc_id", "source", "text", "size"])
 
     chosen = docs.select("doc_id", F.col("source").cast("string").alias("source"), F.col("text").cast("string").alias("text"))
-    counted = chosen.mapInArrow(count, f"doc_id {id_type(docs)}, source string, size bigint")
-    return counted.groupBy("doc_id", "source").agg(F.max("size").alias("size"))
+    return chosen.mapInArrow(count, f"doc_id {id_type(docs)}, source string, text string, size bigint")
 
 
 def source_targets(sizes: DataFrame, weights: list[float], share: float, repeats: float) -> DataFrame:
@@ -121,8 +118,8 @@ def draw_slots(targets: DataFrame, block: int, shards: int, seed: int) -> DataFr
 class Mix:
     """A mix of ``docs``, with its tables kept in the shared folder.
 
-    ``docs`` has ``doc_id``, ``source`` and ``text``. Documents without words
-    take no part. NULL sources form one source. An empty table gives an empty
+    ``docs`` has ``doc_id``, ``source`` and ``text``. Each row is a document of
+    its own, whatever its ``doc_id``. Documents without words take no part. NULL sources form one source. An empty table gives an empty
     mix. The same input and seed give the same mix.
     """
 
@@ -133,19 +130,22 @@ class Mix:
             table.write.parquet(f"{folder}/{name}")
             return spark.read.parquet(f"{folder}/{name}")
 
-        self.docs, self.block = docs, block
-        sizes = kept(document_sizes(docs), "sizes")
+        self.block = block
+        # Rows get their keys as they are stored, so that sizes and texts agree on them.
+        keyed = sized_documents(docs).withColumn("row", F.monotonically_increasing_id()).withColumn("print", F.xxhash64("text"))
+        self.docs = kept(keyed, "documents")
+        sizes = self.docs.drop("text")
         self.targets = kept(source_targets(sizes, weights, share, repeats), "targets")
         bucketed = sizes.join(self.targets, sizes["source"].eqNullSafe(self.targets["source"])).select(
-            "doc_id", sizes["source"], "size", "number", "source_size", "target", F.pmod(F.xxhash64("doc_id"), F.lit(BUCKETS)).alias("bucket")
+            "row", "doc_id", "print", sizes["source"], "size", "number", "source_size", "target", F.pmod(F.xxhash64("doc_id", "print"), F.lit(BUCKETS)).alias("bucket")
         )
         before = lambda *part: Window.partitionBy(*part).rowsBetween(Window.unboundedPreceding, -1)
-        running: Column = F.coalesce(F.sum("size").over(before("number", "bucket").orderBy("doc_id")), F.lit(0))
+        running: Column = F.coalesce(F.sum("size").over(before("number", "bucket").orderBy("doc_id", "print", "row")), F.lit(0))
         sums = bucketed.groupBy("number", "bucket").agg(F.sum("size").alias("all"))
         offsets = sums.select("number", "bucket", F.coalesce(F.sum("all").over(before("number").orderBy("bucket")), F.lit(0)).alias("offset"))
         placed = bucketed.withColumn("running", running).join(offsets, ["number", "bucket"])
         #: Each document with its size and the position of its first word in its source.
-        self.placed = kept(placed.withColumn("start", F.col("offset") + F.col("running")).drop("bucket", "running", "offset"), "placed")
+        self.placed = kept(placed.withColumn("start", F.col("offset") + F.col("running")).drop("print", "bucket", "running", "offset"), "placed")
         #: Which block of which source fills each slot of each output shard.
         self.slots = kept(draw_slots(self.targets, block, shards, seed), "slots")
 
@@ -187,11 +187,10 @@ class Mix:
                 types = [pa.int32(), pa.int64(), pa.int64(), batch.column(0).type, pa.string()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["number", "block", "at", "doc_id", "part"])
 
-        texts = self.docs.select("doc_id", F.col("source").cast("string").alias("source"), F.col("text").cast("string").alias("text")).where("text is not null")
-        placed = self.placed.where("size > 0").select(F.col("doc_id").alias("id"), F.col("source").alias("of"), "number", "start")
-        joined = texts.join(placed, texts["doc_id"].eqNullSafe(placed["id"]) & texts["source"].eqNullSafe(placed["of"])).select("doc_id", "text", "number", "start")
+        placed = self.placed.where("size > 0").select("row", "number", "start")
+        joined = self.docs.join(placed, "row").select("doc_id", "text", "number", "start")
         parts = joined.mapInArrow(cut, f"number int, block bigint, at bigint, doc_id {id_type(self.docs)}, part string")
-        blocks = parts.groupBy("number", "block").agg(F.sort_array(F.collect_set(F.struct("at", "doc_id", "part"))).alias("parts"))
+        blocks = parts.groupBy("number", "block").agg(F.sort_array(F.collect_list(F.struct("at", "doc_id", "part"))).alias("parts"))
         sources = self.targets.select("number", "source")
         return (
             blocks.join(self.slots, ["number", "block"]).join(sources, "number")

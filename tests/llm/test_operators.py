@@ -130,6 +130,18 @@ def test_mix_meets_its_targets(spark):
     assert {(x.doc_id, x.taken) for x in rows} == {(x.doc_id, x.taken) for x in again}
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_mix_takes_every_text_of_a_shared_id(spark, doc_id):
+    texts = [" ".join(f"t{i}w{j}" for j in range(20 + i)) for i in range(30)]
+    docs = spark.createDataFrame([(doc_id, t, "a") for t in [*texts, texts[0]]], "doc_id long, text string, source string")
+    mix = mixing.Mix(docs, [1.0], share=1.0, block=16, shards=2)
+    rows, blocks = mix.taken().collect(), mix.texts().collect()
+    assert sorted(x["size"] for x in rows) == sorted([*(20 + i for i in range(30)), 20])
+    assert all(x.taken == x["size"] and x.source_size == 1055 for x in rows)
+    assert max(len(b.text.split()) for b in blocks) == 16
+    assert sorted(w for b in blocks for w in b.text.split()) == sorted(w for t in [*texts, texts[0]] for w in t.split())
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 17, 64, 1000])
 def test_permutation_reaches_every_index_once(size):
     assert sorted(mixing.permuted(np.arange(size), size, 5).tolist()) == list(range(size))
