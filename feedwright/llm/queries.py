@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwright.llm import maxent_model, mixing, phrase_index, quality_outliers, reply_trees, secret_links, simhash_tiles, suffix_automata, suffix_runs, token_counts
+from feedwright.llm import maxent_model, mixing, phrase_index, quality_outliers, phrase_tiles, reply_trees, secret_links, shingle_join, simhash_tiles, suffix_automata, suffix_runs, token_counts, turn_repair
 
 #: The largest share of a mix goes to every third source, and so on.
 MIX_WEIGHTS = [5.0, 2.0, 1.0]
@@ -101,3 +101,26 @@ def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash_tiles.near_duplicates(_table(spark, base, "documents"), shingle=3, radius=3)
+
+
+def repair_reports(turns: DataFrame, expected: DataFrame) -> DataFrame:
+    """Faults, edits and repaired text of every ``conv_id`` in ``expected``, with turns or without."""
+    reports, repaired = turn_repair.repair_conversations(turns)
+    hashes = turn_repair.conversation_hashes(repaired)
+    every = expected.select("conv_id").distinct().withColumnRenamed("conv_id", "expected")
+    found = every.join(reports, F.col("expected").eqNullSafe(F.col("conv_id")), "left").drop("conv_id").join(hashes, F.col("expected").eqNullSafe(F.col("conv_id")), "left")
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+    return found.select(
+        F.col("expected").alias("conv_id"), *map(count, ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")),
+        F.coalesce("audit", F.lit("")).alias("audit"), F.coalesce("sha256", _digest(F.lit(""))).alias("repaired_sha256"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, base: str) -> DataFrame:
+    """The 2000 strongest collocations of each language."""
+    return phrase_tiles.collocations(_table(spark, base, "documents"), least=30, top=2000)
+
+
+def overlapping_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Documents joined by an overlap of nine tenths of their three-word shingles."""
+    return shingle_join.similar_documents(_table(spark, base, "documents"), shingle=3, percent=90)
