@@ -2,7 +2,7 @@
 
 Words get ids in order of their frequency, and texts are stored as ids. A
 phrase is counted as a pair: its words but the last, and the last one. Pairs of
-frequent parts fall into a square tile of direct addresses, counted with one
+frequent parts fall into a square tile of direct addresses, counted with a
 dense ``bincount``. All others are counted as sorted coordinates. Pairs that
 reach the limit are ranked again and form the left parts of the next longer
 phrases, so each round counts only phrases whose two shorter parts are frequent.
@@ -32,8 +32,8 @@ TABLE = 1 << 18
 _BITS = 20
 #: Ranks along each side of the dense tile.
 SIDE = 2048
-#: Pairs that a task counts at a time.
-_AT_ONCE = 1 << 21
+#: Words that a task looks at, and pairs outside the tile that it holds, before it counts them.
+_AT_ONCE = 1 << 20
 #: Marks the end of a piece; no UTF-8 text has this byte.
 _END = b"\xff"
 _BYTES = bytes(ord(_END) if chr(b) in ".,;:!?\n\v\f\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -86,24 +86,12 @@ def _ranks(table: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return np.where(table[0][at] == codes, table[1][at], -1)
 
 
-def count_pairs(left: np.ndarray, right: np.ndarray, rank: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct pairs of ``left`` and ``right``, and how often each occurs.
-
-    ``rank`` is the rank of ``left``, whose code ``codes`` gives by rank. The
-    tile of the first ranks is counted by address, the rest in sorted order.
-    """
-    dense = (rank >= 0) & (rank < SIDE) & (right < SIDE)
-    out = []
-    if dense.sum() > SIDE:
-        tile = np.bincount(rank[dense] * SIDE + right[dense], minlength=SIDE * SIDE)
-        full = np.flatnonzero(tile)
-        out.append((codes[full // SIDE], full % SIDE, tile[full]))
-        left, right = left[~dense], right[~dense]
+def count_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs of ``left`` and ``right`` in sorted order, and how often each occurs."""
     order = np.lexsort((right, left))
     left, right = left[order], right[order]
     new = np.flatnonzero(np.concatenate([[True], (left[1:] != left[:-1]) | (right[1:] != right[:-1])])[: len(left)])
-    out.append((left[new], right[new], np.diff(np.append(new, len(left)))))
-    return tuple(np.concatenate(x) for x in zip(*out))
+    return left[new], right[new], np.diff(np.append(new, len(left)))
 
 
 def _count_phrases(encoded: DataFrame, size: int, table: np.ndarray, whole: bool) -> DataFrame:
@@ -113,33 +101,40 @@ def _count_phrases(encoded: DataFrame, size: int, table: np.ndarray, whole: bool
     """
     by_rank = table[0][np.argsort(table[1])]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, ...]] = []
-
-        def counted() -> pa.RecordBatch:
-            columns = count_pairs(*(np.concatenate(x) for x in zip(*held)), by_rank)
-            held.clear()
-            return pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], ["left", "right", "n"])
+    def made(*columns: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], ["left", "right", "n"])
 
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
-            words = batch.column(0).flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+            ids = batch.column(0).flatten().to_numpy()
+            for at in range(0, len(ids), _AT_ONCE):
+                yield ids[at : at + _AT_ONCE + size - 1].astype(np.int64)  # with the rest of the last phrase
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile, others = np.zeros(SIDE * SIDE, np.int64), []
+        for words in parts(batches):
             windows = max(0, len(words) - size + 1)
-            known, code = np.ones(windows, bool), np.zeros(windows, np.int64)
-            for i in range(size - 1):
-                code = code << _BITS | np.maximum(words[i : i + windows], 0)
-            for i in range(size):
+            known = words[:windows] >= 0
+            for i in range(1, size):
                 known &= words[i : i + windows] >= 0
             at = np.flatnonzero(known)
-            rank = _ranks(table, code[at])
+            code, right = words[at], words[at + size - 1]
+            for i in range(1, size - 1):
+                code = code << _BITS | words[at + i]
+            rank = _ranks(table, code)
             if whole:  # both shorter parts must be frequent
-                tail = ((code[at] << _BITS) & ((1 << _BITS * (size - 1)) - 1)) | words[at + size - 1]
-                frequent = (rank >= 0) & (_ranks(table, tail) >= 0)
-                at, rank = at[frequent], rank[frequent]
-            held.append((code[at], words[at + size - 1], rank))
-            if sum(len(h[0]) for h in held) > _AT_ONCE:
-                yield counted()
-        if held:
-            yield counted()
+                frequent = (rank >= 0) & (_ranks(table, (code << _BITS & ((1 << _BITS * (size - 1)) - 1)) | right) >= 0)
+                code, right, rank = code[frequent], right[frequent], rank[frequent]
+            dense = (rank >= 0) & (rank < SIDE) & (right < SIDE)
+            tile += np.bincount(rank[dense] * SIDE + right[dense], minlength=SIDE * SIDE)
+            others.append((code[~dense], right[~dense]))
+            if sum(len(o[0]) for o in others) > _AT_ONCE:
+                yield made(*count_pairs(*map(np.concatenate, zip(*others))))
+                others = []
+        if others:
+            yield made(*count_pairs(*map(np.concatenate, zip(*others))))
+        full = np.flatnonzero(tile)
+        yield made(by_rank[full // SIDE], full % SIDE, tile[full])
 
     return encoded.mapInArrow(count, "left bigint, right bigint, n bigint").groupBy("left", "right").agg(F.sum("n").alias("n"))
 
