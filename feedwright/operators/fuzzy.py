@@ -9,21 +9,20 @@ is lost.
 With L the LCS length of keys of lengths m and n, a score of at least T
 means ``200 L >= (T - 0.5)(m + n)``. Then:
 
-* the keys share at least ``3L + 1 - (m + n)`` bigrams of their forms padded
-  with ``^`` and ``$`` (an alignment has L + 1 adjacent matched pairs and
-  every unmatched character breaks at most one), which is at least one for
-  T >= 68; below 68 they share at least L >= 1 characters;
+* an alignment of the keys, padded with ``^`` and ``$``, has L + 1 neighbouring
+  pairs of matched characters. All unmatched characters, ``m + n - 2L`` of them,
+  stand between these. So if a pair with k characters in between weighs ``g + 1 - k`` (up to
+  a gap of g), all pairs weigh at least ``(g + 3)L + g + 1 - (m + n)``. For high T plain
+  bigrams (g = 0) tell enough, lower ones need gaps of a character or more;
 * an aligned shared q-gram sits at positions that differ by at most
   ``max(m, n) - L``, the unmatched characters on either side.
 
-So each probe bigram is joined with candidate bigrams of the same text at
+So each probe gram is joined with candidate grams of the same text at
 positions within that distance (the probe side is replicated over the
 allowed positions, making it an equi-join on ``(gram, position)``), and a
-pair is a candidate only if it collects at least the required number of
-such hits. Below 68 the allowed shifts are too wide for positions to help,
-so characters are joined as a multiset (numbered by occurrence) and counted
-the same way. Candidates then pass exact length, shared-token and
-shared-character checks before the LCS score is computed bit-parallel.
+pair is a candidate only if its hits weigh enough. Candidates then pass exact
+length, shared-token and shared-character checks before the LCS score is
+computed bit-parallel.
 
 Scores depend on the keys only, so the work runs on distinct keys and the
 texts are attached afterwards.
@@ -31,6 +30,8 @@ texts are attached afterwards.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,15 +39,43 @@ from feedwright.functions.similarity import char_masks, length_compatible, requi
 from feedwright.operators.reshape import q
 
 BIGRAM_MIN_THRESHOLD = 68
+#: Where the search for the best match stops on its way down to a lower threshold.
+SEARCH_LEVELS = (BIGRAM_MIN_THRESHOLD, 60)
 
 
-def _grams(key: Column, bigrams: bool) -> Column:
-    if bigrams:
-        padded = F.concat(F.lit("^"), key, F.lit("$"))
-        return F.transform(F.sequence(F.lit(1), F.length(padded) - 1), lambda i: padded.substr(i, F.lit(2)))
+def _allowed_gap(threshold: int) -> int:
+    """Most characters between two matched ones that grams bridge at ``threshold``.
+
+    From 200 on, similar keys are sure to share a gram; 230 asks for so many more
+    that few other keys do.
+    """
+    return max(0, math.ceil(230 / (threshold - 0.5) - 3))
+
+
+def _chars(key: Column) -> Column:
     return F.transform(F.sequence(F.lit(1), F.length(key)), lambda i: key.substr(i, F.lit(1)))
 
 
+def _bigrams(key: Column) -> Column:
+    padded = F.concat(F.lit("^"), key, F.lit("$"))
+    return F.transform(F.sequence(F.lit(1), F.length(padded) - 1), lambda i: padded.substr(i, F.lit(2)))
+
+
+def _gapped_grams(key: Column, gap: int) -> Column:
+    """Pairs of characters with up to ``gap`` others between them: ``gram``, ``pos`` and ``skip``."""
+    padded, one = F.concat(F.lit("^"), key, F.lit("$")), F.lit(1)
+
+    def at_distance(skip: int) -> Column:
+        last = F.length(padded) - 1 - skip
+        pairs = F.transform(
+            F.sequence(one, F.greatest(last, one)),
+            lambda i: F.struct(F.concat(padded.substr(i, one), padded.substr(i + 1 + skip, one)).alias("gram"), i.alias("pos"), F.lit(skip).alias("skip")),
+        )
+        return F.slice(pairs, one, F.greatest(last, F.lit(0)))
+
+    return F.flatten(F.array(*map(at_distance, range(gap + 1))))
+
+
 def _numbered(grams: Column) -> Column:
     """Grams numbered by occurrence (``ab#1``, ``ab#2``), a multiset as a set."""
     return F.transform(
@@ -77,21 +106,60 @@ def _parallelism(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def explode_tokens(df: DataFrame, column: str = "tokens") -> DataFrame:
-    """One row per token of ``column`` (other columns kept).
+def _positional(keys: DataFrame) -> DataFrame:
+    """``(key, klen, gram, pos, skip)`` rows.
 
     ``explode_outer`` plus a filter keeps Catalyst from inferring a size
     filter on the computed array and pushing it, with the whole key
     expression inlined, below the distinct keys.
     """
-    others = [c for c in df.columns if c != column]
-    return df.select(*others, F.explode_outer(column).alias("token")).where(F.col("token").isNotNull())
+    out = keys.select("key", "klen", F.explode_outer("grams").alias("g")).select("key", "klen", "g.*")
+    return out.where(F.col("gram").isNotNull())
 
 
-def _positional(keys: DataFrame) -> DataFrame:
-    """``(key, klen, gram, pos)`` rows; ``posexplode_outer`` for the reason above."""
-    out = keys.select("key", "klen", F.posexplode_outer("grams").alias("pos", "gram"))
-    return out.where(F.col("gram").isNotNull())
+def key_features(keys: DataFrame) -> DataFrame:
+    """Distinct non-empty keys with what comparing them takes."""
+    k = keys.select("key").where(F.col("key").isNotNull() & (F.length("key") > 0)).distinct()
+    # Few rows, but each costs much: spread them before the arrays are made.
+    k = k.repartition(_parallelism(k), "key")
+    return k.select(
+        "key", F.length("key").alias("klen"), _numbered(_bigrams(F.col("key"))).alias("tokens"), _numbered(_chars(F.col("key"))).alias("chars"), char_masks(F.col("key")).alias("masks")
+    )
+
+
+def _candidates(lk: DataFrame, rk: DataFrame | None, threshold: int) -> DataFrame:
+    """Hashes ``lid`` and ``rid`` of the keys whose shared grams weigh enough for ``threshold``."""
+    gap, own = _allowed_gap(threshold), rk is None
+    lk = lk.select("key", "klen", _gapped_grams(F.col("key"), gap).alias("grams"))
+    rk = lk if own else rk.select("key", "klen", _gapped_grams(F.col("key"), gap).alias("grams"))
+    # Probe grams are replicated over every position an aligned partner
+    # gram may take. Keys travel as 64-bit hashes through the join and the
+    # count; a hash collision can only add candidates, which verification
+    # removes.
+    reach = _max_shift_any(F.col("klen"), threshold)
+    lp = _positional(lk).select(
+        F.xxhash64("key").alias("lid"), F.col("klen").alias("m"), "gram", F.col("pos").alias("lpos"), F.col("skip").alias("lskip"),
+        F.explode(F.sequence(F.col("pos") - reach, F.col("pos") + reach)).alias("jpos"),
+    )
+    rp = _positional(rk).select(F.xxhash64("key").alias("rid"), F.col("klen").alias("n"), "gram", F.col("pos").alias("jpos"), F.col("skip").alias("rskip"))
+    # Distinct keys are few, so adaptive execution would coalesce them into one
+    # partition, while each probe gram fans out to many hits: spread the probe
+    # side over the cluster explicitly before the join.
+    lp = lp.repartition(_parallelism(lp))
+    m, n, weight = F.col("m"), F.col("n"), gap + 1 - F.col("lskip") - F.col("rskip")
+    hits = lp.join(rp, ["gram", "jpos"]).where(length_compatible(m, n, threshold) & (weight > 0))
+    hits = hits.where(F.abs(F.col("lpos") - F.col("jpos")) <= _max_shift(m, n, threshold))
+    if own:
+        # Each unordered pair once (by hash order; equal hashes are kept).
+        hits = hits.where(F.col("lid") <= F.col("rid"))
+    # Partially aggregated: one sum per pair and partition crosses the shuffle.
+    counted = hits.groupBy("lid", "rid", "m", "n").agg(F.sum(weight).alias("weight"))
+    return counted.where(F.col("weight") >= (gap + 3) * _min_lcs(m, n, threshold) + gap + 1 - m - n).select("lid", "rid")
+
+
+def candidate_pairs(left: DataFrame, right: DataFrame, threshold: int) -> DataFrame:
+    """The pairs of keys that :func:`similar_key_pairs` compares in full, as hashes."""
+    return _candidates(key_features(left), key_features(right), threshold)
 
 
 def similar_key_pairs(left: DataFrame, right: DataFrame | None, threshold: int) -> DataFrame:
@@ -104,53 +172,14 @@ def similar_key_pairs(left: DataFrame, right: DataFrame | None, threshold: int)
     """
     if threshold < 1 or threshold > 100:
         raise ValueError("threshold must lie in 1..100")
-    bigrams = threshold >= BIGRAM_MIN_THRESHOLD
+    return _compare(key_features(left), None if right is None else key_features(right), threshold)
 
-    def prep(df: DataFrame) -> DataFrame:
-        k = df.select("key").where(F.col("key").isNotNull() & (F.length("key") > 0)).distinct()
-        k = k.select("key", F.length("key").alias("klen"), _grams(F.col("key"), bigrams).alias("grams"))
-        k = k.withColumn("tokens", _numbered(F.col("grams")))
-        chars = F.col("tokens") if not bigrams else _numbered(_grams(F.col("key"), False))
-        return k.withColumn("chars", chars).withColumn("masks", char_masks(F.col("key")))
 
-    lk = prep(left)
-    rk = lk if right is None else prep(right)
-    if bigrams:
-        # Probe grams are replicated over every position an aligned partner
-        # gram may take. Keys travel as 64-bit hashes through the join and the
-        # count; a hash collision can only add candidates, which verification
-        # removes.
-        lp = _positional(lk).select(
-            F.xxhash64("key").alias("lkey"),
-            F.col("klen").alias("m"),
-            "gram",
-            F.col("pos").alias("lpos"),
-            F.explode(F.sequence(F.col("pos") - _max_shift_any(F.col("klen"), threshold), F.col("pos") + _max_shift_any(F.col("klen"), threshold))).alias("jpos"),
-        )
-        rp = _positional(rk).select(F.xxhash64("key").alias("rkey"), F.col("klen").alias("n"), "gram", F.col("pos").alias("jpos"))
-        on = ["gram", "jpos"]
-    else:
-        # Low thresholds allow large shifts, so positions prune little: join
-        # the characters as a multiset (numbered by occurrence) instead.
-        lp = explode_tokens(lk.select(F.xxhash64("key").alias("lkey"), F.col("klen").alias("m"), "tokens"))
-        rp = explode_tokens(rk.select(F.xxhash64("key").alias("rkey"), F.col("klen").alias("n"), "tokens"))
-        on = ["token"]
-    # Distinct keys are few, so adaptive execution would coalesce them into one
-    # partition, while each probe gram fans out to many hits: spread the probe
-    # side over the cluster explicitly before the join.
-    lp = lp.repartition(_parallelism(lp))
-    m, n = F.col("m"), F.col("n")
-    hits = lp.join(rp, on).where(length_compatible(m, n, threshold))
-    if bigrams:
-        hits = hits.where(F.abs(F.col("lpos") - F.col("jpos")) <= _max_shift(m, n, threshold))
-    if right is None:
-        # Each unordered pair once (by hash order; equal hashes are kept).
-        hits = hits.where(F.col("lkey") <= F.col("rkey"))
-    # Every aligned shared gram is a hit, so a pair that can reach the
-    # threshold has at least the required number of hits (partially
-    # aggregated: one count per pair and partition crosses the shuffle).
-    counted = hits.groupBy("lkey", "rkey", "m", "n").agg(F.count(F.lit(1)).alias("hits"))
-    pairs = counted.where(F.col("hits") >= required_overlap(m, n, threshold, bigrams)).select("lkey", "rkey")
+def _compare(lk: DataFrame, right: DataFrame | None, threshold: int) -> DataFrame:
+    """:func:`similar_key_pairs` of keys with their features."""
+    bigrams = threshold >= BIGRAM_MIN_THRESHOLD
+    rk = lk if right is None else right
+    pairs = _candidates(lk, None if right is None else rk, threshold)
 
     def side(k: DataFrame, p: str) -> DataFrame:
         return k.select(
@@ -163,7 +192,7 @@ def similar_key_pairs(left: DataFrame, right: DataFrame | None, threshold: int)
         )
 
     # Verification is the costly per-pair step; keep it spread out as well.
-    pairs = pairs.select(F.col("lkey").alias("lid"), F.col("rkey").alias("rid")).repartition(_parallelism(pairs))
+    pairs = pairs.repartition(_parallelism(pairs))
     full = pairs.join(side(lk, "l"), "lid").join(side(rk, "r"), "rid")
     if right is None:
         full = full.where(F.col("lkey") != F.col("rkey")).select(
@@ -181,9 +210,9 @@ def similar_key_pairs(left: DataFrame, right: DataFrame | None, threshold: int)
     m, n = F.col("llen"), F.col("rlen")
     # Exact filters before scoring: the shared token count as multisets, and
     # the shared characters, which bound the LCS from above.
-    kept = full.where(F.size(F.array_intersect("ltokens", "rtokens")) >= required_overlap(m, n, threshold, bigrams))
+    kept = full.where(F.size(F.array_intersect("lchars", "rchars")) >= required_overlap(m, n, threshold, False))
     if bigrams:
-        kept = kept.where(F.size(F.array_intersect("lchars", "rchars")) >= required_overlap(m, n, threshold, False))
+        kept = kept.where(F.size(F.array_intersect("ltokens", "rtokens")) >= required_overlap(m, n, threshold, True))
     score = similarity_score(F.col("lkey"), F.col("rkey"), F.col("lmasks"), F.col("rmasks"))
     # The score is produced by a generator so that the threshold test cannot
     # be pushed below it, which would compute the LCS twice per pair.
@@ -218,9 +247,9 @@ def similarity_join(probes: DataFrame, candidates: DataFrame, threshold: int, pr
     return out.select("city", "name", "ord", "score")
 
 
-def _best_by_key(keys: DataFrame, rep: DataFrame, threshold: int) -> DataFrame:
+def _best_by_key(keys: DataFrame, features: DataFrame, rep: DataFrame, threshold: int) -> DataFrame:
     """Best representative per probe key at ``threshold`` or more: ``(lkey, b)``."""
-    pairs = similar_key_pairs(keys, rep.select("key"), threshold)
+    pairs = _compare(keys, features, threshold)
     scored = pairs.join(rep.withColumnRenamed("key", "rkey"), "rkey")
     return scored.groupBy("lkey").agg(
         F.max(F.struct("score", F.col("rep.ord").alias("ord"), F.col("rep.name").alias("name"), F.col("rep.country_code").alias("country_code"))).alias("b")
@@ -234,15 +263,18 @@ def best_matches(probes: DataFrame, candidates: DataFrame, threshold: int, probe
     candidate at ``threshold`` or above are absent. Returns
     ``(city, name, country_code, score)``.
 
-    Below the bigram range the search cascades: probes are first matched at
-    the lowest bigram threshold, and only those with no candidate there go
-    to the (much less selective) character join, since any candidate found
-    at the higher threshold beats everything below it.
+    Low thresholds are reached in steps: probes are first matched at the
+    higher ``SEARCH_LEVELS``, and only those with no candidate there go on to
+    the next, much less selective one, since any candidate found at a higher
+    threshold beats everything below it.
     """
     pk = with_key(probes.select(q(probe_col).alias("city")), "city")
     ck = with_key(candidates.select("name", "ord", "country_code"), "name")
     # Names sharing a key score alike, so the one with the greatest ord represents them.
     rep = ck.where(F.length("key") > 0).groupBy("key").agg(F.max(F.struct("ord", "name", "country_code")).alias("rep"))
+    stepwise = threshold < BIGRAM_MIN_THRESHOLD
+    if stepwise:  # every level reads them
+        rep = rep.checkpoint(eager=True)
     keys = pk.select("key").where(F.length("key") > 0).distinct()
     # A probe whose key equals a candidate key scores 100, which nothing beats.
     same = keys.join(rep, "key").select(
@@ -251,9 +283,12 @@ def best_matches(probes: DataFrame, candidates: DataFrame, threshold: int, probe
     )
     rest = keys.join(rep, "key", "left_anti")
     found = [same]
-    levels = [BIGRAM_MIN_THRESHOLD, threshold] if threshold < BIGRAM_MIN_THRESHOLD else [threshold]
+    features, rest = key_features(rep), key_features(rest)
+    if stepwise:
+        features, rest = features.checkpoint(eager=True), rest.checkpoint(eager=True)
+    levels = [*(t for t in SEARCH_LEVELS if t > threshold), threshold] if stepwise else [threshold]
     for i, t in enumerate(levels):
-        best = _best_by_key(rest, rep, t)
+        best = _best_by_key(rest, features, rep, t)
         if i + 1 < len(levels):
             # A cascade level feeds both the result and the next level's probes.
             best = best.checkpoint(eager=True)

@@ -15,11 +15,6 @@ from pyspark.sql import functions as F
 
 from feedwright.operators.reshape import q
 
-def dedup_lines(feed: DataFrame) -> DataFrame:
-    """Feed lines with exact repeats removed (all columns, NULL equal to NULL)."""
-    return feed.distinct()
-
-
 def duplicate_lines(feed: DataFrame) -> DataFrame:
     """Per delivery with repeats: rows minus distinct rows."""
     per_row = feed.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("n"))

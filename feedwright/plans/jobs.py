@@ -304,7 +304,8 @@ def write_stage_snapshots(spark: SparkSession, base: str, out: str | None = None
 
 
 def dedup_feed_lines(spark: SparkSession, base: str) -> DataFrame:
-    return _quality.dedup_lines(Tables(spark, base).feed_lines)
+    """The feed without exact repeats of a line."""
+    return reshape.dedup_rows(Tables(spark, base).feed_lines)
 
 
 def duplicate_lines(spark: SparkSession, base: str) -> DataFrame:

@@ -3,19 +3,11 @@
 Spark's JSON reader parses each line against the fixed nine-field schema.
 It re-renders JSON numbers through ``double`` (``600000004.0`` would become
 ``6.00000004E8``), while a product key must keep the exact text it was sent
-with. Lines that hold a number value anywhere are therefore parsed by an
-Arrow-batched pandas function with Python's ``json`` module, which hands the
-number's original text through unchanged; all other lines stay on the JVM
-parser. Both paths yield the same fixed schema.
+with. So numbers are put in quotes before a line is parsed.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,53 +28,14 @@ JSON_KEYS = (
 )
 
 LINE_SCHEMA = T.StructType([T.StructField(k, T.StringType()) for k, _ in JSON_KEYS])
-# A line is parsed as the only element of an array, so that anything after its object makes it invalid.
-_JVM_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
-PARSED_FIELDS = T.StructType(
-    [T.StructField(c, T.StringType()) for _, c in JSON_KEYS] + [T.StructField("is_object", T.BooleanType())]
-)
+_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# A number value of a key follows its colon; strings that merely look like
-# this only send a line down the exact (slower) path. Numbers inside arrays
-# are not looked at: array values are not part of the fixed schema.
-# So do lines with "}" before "]", which could close the array early.
-_EXACT = r":\s*-?[0-9]|\}\s*\]"
+# A JSON string (its content is group 1) or a number (group 2) that is no key. What is
+# not a whole JSON number leaves something outside the quotes, and the line stays invalid.
+_STRING_OR_NUMBER = r'"((?s:[^"\\]*+(?:\\.[^"\\]*+)*+))"|(-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)(?!\s*+:)'
 _BLANK = r"^\s*$"
 
 
-def _reject_constant(text: str):
-    raise ValueError(f"not JSON: {text}")
-
-
-def _text(v):
-    if v is None or isinstance(v, str):
-        return v
-    if isinstance(v, bool):
-        return "true" if v else "false"
-    return json.dumps(v, separators=(",", ":"), ensure_ascii=False)
-
-
-def _parse_exact(lines: pd.Series) -> pd.DataFrame:
-    rows = []
-    for line in lines:
-        try:
-            obj = json.loads(line, parse_float=str, parse_int=str, parse_constant=_reject_constant)
-        except (ValueError, TypeError, RecursionError):
-            obj = None
-        if isinstance(obj, dict):
-            rows.append([_text(obj.get(k)) for k, _ in JSON_KEYS] + [True])
-        else:
-            rows.append([None] * len(JSON_KEYS) + [False])
-    return pd.DataFrame(rows, columns=[c for _, c in JSON_KEYS] + ["is_object"])
-
-
-# Ship this module's parsing code with the function, so Python workers need
-# no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-_parse_exact_udf = F.pandas_udf(_parse_exact, PARSED_FIELDS)
-
-
 def parse_feed_json(raw: DataFrame, line: str = "line", keep: tuple[str, ...] = ("delivery_id", "line_no")) -> DataFrame:
     """One row per non-blank line: ``keep`` columns, the nine fields and ``is_object``.
 
@@ -91,13 +44,15 @@ def parse_feed_json(raw: DataFrame, line: str = "line", keep: tuple[str, ...] =
     every field and ``is_object`` false.
     """
     src = raw.where(~F.col(line).rlike(_BLANK))
-    exact = F.col(line).rlike(_EXACT)
-    only = F.from_json(F.concat(F.lit("["), F.col(line), F.lit("]")), T.ArrayType(LINE_SCHEMA), _JVM_OPTIONS)
-    jvm = src.where(~exact).select(*keep, only.alias("j"))
-    is_object = F.coalesce((F.size("j") == 1) & F.get("j", F.lit(0)).isNotNull(), F.lit(False))
-    jvm = jvm.select(*keep, *[F.when(is_object, F.get("j", F.lit(0)).getField(k)).alias(c) for k, c in JSON_KEYS], is_object.alias("is_object"))
-    py = src.where(exact).select(*keep, _parse_exact_udf(F.col(line)).alias("j")).select(*keep, "j.*")
-    return jvm.unionByName(py)
+    quoted = F.regexp_replace(line, _STRING_OR_NUMBER, '"$1$2"')
+    # The line is the first of two elements of an array. The second holds a hash of the
+    # line, which the line itself can't contain: so nothing follows its one object.
+    key, mark = JSON_KEYS[0][0], F.xxhash64(line).cast("string")
+    both = F.concat(F.lit("["), quoted, F.lit(f', {{"{key}": "'), mark, F.lit('"}]'))
+    parsed = src.select(*keep, mark.alias("mark"), F.from_json(both, T.ArrayType(LINE_SCHEMA), _OPTIONS).alias("j"))
+    first, last = F.get("j", F.lit(0)), F.get("j", F.lit(1))
+    is_object = F.coalesce((F.size("j") == 2) & first.isNotNull() & (last.getField(key) == F.col("mark")), F.lit(False))
+    return parsed.select(*keep, *[F.when(is_object, first.getField(k)).alias(c) for k, c in JSON_KEYS], is_object.alias("is_object"))
 
 
 def quarantine_reason(parsed: DataFrame, attributes=VEHICLE_ATTRIBUTES) -> DataFrame:

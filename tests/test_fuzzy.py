@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import duckdb
@@ -10,7 +11,7 @@ from conftest import spark_rows
 from pyspark.sql import functions as F
 
 from feedwright.functions.similarity import char_masks, similarity_score, token_sort_key
-from feedwright.operators.fuzzy import best_matches, lookup_country, similar_key_pairs
+from feedwright.operators.fuzzy import best_matches, candidate_pairs, lookup_country, similar_key_pairs
 from feedwright.plans import jobs
 
 
@@ -48,7 +49,7 @@ def test_keys_match_python_definition(spark):
     assert got == [py_key(t) for t in texts]
 
 
-@pytest.mark.parametrize("threshold", [50, 80, 90])
+@pytest.mark.parametrize("threshold", [40, 50, 60, 80, 90])
 def test_pruned_join_equals_brute_force(spark, sample, threshold):
     con = duckdb.connect()
     cities = [r[0] for r in con.execute(
@@ -144,3 +145,24 @@ def test_best_match_at_fifty_equals_brute_force(spark, sample):
     df = spark.createDataFrame([(p,) for p in probes], "city string")
     got = {r.city: (r.name, r.country_code, r.score) for r in best_matches(df, names, 50).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("threshold, share", [(68, 0.02), (60, 0.1), (50, 0.25)])
+def test_few_pairs_are_compared_in_full(spark, sample, threshold, share):
+    sides = []
+    for sql in (
+        f"SELECT DISTINCT attribute_value FROM '{sample}/feed_lines.parquet' WHERE attribute_name = 'City' AND attribute_value IS NOT NULL",
+        f"SELECT DISTINCT fields.name FROM '{sample}/cities.parquet' WHERE fields.name IS NOT NULL",
+    ):
+        sides.append(sorted({py_key(r[0]) for r in duckdb.sql(sql).fetchall()} - {""}))
+    left, right = (spark.createDataFrame([(k,) for k in keys], "key string") for keys in sides)
+    assert candidate_pairs(left, right, threshold).count() < share * len(sides[0]) * len(sides[1])
+
+
+def test_long_and_short_keys_at_low_thresholds(spark):
+    r = random.Random(4)
+    keys = ["".join(r.choice("abcdef") for _ in range(n)) for n in (1, 1, 2, 2, 3, 3, 5, 8, 13, 21, 40, 70, 120, 130) for _ in range(3)]
+    df = spark.createDataFrame([(k,) for k in keys], "key string")
+    for threshold in (30, 50, 55):
+        want = sorted((a, b, py_score(a, b)) for a in set(keys) for b in set(keys) if a < b and py_score(a, b) >= threshold)
+        assert sorted(tuple(x) for x in similar_key_pairs(df, None, threshold).collect()) == want

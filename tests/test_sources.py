@@ -132,3 +132,16 @@ def test_only_one_strict_json_object_is_valid(spark):
     raw = spark.createDataFrame([(0, i, line) for i, line in enumerate(lines)], "delivery_id long, line_no long, line string")
     got = {r.line_no: (r.is_object, r.ID) for r in parse_feed_json(raw).collect()}
     assert [got[i] for i in range(len(lines))] == [(False, None)] * (len(lines) - 2) + [(True, "ok")] * 2
+
+
+def test_numbers_stay_as_sent_without_python(spark):
+    # Made up: numbers where they may stand, where they may not, and texts that look like them.
+    fine = {'{"ID": -12.50e+3}': "-12.50e+3", '{"ID":0}': "0", '{"ID": "a\\\\", "n": [1, {"b": 2}]}': "a\\", '{"ID": ": 5, \\"6\\": 7"}': ': 5, "6": 7', '{"ID": 123456789012345678901234567890}': "123456789012345678901234567890"}
+    bad = ['{"ID": 01}', '{"ID": 1.}', '{"ID": .5}', '{"ID": -}', '{"ID": 1e}', '{1: "x"}', '{"a": "x", 12 : 3}', '{"ID": 1 2}', '{"ID": "x"5}', '{"ID": +1}', '{"ID": 5}, {"ID": 6', '5', '{"ID": 1-2}']
+    lines = spark.createDataFrame([(0, i, line) for i, line in enumerate([*fine, *bad])], "delivery_id long, line_no long, line string")
+    parsed = parse_feed_json(lines)
+    got = {r.line_no: (r.is_object, r.ID) for r in parsed.collect()}
+    assert [got[i] for i in range(len(got))] == [*((True, v) for v in fine.values()), *[(False, None)] * len(bad)]
+    long = spark.createDataFrame([(0, 0, '{"ID": 7, "Attribute Values": "' + 'x\\"y 1' * 50_000 + '"}')], "delivery_id long, line_no long, line string")
+    assert [(r.ID, len(r.attribute_values)) for r in parse_feed_json(long).collect()] == [("7", 250_000)]
+    assert "Python" not in parsed._jdf.queryExecution().executedPlan().toString()
