@@ -31,9 +31,11 @@ LONGEST = 4
 TABLE = 1 << 18
 _BITS = 20
 #: Ranks along each side of the dense tile.
-SIDE = 2048
-#: Words that a task looks at, and pairs outside the tile that it holds, before it counts them.
-_AT_ONCE = 1 << 20
+SIDE = 1024
+#: Words that a task looks at, and pairs outside the tile that it holds before it counts them.
+_AT_ONCE, _HELD = 1 << 18, 1 << 20
+#: Rows of a batch that a task hands back.
+_ROWS = 1 << 16
 #: Marks the end of a piece; no UTF-8 text has this byte.
 _END = b"\xff"
 _BYTES = bytes(ord(_END) if chr(b) in ".,;:!?\n\v\f\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -101,8 +103,9 @@ def _count_phrases(encoded: DataFrame, size: int, table: np.ndarray, whole: bool
     """
     by_rank = table[0][np.argsort(table[1])]
 
-    def made(*columns: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], ["left", "right", "n"])
+    def made(*columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for at in range(0, len(columns[0]), _ROWS):
+            yield pa.RecordBatch.from_arrays([pa.array(c[at : at + _ROWS].astype(np.int64)) for c in columns], ["left", "right", "n"])
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
@@ -128,13 +131,13 @@ def _count_phrases(encoded: DataFrame, size: int, table: np.ndarray, whole: bool
             dense = (rank >= 0) & (rank < SIDE) & (right < SIDE)
             tile += np.bincount(rank[dense] * SIDE + right[dense], minlength=SIDE * SIDE)
             others.append((code[~dense], right[~dense]))
-            if sum(len(o[0]) for o in others) > _AT_ONCE:
-                yield made(*count_pairs(*map(np.concatenate, zip(*others))))
+            if sum(len(o[0]) for o in others) > _HELD:
+                yield from made(*count_pairs(*map(np.concatenate, zip(*others))))
                 others = []
         if others:
-            yield made(*count_pairs(*map(np.concatenate, zip(*others))))
+            yield from made(*count_pairs(*map(np.concatenate, zip(*others))))
         full = np.flatnonzero(tile)
-        yield made(by_rank[full // SIDE], full % SIDE, tile[full])
+        yield from made(by_rank[full // SIDE], full % SIDE, tile[full])
 
     return encoded.mapInArrow(count, "left bigint, right bigint, n bigint").groupBy("left", "right").agg(F.sum("n").alias("n"))
 
