@@ -2,26 +2,26 @@
 
 Sort the shingles of two similar sets in any order that all sets share: their
 first few shingles have one in common. So similar sets must meet in the prefixes
-of every order, and only pairs that meet in all of them are compared in full.
-Each order begins with rare shingles, which few documents share, and puts
-those that stand in many documents last. Where a shingle stands in
-each prefix also limits how much of the sets can agree.
+of every order, and only pairs that do are compared in full. Each order begins
+with rare shingles, which few documents share, and puts those that stand in many
+documents last. Sets are brought together by the first order. Where a shingle stands in
+both prefixes limits how much of the sets can agree, and so do the numbers of
+their shingles in 64 classes. The other orders are then applied to the pairs left.
 
 Equal sets are merged first. In a large group of near copies nearly all pairs
 would meet, though few links suffice to join them. So each set is first compared
-with one other set per order. After that, sets that are already joined
-need no comparing, and those of the largest component that shares a shingle
+only with the foremost one that shares a shingle. After that, sets that are already
+joined need no comparing, and those of the largest component that shares a shingle
 are compared only with sets outside it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwright.llm.frequent import least_count
@@ -35,6 +35,10 @@ ORDERS = 3
 COMMON = 1 << 18
 #: A shingle in fewer texts of a batch isn't counted as common there.
 _LEAST = 4
+#: Classes by which the shingles of a set are counted, in a byte each.
+_CLASSES = 64
+#: Bits of the map that tells a scan which texts are wanted.
+_MAP_BITS = 1 << 26
 _TURNS = [U64(0x9E3779B97F4A7C15), U64(0xC2B2AE3D27D4EB4F), U64(0x165667B19E3779F9)]
 
 
@@ -92,28 +96,57 @@ def _measured(docs: DataFrame, shingle: int, percent: int, common: tuple[np.ndar
                 prefix = np.where(size > 0, size - (percent * size + 99) // 100 + 1, 0)
                 inside = np.arange(len(hashes)) - edges[text] < prefix[text]
                 ends = pa.array(np.concatenate([[0], np.cumsum(prefix)]).astype(np.int32))
-                orders = [hashes[np.lexsort((rank | mix(hashes * turn) >> U64(7), text))][inside] for turn in _TURNS]
+                # Half a hash will do: a chance agreement only adds a pair to compare.
+                orders = [hashes[np.lexsort((rank | mix(hashes * turn) >> U64(7), text))][inside].astype(np.uint32).view(np.int32) for turn in _TURNS]
+                classes = np.bincount(text * _CLASSES + (hashes >> U64(58)).astype(np.int64), minlength=_CLASSES * len(size))
+                counts = np.minimum(classes, 255).astype(np.uint8).tobytes()
                 yield pa.RecordBatch.from_arrays(
                     [*(batch.column(i).slice(row, len(size)) for i in (0, 1)), pa.array(size), *(pa.array(np.diff(s).view(np.int64)) for s in sums),
-                     *(pa.ListArray.from_arrays(ends, pa.array(o.view(np.int64))) for o in orders)],
-                    ["doc_id", "print", "n", "a", "b", *(f"order{k}" for k in range(ORDERS))],
+                     pa.array([counts[i : i + _CLASSES] for i in range(0, len(counts), _CLASSES)], pa.binary()),
+                     *(pa.ListArray.from_arrays(ends, pa.array(o)) for o in orders)],
+                    ["doc_id", "print", "n", "a", "b", "classes", *(f"order{k}" for k in range(ORDERS))],
                 )
 
-    return docs.mapInArrow(measure, f"doc_id {id_type(docs)}, print bigint, n bigint, a bigint, b bigint, " + ", ".join(f"order{k} array<bigint>" for k in range(ORDERS)))
+    return docs.mapInArrow(measure, f"doc_id {id_type(docs)}, print bigint, n bigint, a bigint, b bigint, classes binary, " + ", ".join(f"order{k} array<int>" for k in range(ORDERS)))
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame:
-    """``row`` and ``shingles`` of the sets in ``wanted``, made again from their texts."""
+    """``row`` and ``shingles`` of the sets in ``wanted``, made again from their texts.
+
+    A map of fixed size shows nearly all other texts to be unwanted as they are read.
+    """
+    place = F.pmod("print", F.lit(_MAP_BITS))
+    words = wanted.groupBy((place / 64).cast("int").alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), (place % 64).cast("int"))).alias("bits"))
+    filled = words.toPandas()  # _MAP_BITS / 64 rows at most
+    marks = np.zeros(_MAP_BITS // 64, np.int64)
+    marks[filled["word"].to_numpy(np.int64)] = filled["bits"].to_numpy(np.int64)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, data, bounds in blocks(batch.column(1)):
+            at = batch.column(1).to_numpy() % _MAP_BITS
+            chosen = batch.filter(pa.array((marks[at // 64] >> (at % 64)) & 1 == 1))
+            for row, data, bounds in blocks(chosen.column(2)):
                 hashes, edges = shingle_sets(data, bounds, shingle)
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(bounds) - 1), pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(hashes.view(np.int64)))], ["row", "shingles"])
+                own = (chosen.column(i).slice(row, len(bounds) - 1) for i in (0, 1))
+                yield pa.RecordBatch.from_arrays([*own, pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(hashes.view(np.int64)))], ["id", "of", "shingles"])
+
+    found = docs.mapInArrow(build, f"id {id_type(docs)}, of bigint, shingles array<bigint>")
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("print") == F.col("of"))
+    return found.join(wanted, same).select("row", "shingles").dropDuplicates(["row"])
+
+
+def _may_agree(percent: int):
+    """Keeps pairs whose counts by class leave room for enough common shingles."""
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            u, v = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(-1, _CLASSES) for i in (2, 3))
+            least = np.minimum(u, v)
+            both, size = least.sum(1, dtype=np.int64), batch.column(4).to_numpy()
+            # A byte holds no more than 255: where both are full, nothing is known.
+            yield batch.select([0, 1]).filter(pa.array(((100 + percent) * both >= percent * size) | (least == 255).any(1)))
 
-    key = wanted.select("row", F.col("doc_id").alias("id"), F.col("print").alias("of"))
-    texts = docs.join(key, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("print") == F.col("of"))).select("row", "text")
-    return texts.dropDuplicates(["row"]).mapInArrow(build, "row bigint, shingles array<bigint>")
+    return check
 
 
 def similar_sets(docs: DataFrame, sets: DataFrame, shingle: int, percent: int, folder: str) -> DataFrame:
@@ -124,44 +157,50 @@ def similar_sets(docs: DataFrame, sets: DataFrame, shingle: int, percent: int, f
         table.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    # Each order sees only sets that shared a shingle in the orders before it.
-    index, left = [], sets
-    for k in range(ORDERS):
-        rows = left.select("row", "n", F.posexplode(f"order{k}").alias("at", "token"))
-        shared = rows.groupBy("token").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1").select("token")
-        index.append(kept(rows.join(shared, "token").withColumn("k", F.lit(k)), f"index{k}"))
-        left = left.join(index[-1].select("row").distinct(), "row", "left_semi")
-    left = kept(left.select("row", "doc_id", "print"), "left")
-    full = kept(_full_sets(docs, left, shingle), "sets")
-    met = reduce(DataFrame.unionByName, index).join(left.select("row"), "row", "left_semi")
-
-    def similar(pairs: DataFrame) -> DataFrame:
-        side = lambda x: full.select(F.col("row").alias(x), F.col("shingles").alias(f"{x}_set"))
+    def close(n: Column, at: Column, m: Column, there: Column) -> Column:
+        return (100 + percent) * F.least(n - at, m - there) >= percent * (n + m)
+
+    def similar(pairs: DataFrame, name: str) -> DataFrame:
+        """Those of ``pairs`` (``u``, ``v``) that are similar."""
+        pairs = kept(pairs, f"{name}-met")
+        side = lambda x, *columns: sets.select(F.col("row").alias(x), *(F.col(c).alias(f"{x}_{c}") for c in columns))
+        counted = pairs.join(side("u", "n", "classes"), "u").join(side("v", "n", "classes"), "v")
+        near = counted.select("u", "v", "u_classes", "v_classes", F.col("u_n") + F.col("v_n")).mapInArrow(_may_agree(percent), "u bigint, v bigint")
+        near = kept(near, f"{name}-near")
+        orders = [f"order{k}" for k in range(1, ORDERS)]
+        for order in orders:
+            near = near.join(side("u", order), "u").join(side("v", order), "v").where(F.arrays_overlap(f"u_{order}", f"v_{order}")).select("u", "v")
+        near = kept(near, f"{name}-all")
+        wanted = near.select(F.explode(F.array("u", "v")).alias("row")).distinct()
+        full = kept(_full_sets(docs, kept(sets.select("row", "doc_id", "print").join(wanted, "row"), f"{name}-wanted"), shingle), f"{name}-sets")
+        whole = lambda x: full.select(F.col("row").alias(x), F.col("shingles").alias(f"{x}_set"))
         both = F.size(F.array_intersect("u_set", "v_set"))
-        return pairs.join(side("u"), "u").join(side("v"), "v").where(100 * both >= percent * (F.size("u_set") + F.size("v_set") - both)).select("u", "v")
+        return kept(near.join(whole("u"), "u").join(whole("v"), "v").where(100 * both >= percent * (F.size("u_set") + F.size("v_set") - both)).select("u", "v"), name)
 
+    index = sets.select("row", "n", F.posexplode("order0").alias("at", "token"))
     # The set that has a shingle nearest to the front is its head: it has the fewest shingles of its own.
-    heads = met.groupBy("k", "token").agg(F.min(F.struct("at", "row")).alias("head"))
-    firsts = met.groupBy("k", "row").agg(F.min(F.struct("at", "token")).alias("first")).select("k", "row", F.col("first.token").alias("token"))
-    stars = firsts.join(heads, ["k", "token"]).select(F.greatest("row", "head.row").alias("u"), F.least("row", "head.row").alias("v")).where("u != v").distinct()
-    links = kept(similar(stars), "stars")
+    shared = Window.partitionBy("token").orderBy("at", "row")
+    index = index.withColumn("head", F.first(F.struct("row", "n", "at")).over(shared)).withColumn("next", F.lead("row").over(shared))
+    index = kept(index.where((F.col("row") != F.col("head.row")) | F.col("next").isNotNull()).drop("next"), "index")
+    stars = index.where((F.col("row") != F.col("head.row")) & close(F.col("n"), F.col("at"), F.col("head.n"), F.col("head.at")))
+    links = similar(stars.select(F.greatest("row", "head.row").alias("u"), F.least("row", "head.row").alias("v")).distinct(), "stars")
     nodes = links.select(F.explode(F.array("u", "v")).alias("node"))
     joined = kept(connected_components(nodes, links), "joined")
 
-    placed = met.join(joined.withColumnRenamed("node", "row"), "row", "left").withColumn("component", F.coalesce("component", "row"))
-    members = placed.groupBy("k", "token", "component").agg(F.count(F.lit(1)).alias("members"))
-    mixed = members.groupBy("k", "token").agg(F.max(F.struct("members", "component")).alias("largest"), F.count(F.lit(1)).alias("components")).where("components > 1")
-    placed = kept(placed.join(mixed.select("k", "token", F.col("largest.component").alias("largest")), ["k", "token"]), "mixed")
-    side = lambda x: placed.select("k", "token", "largest", *(F.col(c).alias(f"{x}_{c}") for c in ("row", "n", "at", "component")))
-    most = F.least(F.col("u_n") - F.col("u_at"), F.col("v_n") - F.col("v_at"))
+    placed = index.drop("head").join(joined.withColumnRenamed("node", "row"), "row", "left").withColumn("component", F.coalesce("component", "row"))
+    members = placed.groupBy("token", "component").agg(F.count(F.lit(1)).alias("members"))
+    mixed = members.groupBy("token").agg(F.max(F.struct("members", "component")).alias("largest"), F.count(F.lit(1)).alias("components")).where("components > 1")
+    placed = kept(placed.join(mixed.select("token", F.col("largest.component").alias("largest")), "token"), "mixed")
+    side = lambda x: placed.select("token", "largest", *(F.col(c).alias(f"{x}_{c}") for c in ("row", "n", "at", "component")))
     # Of two sets outside the largest component, the greater row number is u.
     pairs = (
-        side("u").where("u_component != largest").join(side("v").drop("largest"), ["k", "token"])
+        side("u").where("u_component != largest").join(side("v").drop("largest"), "token")
         .where((F.col("u_component") != F.col("v_component")) & ((F.col("v_component") == F.col("largest")) | (F.col("u_row") > F.col("v_row"))))
-        .where((100 + percent) * most >= percent * (F.col("u_n") + F.col("v_n")))
+        .where(close(F.col("u_n"), F.col("u_at"), F.col("v_n"), F.col("v_at")))
     )
-    every = pairs.groupBy(F.greatest("u_row", "v_row").alias("u"), F.least("u_row", "v_row").alias("v")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1), F.col("k"))).alias("orders"))
-    more = kept(similar(every.where(F.col("orders") == (1 << ORDERS) - 1).select("u", "v")), "links")
+    met = pairs.select(F.greatest("u_row", "v_row").alias("u"), F.least("u_row", "v_row").alias("v")).distinct()
+    # What the first comparison has ruled out stays so.
+    more = similar(met.join(spark.read.parquet(f"{folder}/stars-met"), ["u", "v"], "left_anti"), "links")
     return connected_components(nodes.unionByName(more.select(F.explode(F.array("u", "v")).alias("node"))), links.unionByName(more))
 
 
