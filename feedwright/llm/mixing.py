@@ -1,14 +1,15 @@
 """Mixing sources to target weights with blocks of fixed length.
 
-The documents of a source are laid end to end in pseudorandom order and cut
-into blocks of so many words. A source's target fixes how many blocks the mix
-takes from it. One multinomial draw deals them to the output shards. Slot ``k``
-of a source takes the block that a pseudorandom permutation of its indexes
-gives for ``k``, so no block comes a second time before all have come once.
-Documents and slots meet in a join by block index.
-
-Word positions come from sums over buckets of documents, so no source's
-documents are ever sorted in one task, however large its share.
+The documents of a source are laid end to end and cut into blocks of so many
+words. A source's target fixes how many blocks the mix takes from it. One
+multinomial draw deals them to the output shards. Slot ``k`` of a source takes
+the block that a pseudorandom permutation of its indexes gives for ``k``, so no
+block comes a second time before all have come once. Documents and slots
+meet in a join by block index.
+
+Each task that stores documents also adds up the words before each one. With
+the sums of the tasks before it, that gives every document its place, so texts
+are sent over the network once, as blocks.
 """
 
 from __future__ import annotations
@@ -19,27 +20,34 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwright.llm.repeats import id_type
 from feedwright.sources.workspace import fresh_folder
 
-BUCKETS = 1024
 _SLOTS_AT_ONCE = 1 << 16
 
 
 def sized_documents(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``source``, ``text`` and ``size``, the number of words between
-    white space, of every row."""
+    white space, of every row; ``part``, the task that has it, and ``before``, the
+    words of its source that come before it there."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, sums = TaskContext.get().partitionId(), {}
         for batch in batches:
-            sizes = [len((t or "").encode("utf-8", "surrogatepass").split()) for t in batch.column(2).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sizes, pa.int64())], ["doc_id", "source", "text", "size"])
+            sizes, before = [], []
+            for source, text in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+                sizes.append(len((text or "").encode("utf-8", "surrogatepass").split()))
+                before.append(sums.get(source, 0))
+                sums[source] = before[-1] + sizes[-1]
+            columns = [pa.array(sizes, pa.int64()), pa.array([part] * len(sizes), pa.int32()), pa.array(before, pa.int64())]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], ["doc_id", "source", "text", "size", "part", "before"])
 
     chosen = docs.select("doc_id", F.col("source").cast("string").alias("source"), F.col("text").cast("string").alias("text"))
-    return chosen.mapInArrow(count, f"doc_id {id_type(docs)}, source string, text string, size bigint")
+    return chosen.mapInArrow(count, f"doc_id {id_type(docs)}, source string, text string, size bigint, part int, before bigint")
 
 
 def source_targets(sizes: DataFrame, weights: list[float], share: float, repeats: float) -> DataFrame:
@@ -120,7 +128,7 @@ class Mix:
 
     ``docs`` has ``doc_id``, ``source`` and ``text``. Each row is a document of
     its own, whatever its ``doc_id``. Documents without words take no part. NULL sources form one source. An empty table gives an empty
-    mix. The same input and seed give the same mix.
+    mix. The same rows in the same order give the same mix for a seed.
     """
 
     def __init__(self, docs: DataFrame, weights: list[float], share: float = 1.5, repeats: float = 2.0, block: int = 256, shards: int = 64, seed: int = 0) -> None:
@@ -131,21 +139,16 @@ class Mix:
             return spark.read.parquet(f"{folder}/{name}")
 
         self.block = block
-        # Rows get their keys as they are stored, so that sizes and texts agree on them.
-        keyed = sized_documents(docs).withColumn("row", F.monotonically_increasing_id()).withColumn("print", F.xxhash64("text"))
-        self.docs = kept(keyed, "documents")
-        sizes = self.docs.drop("text")
-        self.targets = kept(source_targets(sizes, weights, share, repeats), "targets")
-        bucketed = sizes.join(self.targets, sizes["source"].eqNullSafe(self.targets["source"])).select(
-            "row", "doc_id", "print", sizes["source"], "size", "number", "source_size", "target", F.pmod(F.xxhash64("doc_id", "print"), F.lit(BUCKETS)).alias("bucket")
-        )
-        before = lambda *part: Window.partitionBy(*part).rowsBetween(Window.unboundedPreceding, -1)
-        running: Column = F.coalesce(F.sum("size").over(before("number", "bucket").orderBy("doc_id", "print", "row")), F.lit(0))
-        sums = bucketed.groupBy("number", "bucket").agg(F.sum("size").alias("all"))
-        offsets = sums.select("number", "bucket", F.coalesce(F.sum("all").over(before("number").orderBy("bucket")), F.lit(0)).alias("offset"))
-        placed = bucketed.withColumn("running", running).join(offsets, ["number", "bucket"])
+        docs = kept(sized_documents(docs), "documents")
+        self.targets = kept(source_targets(docs.select("source", "size"), weights, share, repeats), "targets")
+        sums = docs.groupBy("source", "part").agg(F.sum("size").alias("all"))
+        earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = sums.select(F.col("source").alias("of"), F.col("part").alias("in"), F.coalesce(F.sum("all").over(earlier), F.lit(0)).alias("offset"))
+        # A row for each source of each task that stored documents.
+        offsets = kept(offsets.join(self.targets, F.col("of").eqNullSafe(F.col("source"))).drop("source"), "offsets")
+        placed = docs.join(offsets, F.col("source").eqNullSafe(F.col("of")) & (F.col("part") == F.col("in")))
         #: Each document with its size and the position of its first word in its source.
-        self.placed = kept(placed.withColumn("start", F.col("offset") + F.col("running")).drop("print", "bucket", "running", "offset"), "placed")
+        self.placed = placed.withColumn("start", F.col("offset") + F.col("before")).drop("of", "in", "part", "before", "offset")
         #: Which block of which source fills each slot of each output shard.
         self.slots = kept(draw_slots(self.targets, block, shards, seed), "slots")
 
@@ -187,9 +190,8 @@ class Mix:
                 types = [pa.int32(), pa.int64(), pa.int64(), batch.column(0).type, pa.string()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["number", "block", "at", "doc_id", "part"])
 
-        placed = self.placed.where("size > 0").select("row", "number", "start")
-        joined = self.docs.join(placed, "row").select("doc_id", "text", "number", "start")
-        parts = joined.mapInArrow(cut, f"number int, block bigint, at bigint, doc_id {id_type(self.docs)}, part string")
+        placed = self.placed.where("size > 0").select("doc_id", "text", "number", "start")
+        parts = placed.mapInArrow(cut, f"number int, block bigint, at bigint, doc_id {id_type(placed)}, part string")
         blocks = parts.groupBy("number", "block").agg(F.sort_array(F.collect_list(F.struct("at", "doc_id", "part"))).alias("parts"))
         sources = self.targets.select("number", "source")
         return (

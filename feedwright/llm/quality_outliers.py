@@ -63,15 +63,14 @@ def count_text(text: str) -> tuple[int, ...]:
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counts = np.array([count_text(t or "") for t in batch.column("text").to_pylist()], np.int64).reshape(-1, len(_COUNTS))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(i) for i in range(3)] + [pa.array(counts[:, i]) for i in range(len(_COUNTS))], ["doc_id", "lang", "source", *_COUNTS]
-        )
+        counts = np.array([count_text(t or "") for t in batch.column(0).to_pylist()], np.int64).reshape(-1, len(_COUNTS))
+        yield pa.RecordBatch.from_arrays([*batch.columns[1:], *(pa.array(counts[:, i]) for i in range(len(_COUNTS)))], [*batch.schema.names[1:], *_COUNTS])
 
 
-def measure_texts(docs: DataFrame) -> DataFrame:
-    """One row of counts per document."""
-    chosen = docs.select("doc_id", "lang", "source", F.col("text").cast("string").alias("text"))
+def measure_texts(docs: DataFrame, whole: bool = False) -> DataFrame:
+    """One row of counts per document; with ``whole``, its row of ``docs`` comes along as ``document``."""
+    row = [F.struct(*(docs[c] for c in docs.columns)).alias("document")] if whole else []
+    chosen = docs.select(F.col("text").cast("string").alias("text"), "doc_id", "lang", "source", *row)
     schema = chosen.drop("text").schema
     for name in _COUNTS:
         schema = schema.add(name, "long")
@@ -129,11 +128,15 @@ def judge_quality(docs: DataFrame, deviate: float = 6.0, steps: int = 4, near: f
     and sources form groups of their own. Repeated rows are judged alike. An
     empty table gives an empty result.
     """
+    return _judged(docs, False, deviate, steps, near, min_words).select("doc_id", *_COUNTS, "base_failed", "distance", "kept")
+
+
+def _judged(docs: DataFrame, whole: bool, deviate: float = 6.0, steps: int = 4, near: float = 0.75, min_words: int = 50) -> DataFrame:
     spark = docs.sparkSession
     folder = fresh_folder(spark, "quality")
     base = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     grouped = F.to_json(F.struct("lang", "source"))
-    measure_texts(docs).select("*", base.alias("base_failed"), grouped.alias("part"), F.array(*_measures()).alias("x")).write.parquet(f"{folder}/measured")
+    measure_texts(docs, whole).select("*", base.alias("base_failed"), grouped.alias("part"), F.array(*_measures()).alias("x")).write.parquet(f"{folder}/measured")
     measured = spark.read.parquet(f"{folder}/measured")
 
     def kept(groups: DataFrame, name: str) -> DataFrame:
@@ -165,14 +168,14 @@ def judge_quality(docs: DataFrame, deviate: float = 6.0, steps: int = 4, near: f
     scale = F.greatest(F.percentile_approx("d", 0.5), F.lit(expected)) / expected
     scaled = kept(model.join(placed.groupBy("part").agg(scale.alias("scale")), "part"), "scaled")
     distance = _distance("x", "centre", "whiten") / F.col("scale")
-    return (
-        measured.join(scaled, "part", "left")
-        .withColumn("distance", distance)
-        .select("doc_id", *_COUNTS, "base_failed", "distance", (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= chi_square_quantile(deviate, _MEASURES))).alias("kept"))
-    )
+    inside = F.coalesce(distance, F.lit(0.0)) <= chi_square_quantile(deviate, _MEASURES)
+    return measured.join(scaled, "part", "left").withColumns({"distance": distance, "kept": ~F.col("base_failed") & inside})
 
 
 def keep_good(docs: DataFrame, **settings) -> DataFrame:
-    """The documents that ``judge_quality`` keeps, all columns unchanged."""
-    kept = judge_quality(docs, **settings).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    """The documents that ``judge_quality`` keeps, all columns unchanged.
+
+    Each row is judged by its own text, whatever its ``doc_id``. Texts are stored with
+    their counts, so they aren't sent over the network.
+    """
+    return _judged(docs, True, **settings).where("kept").select("document.*")

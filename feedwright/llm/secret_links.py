@@ -135,5 +135,5 @@ def replace_texts(batch: pa.RecordBatch, texts: list[str | None]) -> pa.RecordBa
     columns = dict(zip(batch.schema.names, batch.columns))
     columns["text"] = pa.array(texts, batch.schema.field("text").type)
     if "n_chars" in columns:
-        columns["n_chars"] = pa.array([None if t is None else len(t) for t in texts], batch.schema.field("n_chars").type)
+        columns["n_chars"] = pa.array([None if t is None else len(t) for t in texts], pa.int64()).cast(batch.schema.field("n_chars").type)
     return pa.RecordBatch.from_arrays(list(columns.values()), schema=batch.schema)

@@ -22,7 +22,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.llm.rolling import LOWER
@@ -163,21 +163,35 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataF
     folder = fresh_folder(spark, "simhash")
     fingerprints(docs, shingle).write.parquet(f"{folder}/documents")
     hashed = spark.read.parquet(f"{folder}/documents")
-    hashed.groupBy("fp").agg(F.min("doc_id").alias("least")).write.parquet(f"{folder}/distinct")
+    best = _best_of_groups(hashed, F.col("doc_id"), radius, folder)
+    return hashed.join(best, "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), F.col("best").alias("component_id"))
+
+
+def _best_of_groups(hashed: DataFrame, value: Column, radius: int, folder: str) -> DataFrame:
+    """``fp`` and ``best``, the least ``value`` among all rows whose fingerprints are joined with it."""
+    spark = hashed.sparkSession
+    hashed.groupBy("fp").agg(F.min(value).alias("least")).write.parquet(f"{folder}/distinct")
     distinct = spark.read.parquet(f"{folder}/distinct")
     components = connected_components(distinct.select(F.col("fp").alias("node")), near_links(distinct.select("fp"), radius))
     labelled = distinct.join(components.withColumnRenamed("node", "fp"), "fp")
-    least = labelled.groupBy("component").agg(F.min("least").alias("component_id"))
-    labelled.join(least, "component").select("fp", "component_id").write.parquet(f"{folder}/components")
-    return hashed.join(spark.read.parquet(f"{folder}/components"), "fp").select(
-        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
-    )
+    least = labelled.groupBy("component").agg(F.min("least").alias("best"))
+    labelled.join(least, "component").select("fp", "best").write.parquet(f"{folder}/components")
+    return spark.read.parquet(f"{folder}/components")
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
     """The document with the smallest ``doc_id`` of each near-duplicate group.
 
-    Rows without a ``doc_id`` can't be told apart, so all of them stay.
+    One row of each group stays, also where rows repeat or share a ``doc_id``. Rows
+    without one come last.
     """
-    first = near_duplicates(docs, shingle, radius).where("doc_id is null or doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["kept_id"]), "left_semi")
+    spark = docs.sparkSession
+    folder = fresh_folder(spark, "first")
+    # Rows get their keys as they are stored, so that all who read them see the same ones.
+    docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("document"), F.monotonically_increasing_id().alias("row")).write.parquet(f"{folder}/rows")
+    rows = spark.read.parquet(f"{folder}/rows")
+    fingerprints(rows.select(F.col("row").alias("doc_id"), "document.text"), shingle).write.parquet(f"{folder}/prints")
+    ids = rows.select("row", F.col("document.doc_id").alias("id"))
+    hashed = spark.read.parquet(f"{folder}/prints").withColumnRenamed("doc_id", "row").join(ids, "row")
+    best = _best_of_groups(hashed, F.struct(F.col("id").isNull().alias("last"), "id", "row"), radius, folder)
+    return rows.join(best.select("best.row").distinct(), "row", "left_semi").select("document.*")

@@ -63,9 +63,24 @@ def test_near_duplicates_equal_all_pairs(spark):
 
 
 def test_first_of_each_group_stays(spark):
-    docs = spark.createDataFrame([(3, "a b c d"), (1, "A b  c d"), (2, "w x y z"), (None, "a b c d"), (None, "k l m n")], "doc_id long, text string")
-    kept = simhash_tiles.keep_one_of_each(docs).collect()
-    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, "a b c d"), (0, "k l m n"), (1, "A b  c d"), (2, "w x y z")]
+    rows = [(3, "a b c d"), (1, "A b  c d"), (2, "w x y z"), (2, "w x y z"), (2, "p q r s"), (None, "a b c d"), (None, "k l m n"), (None, "k l m n")]
+    kept = simhash_tiles.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, "k l m n"), (1, "A b  c d"), (2, "p q r s"), (2, "w x y z")]
+
+
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_rejected_texts_go_whatever_their_id(spark, doc_id):
+    r = random.Random(3)
+    good = [" ".join(r.choice(["river", "stone", "walks"]) + r.choice("abcdefgh") + r.choice("abcdefgh") for _ in range(90)) for _ in range(20)]
+    docs = spark.createDataFrame([(doc_id, t, "en", "s", "12") for t in [*good, "too short", None]], "doc_id long, text string, lang string, source string, n_words string")
+    kept = quality_outliers.keep_good(docs)
+    assert kept.columns == docs.columns and sorted(x.text for x in kept.collect()) == sorted(good)
+
+
+def test_masking_keeps_the_type_of_lengths(spark):
+    # A made-up credential.
+    docs = spark.createDataFrame([("token = abcdefgh12", "18"), (None, None)], "text string, n_chars string")
+    assert [tuple(r) for r in secret_links.mask_secrets(docs).collect()] == [("[assign]", "8"), (None, None)]
 
 
 def test_fingerprint_takes_the_majority_of_each_bit():
