@@ -4,11 +4,9 @@ Parsed deliveries are applied in arrival order ``(received_at, delivery_id)``
 in batches. Applying a batch merges its lines into the stored product state
 (maxima over arrival order, so merging is associative and the batching
 never changes the result) and upserts the affected products into the
-catalogue. Each applied batch writes a new state and catalogue version to
-folders of its own and then, last, a commit record naming its deliveries
-and those folders; a restarted load reads the commit records, continues
-from the last committed version and skips every recorded delivery. No
-folder is ever overwritten.
+catalogue. State and catalogue lie in buckets by product, and a batch reads and
+writes only the buckets of its own products. Its commit record names its
+deliveries as well; a restarted load skips every recorded delivery.
 """
 
 from __future__ import annotations
@@ -21,21 +19,14 @@ from pyspark.sql import functions as F
 
 from feedwright.operators.fuzzy import lookup_country
 from feedwright.operators.lookup import gazetteer_last_per_name
-from feedwright.operators.state import catalogue_rows, finish_state, merge_aggregates, state_aggregates, upsert
+from feedwright.operators.state import CATALOGUE_COLUMNS, catalogue_rows, finish_state, merge_aggregates, state_aggregates, upsert
 from feedwright.profile import VEHICLE, Profile
+from feedwright.sources.buckets import BucketedTables
 from feedwright.sources.gazetteer import load_gazetteer
 from feedwright.sources.tables import Tables
 from feedwright.sources.workspace import fresh_folder
 
 
-def _committed(spark: SparkSession, root: str) -> DataFrame | None:
-    """The commit records, or None before the first applied batch."""
-    try:
-        return spark.read.parquet(f"{root}/commits")
-    except AnalysisException:
-        return None
-
-
 def _city_lookup(spark: SparkSession, tables: Tables, names: DataFrame, root: str, profile: Profile) -> DataFrame:
     """Country of every city text of the feed; each text is matched once per load folder.
 
@@ -91,65 +82,43 @@ def load_deliveries(
     batch_size: int = 32,
     stop_after: int | None = None,
     profile: Profile = VEHICLE,
+    buckets: int = 64,
 ) -> DataFrame:
     """Apply pending parsed deliveries to the catalogue stored under ``root``.
 
-    Each batch writes its state and catalogue to new folders of its own and
-    only then appends the commit record that names them; a stop before the
-    record leaves the last committed version in force, and nothing written
-    earlier is ever replaced. ``stop_after`` applies at most that many
-    batches and returns (as a stop would); calling again resumes. Returns the
-    current catalogue.
+    A stop before a batch's commit record leaves the last committed version in
+    force, and nothing written earlier is ever replaced. ``stop_after`` applies
+    at most that many batches and returns (as a stop would); calling again
+    resumes. ``buckets`` must stay the same for one ``root``. Returns the current catalogue.
     """
-    commits = _committed(spark, root)
-    done = commits.select("delivery_id") if commits is not None else None
-    last = commits.orderBy(F.desc("version")).select("version", "state_path", "catalogue_path").first() if commits is not None else None
-    version = last.version if last else 0
-    state_path = last.state_path if last else None
-    catalogue_path = last.catalogue_path if last else None
-    pending = tables.deliveries.where(F.col("landing") == "parsed")
-    if done is not None:
-        pending = pending.join(done, "delivery_id", "left_anti")
+    store = BucketedTables(spark, root, buckets)
+    done = store.records().where(F.col("item").isNotNull()).select(F.col("item").alias("delivery_id"))
+    pending = tables.deliveries.where(F.col("landing") == "parsed").join(done, "delivery_id", "left_anti")
     batches, count = _delivery_batches(pending, batch_size)
-    names = gazetteer_last_per_name(load_gazetteer(spark, tables.base))
-    countries = _city_lookup(spark, tables, names, root, profile) if count else None
-    # One pass over the feed splits the pending lines by batch.
-    split = f"{root}/pending/{uuid.uuid4().hex[:12]}"
+    catalogue_schema = tables.catalogue.select(*CATALOGUE_COLUMNS).schema
+    version = store.version()
+    if not version:
+        version = 1
+        store.commit(version, [store.write("catalogue", tables.catalogue.select(*CATALOGUE_COLUMNS), "product_key")])
     if count:
-        lines = tables.feed_lines.where(F.col("id").isNotNull())
-        lines.join(batches, "delivery_id").write.partitionBy("batch").parquet(split)
-    applied = 0
-    for batch in range((count + batch_size - 1) // batch_size):
-        if stop_after is not None and applied >= stop_after:
-            break
-        batch_ids = batches.where(F.col("batch") == batch).select("delivery_id")
-        delta = spark.read.parquet(split).where(F.col("batch") == batch).groupBy("id").agg(*state_aggregates(profile))
-        if state_path is None:
-            merged = delta
-            catalogue = tables.catalogue
-        else:
-            merged = spark.read.parquet(state_path).unionByName(delta).groupBy("id").agg(*merge_aggregates(profile))
-            catalogue = spark.read.parquet(catalogue_path)
+        names = gazetteer_last_per_name(load_gazetteer(spark, tables.base))
+        countries = _city_lookup(spark, tables, names, root, profile)
+        # One pass over the feed splits the pending lines by batch and reduces each to its products' state.
+        split = f"{root}/pending/{uuid.uuid4().hex[:12]}"
+        lines = tables.feed_lines.where(F.col("id").isNotNull()).join(batches, "delivery_id")
+        lines.groupBy("batch", "id").agg(*state_aggregates(profile)).write.partitionBy("batch").parquet(split)
+        changes = spark.read.parquet(split)
+    for batch in range(min((count + batch_size - 1) // batch_size, count if stop_after is None else stop_after)):
+        delta = changes.where(F.col("batch") == batch).drop("batch")
+        touched = store.touched(delta, "id")
+        merged = store.read("state", delta.schema, touched).unionByName(delta).groupBy("id").agg(*merge_aggregates(profile))
+        states = store.write("state", merged, "id")
+        new = spark.read.schema(delta.schema).parquet(states.first()["folder"]) if touched else delta
+        rows = catalogue_rows(finish_state(new.join(delta.select("id"), "id", "left_semi"), profile), tables.colour_terms, names, profile, countries)
+        catalogue = store.write("catalogue", upsert(store.read("catalogue", catalogue_schema, touched), rows), "product_key")
         version += 1
-        attempt = uuid.uuid4().hex[:12]
-        state_path = f"{root}/state/v{version}-{attempt}"
-        catalogue_path = f"{root}/catalogue/v{version}-{attempt}"
-        merged.write.parquet(state_path)
-        state = spark.read.parquet(state_path)
-        touched = state.join(delta.select("id"), "id", "left_semi")
-        rows = catalogue_rows(finish_state(touched, profile), tables.colour_terms, names, profile, countries)
-        upsert(catalogue, rows).write.parquet(catalogue_path)
-        record = batch_ids.select(
-            "delivery_id",
-            F.lit(version).alias("version"),
-            F.lit(state_path).alias("state_path"),
-            F.lit(catalogue_path).alias("catalogue_path"),
-        )
-        record.write.mode("append").parquet(f"{root}/commits")
-        applied += 1
-    if catalogue_path is None:
-        return tables.catalogue
-    return spark.read.parquet(catalogue_path)
+        store.commit(version, [states, catalogue], batches.where(F.col("batch") == batch).select("delivery_id"))
+    return store.read("catalogue", catalogue_schema)
 
 
 def resume_delivery_load(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:

@@ -21,7 +21,9 @@ from feedwright.operators.lookup import gazetteer_last_per_name
 from feedwright.operators.quality import late_lines
 from feedwright.operators.state import finish_state, merge_aggregates, state_aggregates
 from feedwright.profile import VEHICLE, Profile
+from feedwright.sources.buckets import BucketedTables
 from feedwright.sources.feed_json import parse_feed_json, quarantine_reason
+from feedwright.sources.tables import FEED_LINES
 
 
 def _commits(spark: SparkSession, path: str) -> DataFrame | None:
@@ -74,34 +76,32 @@ def run_to_end(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkp
 # ---------------------------------------------------------------- latest product state
 
 
-def _latest_version(spark: SparkSession, out: str) -> DataFrame | None:
-    done = _commits(spark, out)
-    last = done.orderBy(F.desc("batch_id")).first() if done is not None else None
-    return spark.read.parquet(last.folder) if last else None
-
-
-def stream_latest_state(lines: DataFrame, out: str, checkpoint: str, profile: Profile = VEHICLE) -> None:
+def stream_latest_state(lines: DataFrame, out: str, checkpoint: str, profile: Profile = VEHICLE, buckets: int = 64) -> None:
     """Keep the wide state of every product as lines arrive.
 
     Each batch is reduced to one partial state per product (maxima over
-    arrival order) and merged with the table of the batch before; the result
-    is the new table, with one row per product. Nothing is kept in a state store.
+    arrival order) and merged with the stored state. That lies in buckets by
+    product, and a batch reads and writes only those of its own products. The
+    table has one row per product. Nothing is kept in a state store.
+    ``buckets`` must stay the same for one ``out``.
     """
 
-    def merge(batch: DataFrame) -> DataFrame:
-        delta = batch.where(F.col("id").isNotNull()).groupBy("id").agg(*state_aggregates(profile))
-        table = _latest_version(batch.sparkSession, out)
-        return delta if table is None else table.unionByName(delta).groupBy("id").agg(*merge_aggregates(profile))
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        store = BucketedTables(batch.sparkSession, out, buckets)
+        if store.records().where(F.col("item") == batch_id).limit(1).count():
+            return
+        delta = batch.where(F.col("id").isNotNull()).groupBy("id").agg(*state_aggregates(profile)).persist()
+        merged = store.read("state", delta.schema, store.touched(delta, "id")).unionByName(delta).groupBy("id").agg(*merge_aggregates(profile))
+        store.commit(batch_id, [store.write("state", merged, "id")], batch.sparkSession.range(batch_id, batch_id + 1))
+        delta.unpersist()
 
-    run_to_end(lines, _batch_writer(out, merge), checkpoint)
+    run_to_end(lines, merge, checkpoint)
 
 
 def current_state(spark: SparkSession, out: str, profile: Profile = VEHICLE) -> DataFrame:
-    """The state table of the last committed batch."""
-    table = _latest_version(spark, out)
-    if table is None:
-        raise ValueError(f"no batch has been committed at {out}")
-    return finish_state(table, profile)
+    """The state of every product after the last committed batch."""
+    empty = spark.createDataFrame([], FEED_LINES).groupBy("id").agg(*state_aggregates(profile))
+    return finish_state(BucketedTables(spark, out).read("state", empty.schema), profile)
 
 
 # ---------------------------------------------------------------- hourly counts

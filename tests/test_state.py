@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from feedwright import oracle
 from feedwright.plans import analytics, catalogue_load, jobs, stream_jobs
 from feedwright.profile import VEHICLE_ATTRIBUTES
+from feedwright.sources.buckets import BucketedTables
 from feedwright.sources.tables import Tables
 from feedwright.sources.workspace import fresh_folder
 
@@ -33,8 +34,8 @@ def test_resume_with_stops_equals_upsert(spark, odd):
     got = catalogue_load.load_deliveries(spark, t, root, batch_size=4)
     assert spark_rows(got) == want
     # A finished load skips every recorded delivery.
-    commits = spark.read.parquet(f"{root}/commits")
-    assert commits.count() == commits.select("delivery_id").distinct().count()
+    applied = spark.read.parquet(f"{root}/commits").where("item IS NOT NULL")
+    assert applied.count() == applied.select("item").distinct().count() == t.deliveries.where("landing = 'parsed'").count()
     assert spark_rows(catalogue_load.load_deliveries(spark, t, root)) == want
 
 
@@ -51,6 +52,31 @@ def test_load_goes_on_when_new_deliveries_land(spark, odd):
     assert spark_rows(catalogue_load.load_deliveries(spark, t, root)) == want
 
 
+def test_a_load_writes_only_buckets_of_its_products(spark, odd):
+    t, root = Tables(spark, odd), fresh_folder(spark, "bucket-test")
+    catalogue_load.load_deliveries(spark, t, root, batch_size=1, stop_after=2, buckets=500)
+    records = spark.read.parquet(f"{root}/commits")
+    first = t.deliveries.where("landing = 'parsed'").orderBy("received_at", "delivery_id").first().delivery_id
+    products = t.feed_lines.where((F.col("delivery_id") == first) & F.col("id").isNotNull()).select("id").distinct().count()
+    written = {(r.version, r.table): r["count"] for r in records.where("table IS NOT NULL").groupBy("version", "table").count().collect()}
+    assert 0 < written[2, "catalogue"] == written[2, "state"] <= products < written[1, "catalogue"]
+
+
+def test_an_update_without_its_record_is_never_read(spark):
+    store = BucketedTables(spark, fresh_folder(spark, "tables-test"), 8)
+    rows = lambda *pairs: spark.createDataFrame(list(pairs), "k string, v long")
+    schema = rows().schema
+    assert store.read("t", schema).count() == 0 and store.version() == 0
+    store.commit(1, [store.write("t", rows(*((str(i), i) for i in range(50))), "k")])
+    store.write("t", rows(("1", 100)), "k")  # stops before its record
+    assert sorted(r.v for r in store.read("t", schema).collect()) == list(range(50))
+    touched = store.touched(rows(("1", 0)), "k")
+    changed = store.read("t", schema, touched).withColumn("v", F.col("v") + 1000)
+    store.commit(2, [store.write("t", changed, "k")])
+    assert len(touched) == 1 and store.read("t", schema).count() == 50
+    assert store.read("t", schema).where("v >= 1000").count() == changed.count() > 0
+
+
 def test_streamed_state_equals_batch_state(spark, odd):
     assert spark_rows(stream_jobs.stream_latest_product_state(spark, odd)) == spark_rows(jobs.latest_product_state(spark, odd))
 
