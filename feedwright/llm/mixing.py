@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwright.llm.repeats import id_type
+from feedwright.llm.rolling import slices
 from feedwright.sources.workspace import fresh_folder
 
 _SLOTS_AT_ONCE = 1 << 16
@@ -37,7 +38,7 @@ def sized_documents(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, sums = TaskContext.get().partitionId(), {}
-        for batch in batches:
+        for batch in slices(batches):
             sizes, before = [], []
             for source, text in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
                 sizes.append(len((text or "").encode("utf-8", "surrogatepass").split()))
@@ -172,7 +173,7 @@ class Mix:
         size = self.block
 
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in slices(batches):
                 rows = []
                 for doc, text, number, start in zip(*(c.to_pylist() for c in batch.columns)):
                     raw = text.encode("utf-8", "surrogatepass")

@@ -23,10 +23,12 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from feedwright.llm.rolling import slices
 from feedwright.sources.workspace import fresh_folder
 
 _SPACE = b" \t\n\r\x0b\x0c"
@@ -62,15 +64,20 @@ def count_text(text: str) -> tuple[int, ...]:
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        counts = np.array([count_text(t or "") for t in batch.column(0).to_pylist()], np.int64).reshape(-1, len(_COUNTS))
-        yield pa.RecordBatch.from_arrays([*batch.columns[1:], *(pa.array(counts[:, i]) for i in range(len(_COUNTS)))], [*batch.schema.names[1:], *_COUNTS])
+    """Adds the counts; the text is a column or, in whole documents, a field of ``document``."""
+    for batch in slices(batches):
+        names = batch.schema.names
+        whole = "document" in names
+        texts = pc.struct_field(batch.column("document"), "text").cast(pa.string()) if whole else batch.column("text")
+        counts = np.array([count_text(t or "") for t in texts.to_pylist()], np.int64).reshape(-1, len(_COUNTS))
+        own = [name for name in names if name != "text"]
+        yield pa.RecordBatch.from_arrays([*map(batch.column, own), *(pa.array(counts[:, i]) for i in range(len(_COUNTS)))], [*own, *_COUNTS])
 
 
 def measure_texts(docs: DataFrame, whole: bool = False) -> DataFrame:
     """One row of counts per document; with ``whole``, its row of ``docs`` comes along as ``document``."""
-    row = [F.struct(*(docs[c] for c in docs.columns)).alias("document")] if whole else []
-    chosen = docs.select(F.col("text").cast("string").alias("text"), "doc_id", "lang", "source", *row)
+    text = F.struct(*(docs[c] for c in docs.columns)).alias("document") if whole else F.col("text").cast("string").alias("text")
+    chosen = docs.select("doc_id", "lang", "source", text)
     schema = chosen.drop("text").schema
     for name in _COUNTS:
         schema = schema.add(name, "long")

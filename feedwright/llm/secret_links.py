@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedwright.llm.rolling import slices
+
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
@@ -124,7 +126,7 @@ def mask_secrets(docs: DataFrame, scope: int = 300) -> DataFrame:
     the table has it. Other columns and the number of rows stay as they are."""
 
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             yield replace_texts(batch, [mask_text(t, scope) for t in batch.column("text").to_pylist()])
 
     return docs.mapInArrow(mask, docs.schema)
