@@ -10,7 +10,8 @@ of all committed batches.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -172,11 +173,24 @@ def stream_quarantine(raw: DataFrame, out: str, checkpoint: str) -> None:
 
 # ---------------------------------------------------------------- dedup and late lines
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams that start inside keep their state in RocksDB, so it may outgrow the memory of the executors."""
+    before = spark.conf.get(_STATE_STORE, None)
+    spark.conf.set(_STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(_STATE_STORE, before) if before else spark.conf.unset(_STATE_STORE)
+
 
 def stream_dedup(lines: DataFrame, out: str, checkpoint: str, watermark: str | None = None) -> None:
     """Emit each exact line content the first time it is seen.
 
-    The state holds a SHA-256 hash per distinct line, not the line itself.
+    The state holds a SHA-256 hash per distinct line, not the line itself, and lies on disk.
     Without ``watermark`` it is kept for good (exact under
     any arrival order). With one (on ``received_at``) state older than the
     delay is dropped; a repeat always shares its original's ``received_at``.
@@ -184,7 +198,8 @@ def stream_dedup(lines: DataFrame, out: str, checkpoint: str, watermark: str | N
     src = lines.withWatermark("received_at", watermark) if watermark else lines
     content = F.to_json(F.struct(*(F.col(c).cast("string").alias(c) for c in lines.columns)))
     first = src.withColumn("line_hash", F.unhex(F.sha2(content, 256))).dropDuplicates(["line_hash", *(["received_at"] if watermark else [])])
-    run_to_end(first.drop("line_hash"), _batch_writer(out), checkpoint)
+    with state_on_disk(lines.sparkSession):
+        run_to_end(first.drop("line_hash"), _batch_writer(out), checkpoint)
 
 
 def stream_late_lines(lines: DataFrame, out: str, checkpoint: str, hours: float = 24.0) -> None:

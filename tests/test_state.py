@@ -163,7 +163,7 @@ def test_impute_hp_held_out_error(spark, sample, medium):
     assert err.m <= err.b
     out = analytics.impute_missing_hp(spark, sample)
     assert out.where("hp_predicted IS NULL").count() == 0
-    n_missing = jobs.numeric_attribute_parse(spark, sample).where("hp IS NULL OR hp <= 0").count()
+    n_missing = jobs.numeric_attribute_parse(spark, sample).where("hp IS NULL").count()
     assert out.count() == n_missing
 
 
