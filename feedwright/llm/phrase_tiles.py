@@ -3,9 +3,10 @@
 Words get ids in order of their frequency, and texts are stored as ids. A
 phrase is counted as a pair: its words but the last, and the last one. Pairs of
 frequent parts fall into a square tile of direct addresses, counted with a
-dense ``bincount``. All others are counted as sorted coordinates. Pairs that
-reach the limit are ranked again and form the left parts of the next longer
-phrases, so each round counts only phrases whose two shorter parts are frequent.
+dense ``bincount``. All others are counted as sorted coordinates. Tasks exchange
+their counts as compressed runs of coordinates, dealt to tiles by hash, and each tile
+adds up its own. Pairs that reach the limit are ranked again and form the left parts of
+the next longer phrases, so each round counts only phrases whose two shorter parts are frequent.
 
 Tables sent to the tasks have a fixed size. Where a corpus has more frequent
 words than the table holds, phrases with a word outside it are counted by their
@@ -18,12 +19,14 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwright.llm.frequent import least_count
+from feedwright.llm.rolling import mix
 from feedwright.sources.workspace import fresh_folder
 
 LONGEST = 4
@@ -34,8 +37,8 @@ _BITS = 20
 SIDE = 1024
 #: Words that a task looks at, and pairs outside the tile that it holds before it counts them.
 _AT_ONCE, _HELD = 1 << 18, 1 << 20
-#: Rows of a batch that a task hands back.
-_ROWS = 1 << 16
+#: Words of the corpus for each tile of exchanged counts; a tile never holds more pairs than that.
+_PER_TILE = 1 << 21
 #: Marks the end of a piece; no UTF-8 text has this byte.
 _END = b"\xff"
 _BYTES = bytes(ord(_END) if chr(b) in ".,;:!?\n\v\f\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -88,24 +91,46 @@ def _ranks(table: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return np.where(table[0][at] == codes, table[1][at], -1)
 
 
-def count_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct pairs of ``left`` and ``right`` in sorted order, and how often each occurs."""
+def count_pairs(left: np.ndarray, right: np.ndarray, n: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs of ``left`` and ``right`` in sorted order, and how often each occurs.
+
+    ``n`` tells how often each given pair counts; once by default.
+    """
     order = np.lexsort((right, left))
     left, right = left[order], right[order]
     new = np.flatnonzero(np.concatenate([[True], (left[1:] != left[:-1]) | (right[1:] != right[:-1])])[: len(left)])
-    return left[new], right[new], np.diff(np.append(new, len(left)))
+    sums = np.diff(np.append(new, len(left))) if n is None else np.add.reduceat(n[order], new) if len(new) else n
+    return left[new], right[new], sums
+
+
+def pack(left: np.ndarray, right: np.ndarray, n: np.ndarray) -> bytes:
+    """Counted pairs in sorted order, compressed: equal places of all numbers lie side by side."""
+    numbers = np.stack([np.diff(left, prepend=0), right, n]).astype("<i8")
+    return pa.compress(np.ascontiguousarray(numbers.view(np.uint8).reshape(3, -1, 8).transpose(0, 2, 1)), codec="zstd", asbytes=True)
 
 
-def _count_phrases(encoded: DataFrame, size: int, table: np.ndarray, whole: bool) -> DataFrame:
-    """``left`` (code of the first words), ``right`` (id of the last) and ``n`` of phrases of ``size`` words.
+def unpack(pairs: int, packed: bytes) -> np.ndarray:
+    """The rows ``left``, ``right`` and ``n`` that ``pack`` was given."""
+    places = np.frombuffer(pa.decompress(packed, decompressed_size=24 * pairs, codec="zstd", asbytes=True), np.uint8)
+    numbers = np.ascontiguousarray(places.reshape(3, 8, pairs).transpose(0, 2, 1)).view("<i8").reshape(3, pairs)
+    return np.stack([np.cumsum(numbers[0]), numbers[1], numbers[2]])
+
+
+def _count_phrases(encoded: DataFrame, size: int, table: np.ndarray, whole: bool, least: int, tiles: int) -> DataFrame:
+    """``left`` (code of the first words), ``right`` (id of the last) and ``n`` of the phrases
+    of ``size`` words that occur ``least`` times or more.
 
     ``table`` has the frequent phrases one word shorter; ``whole`` says that it has all of them.
     """
     by_rank = table[0][np.argsort(table[1])]
 
-    def made(*columns: np.ndarray) -> Iterator[pa.RecordBatch]:
-        for at in range(0, len(columns[0]), _ROWS):
-            yield pa.RecordBatch.from_arrays([pa.array(c[at : at + _ROWS].astype(np.int64)) for c in columns], ["left", "right", "n"])
+    def made(left: np.ndarray, right: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
+        tile = (mix(mix(left.astype(np.uint64)) + right.astype(np.uint64)) % np.uint64(tiles)).astype(np.int32)
+        order = np.argsort(tile, kind="stable")
+        names, starts = np.unique(tile[order], return_index=True)
+        parts = np.split(order, starts[1:])
+        packed = pa.array([pack(left[p], right[p], n[p]) for p in parts if len(p)], pa.binary())
+        yield pa.RecordBatch.from_arrays([pa.array(names), pa.array([len(p) for p in parts if len(p)], pa.int32()), packed], ["tile", "pairs", "packed"])
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
@@ -114,7 +139,7 @@ def _count_phrases(encoded: DataFrame, size: int, table: np.ndarray, whole: bool
                 yield ids[at : at + _AT_ONCE + size - 1].astype(np.int64)  # with the rest of the last phrase
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile, others = np.zeros(SIDE * SIDE, np.int64), []
+        dense_tile, others = np.zeros(SIDE * SIDE, np.int64), []
         for words in parts(batches):
             windows = max(0, len(words) - size + 1)
             known = words[:windows] >= 0
@@ -129,17 +154,23 @@ def _count_phrases(encoded: DataFrame, size: int, table: np.ndarray, whole: bool
                 frequent = (rank >= 0) & (_ranks(table, (code << _BITS & ((1 << _BITS * (size - 1)) - 1)) | right) >= 0)
                 code, right, rank = code[frequent], right[frequent], rank[frequent]
             dense = (rank >= 0) & (rank < SIDE) & (right < SIDE)
-            tile += np.bincount(rank[dense] * SIDE + right[dense], minlength=SIDE * SIDE)
+            dense_tile += np.bincount(rank[dense] * SIDE + right[dense], minlength=SIDE * SIDE)
             others.append((code[~dense], right[~dense]))
             if sum(len(o[0]) for o in others) > _HELD:
                 yield from made(*count_pairs(*map(np.concatenate, zip(*others))))
                 others = []
         if others:
             yield from made(*count_pairs(*map(np.concatenate, zip(*others))))
-        full = np.flatnonzero(tile)
-        yield from made(by_rank[full // SIDE], full % SIDE, tile[full])
+        full = np.flatnonzero(dense_tile)
+        yield from made(*count_pairs(by_rank[full // SIDE], full % SIDE, dense_tile[full]))
+
+    def add_up(tile: pd.DataFrame) -> pd.DataFrame:
+        left, right, n = count_pairs(*np.concatenate([unpack(*row) for row in zip(tile["pairs"], tile["packed"])], axis=1))
+        enough = n >= least
+        return pd.DataFrame({"left": left[enough], "right": right[enough], "n": n[enough]})
 
-    return encoded.mapInArrow(count, "left bigint, right bigint, n bigint").groupBy("left", "right").agg(F.sum("n").alias("n"))
+    exchanged = encoded.mapInArrow(count, "tile int, pairs int, packed binary")
+    return exchanged.groupBy("tile").applyInPandas(add_up, "left bigint, right bigint, n bigint")
 
 
 def _spelled_out(docs: DataFrame, ids: dict[tuple[str, bytes], int]) -> DataFrame:
@@ -182,6 +213,7 @@ def frequent_phrases(docs: DataFrame, least: int, folder: str) -> tuple[DataFram
     found = [words.where(F.col("n") >= least).select("lang", F.col("word").alias("phrase"), F.lit(1).alias("size"), "n")]
     encoded = kept(_encode(docs, ids), "ids")
     table, whole = np.array([np.arange(len(ids)), np.arange(len(ids))], np.int64), True
+    tiles = 1 + (words.agg(F.sum("n")).first()[0] or 0) // _PER_TILE
 
     def spell(size: int):
         def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,7 +226,7 @@ def frequent_phrases(docs: DataFrame, least: int, folder: str) -> tuple[DataFram
         return rows
 
     for size in range(2, LONGEST + 1):
-        counted = kept(_count_phrases(encoded, size, table, whole).where(F.col("n") >= least), f"phrases{size}")
+        counted = kept(_count_phrases(encoded, size, table, whole, least, tiles), f"phrases{size}")
         found.append(counted.mapInArrow(spell(size), "lang string, phrase binary, size int, n bigint"))
         if size < LONGEST:
             limit_here = least_count(counted, least, TABLE)
