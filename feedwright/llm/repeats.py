@@ -18,6 +18,7 @@ by a hash of its own, so that no group grows with the corpus.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -44,13 +45,21 @@ def stored_texts(docs: DataFrame, folder: str) -> DataFrame:
 
     Rows that agree in ``doc_id`` and text are one document. Others never are,
     and each row without a ``doc_id`` is a document of its own. The table is
-    written once, so that all who read it see the same keys.
+    written once, so that all who read it see the same keys. It lies in buckets by
+    ``document``, one for each shuffle partition, so that joins with findings
+    don't send the texts over the network again.
     """
+    spark = docs.sparkSession
+    buckets = min(int(spark.conf.get(name)) for name in ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets"))
     text = F.col("text").cast("string")
     hashed = F.xxhash64("doc_id", text).bitwiseOR(F.lit(-(1 << 63)))  # negative, unlike row numbers
     key = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()).otherwise(hashed)
-    docs.select("doc_id", text.alias("text"), key.alias("document")).write.parquet(f"{folder}/texts")
-    return docs.sparkSession.read.parquet(f"{folder}/texts")
+    keyed = docs.select("doc_id", text.alias("text"), key.alias("document")).repartition(buckets, "document")
+    name = f"texts_{uuid.uuid4().hex}"
+    keyed.write.bucketBy(buckets, "document").option("path", f"{folder}/texts").saveAsTable(name)
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # only the name: the files lie at a path of their own
+    return stored
 
 
 def _merge_copies(found: dict[str, np.ndarray], place: np.ndarray) -> None:
