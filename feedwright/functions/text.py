@@ -85,3 +85,8 @@ def map_values(col: Column, mapping: dict) -> Column:
     for k, v in mapping.items():
         pairs += [F.lit(k), F.lit(v)]
     return F.try_element_at(F.create_map(*pairs), col)
+
+
+def quoted_items(col: Column) -> Column:
+    """The distinct, non-empty texts inside double quotes, which pair up from the left."""
+    return F.array_distinct(F.filter(F.regexp_extract_all(col, F.lit('"([^"]*)"'), 1), lambda item: item != ""))

@@ -147,6 +147,28 @@ def upsert(catalogue: DataFrame, rows: DataFrame, key: str = "product_key") -> D
     return kept.select(*CATALOGUE_COLUMNS).unionByName(rows.select(*CATALOGUE_COLUMNS))
 
 
+def lines_without(feed: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """``feed`` without the lines of ``deliveries`` (one column ``delivery_id``)."""
+    return feed.join(deliveries, "delivery_id", "left_anti").select(*feed.columns)
+
+
+def products_of(feed: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """``product_key`` of every product with a line in ``deliveries``."""
+    lines = feed.where(F.col("id").isNotNull()).join(deliveries, "delivery_id", "left_semi")
+    return lines.select(F.col("id").alias("product_key")).distinct()
+
+
+def withdraw(published: DataFrame, before: DataFrame, affected: DataFrame, rows: DataFrame, key: str = "product_key") -> DataFrame:
+    """``published`` with the ``affected`` products as if some deliveries had never come.
+
+    They follow ``rows``, made from their other deliveries. A product without any
+    returns to its row in ``before``, the table from before all deliveries, or disappears.
+    """
+    untouched = published.join(affected, key, "left_anti")
+    restored = upsert(before.join(affected, key, "left_semi"), rows, key)
+    return untouched.select(*CATALOGUE_COLUMNS).unionByName(restored)
+
+
 def catalogue_changes(catalogue: DataFrame, rows: DataFrame, key: str = "product_key") -> DataFrame:
     """Classify each product as new, gone, changed or same, with the changed columns."""
     c = catalogue.select(key, *[F.col(x).alias(f"c_{x}") for x in COMPARED], F.lit(True).alias("in_cat"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import dataclasses
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from feedwright.functions.text import (
     flag_threshold,
     map_values,
     parse_strict_int,
+    quoted_items,
     split_value_unit,
     strip_marker,
     tag_contains,
@@ -28,6 +30,7 @@ from feedwright.operators import reshape
 from feedwright.operators import state as _state
 from feedwright.operators.fuzzy import best_matches, city_probes, lookup_country, review_fuzzy_matches, similarity_join
 from feedwright.operators.lookup import gazetteer_last_per_name, lookup_exact, translate_column
+from feedwright.operators.suggest import source_values, suggest_columns, suggest_terms
 from feedwright.plans.stages import (
     city_countries,
     resolve_stage,
@@ -440,6 +443,53 @@ def load_all_deliveries(spark: SparkSession, base: str, out: str | None = None)
     return spark.read.parquet(f"{out}/catalogue")
 
 
+def withdraw_deliveries(
+    spark: SparkSession, base: str, deliveries: Sequence[int] | None = None, published: str | None = None, out: str | None = None
+) -> DataFrame:
+    """Take deliveries back out of the published catalogue and write the corrected table.
+
+    ``deliveries`` are the ids to withdraw; by default, parsed deliveries whose line count
+    differs from the declared one. ``published`` is the output folder of an earlier
+    withdrawal to go on from: its deliveries stay withdrawn. Without it, the published
+    table is :func:`upsert_catalogue`. Only products with a line in a withdrawn delivery
+    are computed again.
+    """
+    out = out or fresh_folder(spark, "withdrawn")
+    t = Tables(spark, base)
+    if deliveries is None:
+        parsed = t.deliveries.where(F.col("landing") == "parsed")
+        chosen = _quality.delivery_reconciliation(parsed, t.feed_lines, t.feed_json).where(F.col("status") == "mismatch").select("delivery_id")
+    else:
+        chosen = spark.createDataFrame([(d,) for d in deliveries], "delivery_id bigint")
+    if published is not None:
+        chosen = chosen.unionByName(spark.read.parquet(f"{published}/deliveries"))
+    chosen.distinct().write.parquet(f"{out}/deliveries")
+    gone = spark.read.parquet(f"{out}/deliveries")
+    current = upsert_catalogue(spark, base) if published is None else spark.read.parquet(f"{published}/catalogue")
+    affected = _stored(spark, _state.products_of(t.feed_lines, gone), "affected_products")
+    others = _state.lines_without(t.feed_lines, gone).join(affected, F.col("id") == F.col("product_key"), "left_semi")
+    _state.withdraw(current, t.catalogue, affected, _candidate_rows(spark, base, others)).write.parquet(f"{out}/catalogue")
+    return spark.read.parquet(f"{out}/catalogue")
+
+
+def extract_equipment(spark: SparkSession, base: str) -> DataFrame:
+    """Every item of each product's quoted equipment list, to filter the catalogue by."""
+    state = _state.latest_product_state(Tables(spark, base).feed_lines, P)
+    return state.select("id", F.explode(quoted_items(F.col(P.equipment_column))).alias("item"))
+
+
+def suggest_column_mapping(spark: SparkSession, base: str) -> DataFrame:
+    """Draft which feed column fills which target column, from products already published."""
+    t = Tables(spark, base)
+    return suggest_columns(source_values(t.feed_lines, P.header, P.fill), t.catalogue)
+
+
+def suggest_term_translations(spark: SparkSession, base: str) -> DataFrame:
+    """Target terms for unknown colours and conditions, from products already published."""
+    t = Tables(spark, base)
+    return suggest_terms(_state.latest_product_state(t.feed_lines, P), t.catalogue, t.colour_terms, P)
+
+
 def catalogue_price_request_changes(spark: SparkSession, base: str) -> DataFrame:
     """Deliveries that flip a product's price-on-request flag, with the horsepower texts behind each flip."""
     flips = _state.flag_flips(Tables(spark, base).feed_lines, P.flag_source, P.flag_limit)

@@ -132,6 +132,8 @@ class Profile:
     condition_column: str = "ConditionTypeText"
     condition_output: str = "condition"
     conditions: dict = field(default_factory=lambda: dict(VEHICLE_CONDITIONS))
+    # Quoted list of equipment items.
+    equipment_column: str = "Properties"
     # Conformance to the target schema.
     renames: dict = field(default_factory=lambda: dict(VEHICLE_RENAMES))
     drops: tuple[str, ...] = VEHICLE_DROPS
