@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from feedwright.llm import phrase_tiles, shingle_join, turn_repair
@@ -117,6 +118,7 @@ def plain_collocations(docs, least, top, inside):
 def test_collocations_equal_plain_counts(spark, monkeypatch, table, side):
     monkeypatch.setattr(phrase_tiles, "TABLE", table)
     monkeypatch.setattr(phrase_tiles, "SIDE", side)
+    monkeypatch.setattr(phrase_tiles, "_PER_TILE", 500)
     r = random.Random(3)
     words = ["The", "of", "Über", "na", "été", "dog", "#1", "run", "new york city hall", "x\x00y"]
     docs = [(r.choice(["en", "de", None]), "".join(r.choice(words) + r.choice("     \t.\n") for _ in range(r.randrange(60)))) for _ in range(150)]
@@ -126,6 +128,18 @@ def test_collocations_equal_plain_counts(spark, monkeypatch, table, side):
     assert got == plain_collocations(docs, 6, 25, 80)
 
 
+def test_packed_counts_read_back():
+    r = np.random.default_rng(5)
+    left, right = r.integers(0, 1 << 60, 500), r.integers(0, 9, 500)
+    counted = phrase_tiles.count_pairs(np.append(left, left[:200]), np.append(right, right[:200]))
+    assert counted[2].sum() == 700 and counted[2].max() >= 2
+    assert np.array_equal(phrase_tiles.unpack(len(counted[0]), phrase_tiles.pack(*counted)), np.stack(counted))
+    twice = phrase_tiles.count_pairs(*(np.append(c, c) for c in counted))
+    assert all(np.array_equal(a, b) for a, b in zip(twice, (*counted[:2], 2 * counted[2])))
+    empty = np.zeros(0, np.int64)
+    assert [len(c) for c in phrase_tiles.count_pairs(empty, empty, empty)] == [0, 0, 0]
+
+
 def plain_components(texts, shingle, percent):
     sets = []
     for text in texts:
