@@ -4,13 +4,14 @@ The probability of a word is that of its class after the words before it,
 times its share of the class. The class comes from a softmax over hashed
 features of the context: the previous word (an n-gram feature), the one before
 that (a skip feature), and both together. Shares within a class come from
-smoothed word counts.
+smoothed word counts and from features of whole word pairs (``word_pairs``),
+whose number grows with the corpus.
 
-Contexts are coded by the commonest words and by word endings, so the counts of
-all training contexts fit a table of fixed size. Each round of training reads
-that table in parallel, adds up gradients of all parts and updates the weights;
-every training word weighs in, however large the corpus. Scoring looks up whole
-batches of coded texts at once.
+For the classes, contexts are coded by the commonest words and by word endings,
+so the counts of all training contexts fit a table of fixed size. Each round of
+training reads that table in parallel, adds up gradients of all parts and
+updates the weights; every training word weighs in, however large the corpus.
+Scoring looks up whole batches of coded texts at once.
 
 Word counts are exact. Common words, up to a fixed number, are broadcast with
 their counts. The others are joined, and as none of them is common, no join
@@ -24,11 +25,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.llm.repeats import id_type
-from feedwright.llm.rolling import LOWER, blocks, mix, running_hash, span_hash, symbols, word_spans
+from feedwright.llm.rolling import LOWER, blocks, mix, running_hash, slices, span_hash, symbols, word_spans
+from feedwright.llm.word_pairs import MOST_SLICES, SLICE_TOKENS, SLOTS, fit_pairs, pair_gains, slots_of, token_lists
 from feedwright.sources.workspace import fresh_folder
 
 #: Words with counts that every task gets, at most.
@@ -84,13 +87,22 @@ def count_words(docs: DataFrame, learn: Column) -> DataFrame:
 
 @dataclass
 class Lexicon:
-    """The common words in order of their hashes, with counts and context codes."""
+    """The common words in order of their hashes, and what is known of word ids.
+
+    Ids number the common words by falling counts, from 0 for the end of a
+    text. Any other word has the id of its ending, after those of the common words.
+    """
 
     words: np.ndarray
     logs: np.ndarray
-    codes: np.ndarray
+    ids: np.ndarray
+    codes: np.ndarray  # of each id
     classes: np.ndarray  # of each code
     priors: np.ndarray  # log10 of 1 / (all counts of a class, smoothed)
+    shares: np.ndarray  # of each class's slots
+
+    def __post_init__(self) -> None:
+        self.classes_by_id = self.classes[self.codes]
 
     def look_up(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
@@ -106,23 +118,26 @@ def make_lexicon(counts: DataFrame, least: int) -> Lexicon:
     common = counts.where(F.col("count") >= least).toArrow()
     words = common["word"].to_numpy().view(np.uint64)
     order = np.argsort(words)
-    words, endings, numbers = words[order], common["ending"].to_numpy()[order], common["count"].to_numpy()[order]
+    words, endings, numbers = words[order], common["ending"].to_numpy()[order].astype(np.int64), common["count"].to_numpy()[order]
     if not len(words):
         words, endings, numbers = np.array([END]), np.zeros(1, np.int64), np.zeros(1, np.int64)
-    rank = np.lexsort((words, -numbers, words != END))[:OWN]  # the end of a text has code 0
-    codes = OWN + endings.astype(np.int64)
-    codes[rank] = np.arange(len(rank))
-    classes = np.concatenate([np.arange(OWN), np.arange(ENDINGS)])
+    rank = np.lexsort((words, -numbers, words != END))  # the end of a text has id 0
+    ids = np.empty(len(rank), np.int64)
+    ids[rank] = np.arange(len(rank))
+    codes = OWN + np.concatenate([endings[rank], np.arange(ENDINGS)])
+    own = min(OWN, len(rank))
+    codes[:own] = np.arange(own)
+    classes = np.concatenate([np.arange(OWN), _ending_class(np.arange(ENDINGS))])
     classes[OWN_CLASSES:OWN] = OWN_CLASSES
-    classes[OWN:] = _ending_class(np.arange(ENDINGS))
-    classes[OWN_CLASSES : len(rank)] = _ending_class(endings[rank[OWN_CLASSES:]].astype(np.int64))
-    mass = np.ones(CLASSES)  # each class can also hold a word never seen
-    for ending, total in counts.groupBy("ending").agg(F.sum(F.col("count") + 1)).collect():
-        mass[_ending_class(np.int64(ending))] += total
-    own = rank[:OWN_CLASSES]
-    np.subtract.at(mass, _ending_class(endings[own].astype(np.int64)), numbers[own] + 1)
-    mass[: len(own)] += numbers[own] + 1
-    return Lexicon(words, np.log10(numbers + 1.0), codes, classes, -np.log10(np.maximum(mass, 1)))
+    classes[OWN_CLASSES:own] = _ending_class(endings[rank[OWN_CLASSES:own]])
+    others = np.ones(ENDINGS)  # each ending can also have a word never seen
+    for ending, total in counts.groupBy("ending").agg(F.sum(F.col("count") + 1)).collect():  # a row for each of the endings
+        others[ending] += total
+    np.subtract.at(others, endings, np.where(numbers > 0, numbers + 1, 0))
+    mass = np.zeros((CLASSES, SLOTS))
+    np.add.at(mass, (classes[codes], slots_of(np.arange(len(codes)))), np.concatenate([numbers[rank] + 1, others]))
+    totals = np.maximum(mass.sum(axis=1), 1)
+    return Lexicon(words, np.log10(numbers + 1.0), ids, codes, classes, -np.log10(totals), mass / totals[:, None])
 
 
 def contexts_of(codes: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -171,15 +186,14 @@ class Softmax:
             w += np.log((observed + prior) / (expected + prior)) / len(self.weights)
 
 
-def count_contexts(coded: DataFrame, classes: np.ndarray) -> DataFrame:
-    """``context`` and ``counts`` (of each class after it) over coded texts."""
+def count_contexts(coded: DataFrame, lexicon: Broadcast) -> DataFrame:
+    """``context`` and ``counts`` (of each class after it) over texts in ``coded.ids``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.zeros(CONTEXTS * CLASSES, np.int64)
-        for batch in batches:
-            for row in batch.column(0):
-                codes = np.frombuffer(row.as_py(), np.uint8).astype(np.int64)
-                np.add.at(cells, contexts_of(codes, np.array([0, len(codes)])) * CLASSES + classes[codes], 1)
+        for batch in slices(batches):
+            ids, first = token_lists(batch.column(0))
+            np.add.at(cells, contexts_of(lexicon.value.codes[ids], first) * CLASSES + lexicon.value.classes_by_id[ids], 1)
         yield rows(cells.reshape(CONTEXTS, CLASSES))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,7 +208,7 @@ def count_contexts(coded: DataFrame, classes: np.ndarray) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), lists], ["context", "counts"])
 
     schema = "context int, counts array<bigint>"
-    return coded.mapInArrow(count, schema).repartition("context").mapInArrow(add, schema)
+    return coded.select("ids").mapInArrow(count, schema).repartition("context").mapInArrow(add, schema)
 
 
 def train(contexts: DataFrame, rounds: int, prior: float = 4.0) -> Softmax:
@@ -260,44 +274,44 @@ def score_texts(docs: DataFrame, learn: Column, rounds: int = 16) -> DataFrame:
                 known = shared.value
                 words, endings, first = tokens(data, bounds)
                 at, common = known.look_up(words)
-                codes = np.where(common, known.codes[at], OWN + endings).astype(np.uint8)
+                ids = np.where(common, known.ids[at], len(known.words) + endings).astype(np.int32)
                 logs = np.concatenate([[0], np.cumsum(np.where(common, known.logs[at], 0.0))])
                 seen = np.concatenate([[0], np.cumsum(common & (known.logs[at] > 0))])
                 rare = np.flatnonzero(~common)
                 offsets = pa.array(np.searchsorted(rare, first).astype(np.int32))
-                binary = pa.Array.from_buffers(pa.binary(), len(first) - 1, [None, pa.py_buffer(first.astype(np.int32).tobytes()), pa.py_buffer(codes.tobytes())])
                 columns = [batch.column(i).slice(row, len(first) - 1) for i in (0, 1)]
-                columns += [pa.array(np.diff(first)), pa.array(np.diff(seen[first])), pa.array(np.diff(logs[first])), binary]
+                columns += [pa.array(np.diff(first)), pa.array(np.diff(seen[first])), pa.array(np.diff(logs[first])), pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(ids))]
                 yield pa.RecordBatch.from_arrays(
-                    [*columns, pa.ListArray.from_arrays(offsets, pa.array(words[rare].view(np.int64)))], ["doc_id", "learnt", "n_tokens", "seen", "logs", "codes", "rare"]
+                    [*columns, pa.ListArray.from_arrays(offsets, pa.array(words[rare].view(np.int64)))], ["doc_id", "learnt", "n_tokens", "seen", "logs", "ids", "rare"]
                 )
 
     chosen = docs.select("doc_id", learn.alias("learnt"), F.col("text").cast("string").alias("text"))
-    coded = chosen.mapInArrow(encode, f"doc_id {id_type(docs)}, learnt boolean, n_tokens bigint, seen bigint, logs double, codes binary, rare array<bigint>")
+    coded = chosen.mapInArrow(encode, f"doc_id {id_type(docs)}, learnt boolean, n_tokens bigint, seen bigint, logs double, ids array<int>, rare array<bigint>")
     coded = kept(coded.withColumn("row", F.monotonically_increasing_id()), "coded")
-    model = context.broadcast(train(kept(count_contexts(coded.where("learnt").select("codes"), lexicon.classes), "contexts"), rounds))
+    learnt, parts = coded.where("learnt"), min(MOST_SLICES, train_tokens // SLICE_TOKENS + 1)
+    model = context.broadcast(train(kept(count_contexts(learnt, shared), "contexts"), rounds))
+    pairs = kept(fit_pairs(learnt, shared, OWN_CLASSES, parts), "pairs")
 
     def gain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, table = shared.value, None
-        for batch in batches:
+        for batch in slices(batches):
             if table is None:
                 pieces = [model.value.log_probabilities(np.arange(a, a + CODES)) for a in range(0, CONTEXTS, CODES)]
                 table = (np.concatenate(pieces) / np.log(10) + known.priors).astype(np.float32)
-            sums = []
-            for row in batch.column(1):
-                codes = np.frombuffer(row.as_py(), np.uint8).astype(np.int64)
-                sums.append(float(table[contexts_of(codes, np.array([0, len(codes)])), known.classes[codes]].sum(dtype=np.float64)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sums, pa.float64())], ["of", "classes"])
+            ids, first = token_lists(batch.column(1))
+            terms = table[contexts_of(known.codes[ids], first), known.classes_by_id[ids]]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.add.reduceat(terms, first[:-1], dtype=np.float64))], ["of", "gain"])
 
     rare = coded.select("row", F.explode("rare").alias("word"))
     looked_up = rare.join(counts.where(F.col("count") < least).select("word", "count"), "word", "left")
     rest = looked_up.groupBy(F.col("row").alias("rest_of")).agg(F.sum(F.log10(F.coalesce("count", F.lit(0)) + 1)).alias("rest"), F.count("count").alias("rest_seen"))
-    gains = coded.select("row", "codes").mapInArrow(gain, "of bigint, classes double")
+    gains = coded.select("row", "ids").mapInArrow(gain, "of bigint, gain double").union(pair_gains(coded, pairs, shared, OWN_CLASSES, parts))
+    gains = gains.groupBy("of").agg(F.sum("gain").alias("gain"))
     logs = F.col("logs") + F.coalesce("rest", F.lit(0.0))
     return (
-        coded.drop("codes", "rare").join(gains, F.col("row") == F.col("of")).join(rest, F.col("row") == F.col("rest_of"), "left")
+        coded.drop("ids", "rare").join(gains, F.col("row") == F.col("of")).join(rest, F.col("row") == F.col("rest_of"), "left")
         .select(
             "doc_id", "learnt", "n_tokens", (F.col("seen") + F.coalesce("rest_seen", F.lit(0))).alias("n_known"), F.lit(train_tokens).cast("bigint").alias("train_tokens"),
-            (logs - F.col("n_tokens") * float(np.log10(train_tokens + distinct + 1))).alias("base_score"), (logs + F.col("classes")).alias("score"),
+            (logs - F.col("n_tokens") * float(np.log10(train_tokens + distinct + 1))).alias("base_score"), (logs + F.col("gain")).alias("score"),
         )
     )
