@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -50,3 +51,24 @@ def test_pairs_do_not_cross_texts():
     together, _ = word_pairs.pair_keys(np.array([3, 4, 5, 3, 4]), np.array([0, 3]), classes, 32, 7)
     alone, _ = word_pairs.pair_keys(np.array([3, 4]), np.array([0]), classes, 32, 7)
     assert together[3:].tolist() == together[:2].tolist() == alone.tolist()
+
+
+def test_gains_from_many_slices_equal_a_direct_look_up(spark, monkeypatch):
+    monkeypatch.setattr(word_pairs, "RUN_TOKENS", 50)
+    r = np.random.default_rng(3)
+    texts = [(row << 33, [*np.minimum(r.geometric(0.2, size), 19).tolist(), 0]) for row, size in enumerate([0, 1, 400, *r.integers(0, 40, 60).tolist()])]
+    classes, shares = np.where(np.arange(20) < 3, 5, CLASS + np.arange(20) % 2), np.full((64, word_pairs.SLOTS), 1 / (word_pairs.SLOTS - 1))
+    shared = spark.sparkContext.broadcast(SimpleNamespace(classes_by_id=classes, shares=shares))
+    coded = spark.createDataFrame(texts, "row long, ids array<int>").repartition(3)
+    model = word_pairs.fit_pairs(coded, shared, 32, 5).cache()
+    got = Counter()
+    for found in word_pairs.pair_gains(coded, model, shared, 32, 5).collect():
+        got[found.of] += found.gain
+    learnt = model.orderBy("part").collect()
+    assert len(learnt) > 1
+    features = np.concatenate([word_pairs._read(m.part, m.features) for m in learnt])
+    gains = np.concatenate([np.frombuffer(m.gains, np.float32) for m in learnt])
+    for row, ids in texts:
+        keys, _ = word_pairs.pair_keys(np.array(ids), np.array([0]), classes, 32, 5)
+        assert got[row] == pytest.approx(word_pairs.look_up(keys, features, gains).sum(), abs=1e-6)
+    assert any(abs(g) > 0.01 for g in got.values())
