@@ -44,7 +44,7 @@ from feedwright.operators.reshape import q
 
 BIGRAM_MIN_THRESHOLD = 68
 #: Where the search for the best match stops on its way down to a lower threshold.
-SEARCH_LEVELS = (BIGRAM_MIN_THRESHOLD, 60)
+SEARCH_LEVELS = (93, 87, BIGRAM_MIN_THRESHOLD, 60)
 
 
 def _allowed_gap(threshold: int) -> int:
@@ -240,25 +240,26 @@ def _best_by_key(keys: DataFrame, features: DataFrame, rep: DataFrame, threshold
     )
 
 
-def best_matches(probes: DataFrame, candidates: DataFrame, threshold: int, probe_col: str = "city") -> DataFrame:
+def best_matches(probes: DataFrame, candidates: DataFrame, threshold: int, probe_col: str = "city", below: int = 101) -> DataFrame:
     """Best candidate per probe: highest score, then greatest ``ord``.
 
     ``candidates`` holds ``name``, ``ord`` and ``country_code``. Probes with no
     candidate at ``threshold`` or above are absent. Returns
     ``(city, name, country_code, score)``.
 
-    Low thresholds are reached in steps: probes are first matched at the
+    The threshold is reached in steps: probes are first matched at the
     higher ``SEARCH_LEVELS``, and only those with no candidate there go on to
     the next, much less selective one, since any candidate found at a higher
-    threshold beats everything below it.
+    threshold beats everything below it. So a probe that has a close name never
+    meets the many others that are merely similar. ``below`` leaves out the levels
+    from there on, for probes known to have no candidate that scores as much.
     """
     pk = with_key(probes.select(q(probe_col).alias("city")), "city")
     ck = with_key(candidates.select("name", "ord", "country_code"), "name")
     # Names sharing a key score alike, so the one with the greatest ord represents them.
     rep = ck.where(F.length("key") > 0).groupBy("key").agg(F.max(F.struct("ord", "name", "country_code")).alias("rep"))
-    stepwise = threshold < BIGRAM_MIN_THRESHOLD
-    if stepwise:  # every level reads them
-        rep = rep.checkpoint(eager=True)
+    levels = [*(t for t in SEARCH_LEVELS if threshold < t < below), threshold]
+    rep = rep.checkpoint(eager=True)  # every level reads them
     keys = pk.select("key").where(F.length("key") > 0).distinct()
     # A probe whose key equals a candidate key scores 100, which nothing beats.
     same = keys.join(rep, "key").select(
@@ -267,10 +268,7 @@ def best_matches(probes: DataFrame, candidates: DataFrame, threshold: int, probe
     )
     rest = keys.join(rep, "key", "left_anti")
     found = [same]
-    features, rest = key_features(rep), key_features(rest)
-    if stepwise:
-        features, rest = features.checkpoint(eager=True), rest.checkpoint(eager=True)
-    levels = [*(t for t in SEARCH_LEVELS if t > threshold), threshold] if stepwise else [threshold]
+    features, rest = key_features(rep).checkpoint(eager=True), key_features(rest).checkpoint(eager=True)
     for i, t in enumerate(levels):
         best = _best_by_key(rest, features, rep, t)
         if i + 1 < len(levels):

@@ -554,7 +554,7 @@ def unmatched_cities_review(spark: SparkSession, base: str, threshold: int = 80,
     probes = city_probes(t.feed_lines, P.city_column, P.fill)
     looked = lookup_country(probes, names, threshold, fill=P.fill)
     unmatched = looked.where(F.col("method").isNull()).select("city").checkpoint(eager=True)
-    near = best_matches(unmatched, names, floor).select("city", F.col("name").alias("best_name"), F.col("score").alias("best_score"))
+    near = best_matches(unmatched, names, floor, below=threshold).select("city", F.col("name").alias("best_name"), F.col("score").alias("best_score"))
     out = unmatched.join(_products_per_city(t), "city", "left").join(near, "city", "left")
     return out.select("city", F.coalesce("products", F.lit(0)).cast("bigint").alias("products"), "best_name", "best_score")
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from feedwright.functions.similarity import char_masks, similarity_score, token_sort_key
 from feedwright.operators.fuzzy import best_matches, candidate_pairs, lookup_country, similar_key_pairs
+from feedwright.operators import fuzzy
 from feedwright.plans import jobs
 
 
@@ -159,6 +160,24 @@ def test_few_pairs_are_compared_in_full(spark, sample, threshold, share):
     assert candidate_pairs(left, right, threshold).count() < share * len(sides[0]) * len(sides[1])
 
 
+def test_texts_with_a_close_name_skip_names_that_are_merely_similar(spark, monkeypatch):
+    # All names are similar at 80, and each text lacks the last letter of one of them.
+    names = [f"unterwilberg{a}{b}heim" for a in "abcdefghij" for b in "klmnopqrst"]
+    compared = []
+
+    def counted(*args, compare=fuzzy._compare):
+        pairs = compare(*args)
+        compared.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(fuzzy, "_compare", counted)
+    candidates = spark.createDataFrame([(n, i, "CH") for i, n in enumerate(names)], "name string, ord bigint, country_code string")
+    probes = spark.createDataFrame([(n[:-1],) for n in names], "city string")
+    got = {r.city: (r.name, r.score) for r in best_matches(probes, candidates, 80).collect()}
+    assert got == {n[:-1]: (n, 97) for n in names}
+    assert sum(compared) < len(names) ** 2 / 3
+
+
 def test_long_and_short_keys_at_low_thresholds(spark):
     r = random.Random(4)
     keys = ["".join(r.choice("abcdef") for _ in range(n)) for n in (1, 1, 2, 2, 3, 3, 5, 8, 13, 21, 40, 70, 120, 130) for _ in range(3)]
