@@ -235,9 +235,13 @@ def _best_by_key(keys: DataFrame, features: DataFrame, rep: DataFrame, threshold
     """Best representative per probe key at ``threshold`` or more: ``(lkey, b)``."""
     pairs = _compare(keys, features, threshold)
     scored = pairs.join(rep.withColumnRenamed("key", "rkey"), "rkey")
-    return scored.groupBy("lkey").agg(
-        F.max(F.struct("score", F.col("rep.ord").alias("ord"), F.col("rep.name").alias("name"), F.col("rep.country_code").alias("country_code"))).alias("b")
-    )
+    levels = scored.groupBy("lkey", "score").agg(F.max("rep").alias("rep"), F.flatten(F.collect_set("countries")).alias("countries"))
+    return levels.groupBy("lkey").agg(F.max_by(_best(F.col("score")), "score").alias("b"))
+
+
+def _best(score: Column) -> Column:
+    """A match: its score, the candidate and the countries of all candidates with that score."""
+    return F.struct(score.alias("score"), "rep.ord", "rep.name", "rep.country_code", F.sort_array(F.array_distinct("countries")).alias("countries"))
 
 
 def best_matches(probes: DataFrame, candidates: DataFrame, threshold: int, probe_col: str = "city", below: int = 101) -> DataFrame:
@@ -245,7 +249,8 @@ def best_matches(probes: DataFrame, candidates: DataFrame, threshold: int, probe
 
     ``candidates`` holds ``name``, ``ord`` and ``country_code``. Probes with no
     candidate at ``threshold`` or above are absent. Returns
-    ``(city, name, country_code, score)``.
+    ``(city, name, country_code, score, countries)``, the last with the countries of
+    all candidates that share the best score.
 
     The threshold is reached in steps: probes are first matched at the
     higher ``SEARCH_LEVELS``, and only those with no candidate there go on to
@@ -257,16 +262,16 @@ def best_matches(probes: DataFrame, candidates: DataFrame, threshold: int, probe
     pk = with_key(probes.select(q(probe_col).alias("city")), "city")
     ck = with_key(candidates.select("name", "ord", "country_code"), "name")
     # Names sharing a key score alike, so the one with the greatest ord represents them.
-    rep = ck.where(F.length("key") > 0).groupBy("key").agg(F.max(F.struct("ord", "name", "country_code")).alias("rep"))
+    rep = ck.where(F.length("key") > 0).groupBy("key").agg(
+        F.max(F.struct("ord", "name", "country_code")).alias("rep"), F.collect_set("country_code").alias("countries")
+    )
     levels = [*(t for t in SEARCH_LEVELS if threshold < t < below), threshold]
     rep = rep.checkpoint(eager=True)  # every level reads them
     keys = pk.select("key").where(F.length("key") > 0).distinct()
-    # A probe whose key equals a candidate key scores 100, which nothing beats.
-    same = keys.join(rep, "key").select(
-        F.col("key").alias("lkey"),
-        F.struct(F.lit(100).alias("score"), F.col("rep.ord").alias("ord"), F.col("rep.name").alias("name"), F.col("rep.country_code").alias("country_code")).alias("b"),
-    )
-    rest = keys.join(rep, "key", "left_anti")
+    # A probe whose key equals a candidate key scores 100, which no other key reaches below 100 letters.
+    short = rep.where(F.length("key") < 100)
+    same = keys.join(short, "key").select(F.col("key").alias("lkey"), _best(F.lit(100)).alias("b"))
+    rest = keys.join(short, "key", "left_anti")
     found = [same]
     features, rest = key_features(rep).checkpoint(eager=True), key_features(rest).checkpoint(eager=True)
     for i, t in enumerate(levels):
@@ -280,7 +285,7 @@ def best_matches(probes: DataFrame, candidates: DataFrame, threshold: int, probe
     for b in found[1:]:
         best = best.unionByName(b)
     out = pk.join(best.withColumnRenamed("lkey", "key"), "key")
-    return out.select("city", F.col("b.name").alias("name"), F.col("b.country_code").alias("country_code"), F.col("b.score").alias("score"))
+    return out.select("city", F.col("b.name").alias("name"), F.col("b.country_code").alias("country_code"), F.col("b.score").alias("score"), F.col("b.countries").alias("countries"))
 
 
 def lookup_country(texts: DataFrame, names: DataFrame, threshold: int = 80, column: str = "city", fill: str | None = "Null") -> DataFrame:
@@ -317,25 +322,22 @@ def review_fuzzy_matches(probes: DataFrame, cities: DataFrame, names: DataFrame,
     match is ``doubtful`` if either points to a second country.
     """
     rest = probes.join(names.select(F.col("name").alias("city")), "city", "left_anti")
-    pairs = similarity_join(rest, names, threshold).join(names.select("name", "country_code"), "name")
-    candidate = F.struct("ord", "name", "country_code")
-    levels = pairs.groupBy("city", "score").agg(F.max(candidate).alias("best"), F.sort_array(F.collect_set("country_code")).alias("countries"))
-    top = levels.groupBy("city").agg(F.max_by(F.struct("score", "best", "countries"), "score").alias("top"))
+    top = best_matches(rest, names, threshold)
     others = (
         cities.where(F.col("fields.name").isNotNull())
         .select(F.explode("fields.alternate_names").alias("city"), F.struct("file_ord", "fields.name", "fields.country_code").alias("record"))
         .groupBy("city")
         .agg(F.max("record").alias("other"))
     )
-    country = F.col("top.best.country_code")
+    country = F.col("country_code")
     elsewhere = F.col("other").isNotNull() & ~F.col("other.country_code").eqNullSafe(country)
     return top.join(others, "city", "left").select(
         "city",
-        F.col("top.best.name").alias("matched_name"),
+        F.col("name").alias("matched_name"),
         country.alias("country"),
-        F.col("top.score").alias("score"),
-        F.col("top.countries").alias("best_countries"),
+        "score",
+        F.col("countries").alias("best_countries"),
         F.col("other.name").alias("alternate_name"),
         F.col("other.country_code").alias("alternate_country"),
-        ((F.size("top.countries") > 1) | elsewhere).alias("doubtful"),
+        ((F.size("countries") > 1) | elsewhere).alias("doubtful"),
     )

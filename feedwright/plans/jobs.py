@@ -258,7 +258,7 @@ def city_name_similarity(spark: SparkSession, base: str, threshold: int = 80) ->
 def best_city_match(spark: SparkSession, base: str, threshold: int = 80) -> DataFrame:
     t = Tables(spark, base)
     names = gazetteer_last_per_name(_load_gazetteer(spark, base))
-    return best_matches(city_probes(t.feed_lines, P.city_column, P.fill), names, threshold)
+    return best_matches(city_probes(t.feed_lines, P.city_column, P.fill), names, threshold).drop("countries")
 
 
 def city_country_fuzzy(spark: SparkSession, base: str, threshold: int = 80) -> DataFrame:

@@ -160,22 +160,41 @@ def test_few_pairs_are_compared_in_full(spark, sample, threshold, share):
     assert candidate_pairs(left, right, threshold).count() < share * len(sides[0]) * len(sides[1])
 
 
-def test_texts_with_a_close_name_skip_names_that_are_merely_similar(spark, monkeypatch):
-    # All names are similar at 80, and each text lacks the last letter of one of them.
-    names = [f"unterwilberg{a}{b}heim" for a in "abcdefghij" for b in "klmnopqrst"]
-    compared = []
+@pytest.fixture
+def compared(monkeypatch):
+    """Numbers of similar pairs that the searches of a test find."""
+    counts = []
 
     def counted(*args, compare=fuzzy._compare):
         pairs = compare(*args)
-        compared.append(pairs.count())
+        counts.append(pairs.count())
         return pairs
 
     monkeypatch.setattr(fuzzy, "_compare", counted)
-    candidates = spark.createDataFrame([(n, i, "CH") for i, n in enumerate(names)], "name string, ord bigint, country_code string")
-    probes = spark.createDataFrame([(n[:-1],) for n in names], "city string")
+    return counts
+
+
+#: All are similar at 80; without its last letter, each is still closest to itself.
+SIMILAR_NAMES = [f"unterwilberg{a}{b}heim" for a in "abcdefghij" for b in "klmnopqrst"]
+
+
+def test_texts_with_a_close_name_skip_names_that_are_merely_similar(spark, compared):
+    candidates = spark.createDataFrame([(n, i, "CH") for i, n in enumerate(SIMILAR_NAMES)], "name string, ord bigint, country_code string")
+    probes = spark.createDataFrame([(n[:-1],) for n in SIMILAR_NAMES], "city string")
     got = {r.city: (r.name, r.score) for r in best_matches(probes, candidates, 80).collect()}
-    assert got == {n[:-1]: (n, 97) for n in names}
-    assert sum(compared) < len(names) ** 2 / 3
+    assert got == {n[:-1]: (n, 97) for n in SIMILAR_NAMES}
+    assert sum(compared) < len(SIMILAR_NAMES) ** 2 / 3
+
+
+def test_review_of_close_names_skips_names_that_are_merely_similar(spark, compared):
+    # Each name is also written with its words swapped, for a place in another country.
+    records = [(w, c) for n in SIMILAR_NAMES for w, c in ((f"{n} an", "CH"), (f"an {n}", "DE"))]
+    names = spark.createDataFrame([(w, i, c) for i, (w, c) in enumerate(records)], "name string, ord bigint, country_code string")
+    cities = spark.createDataFrame([], "file_ord bigint, fields struct<name: string, country_code: string, alternate_names: array<string>>")
+    probes = spark.createDataFrame([(f"{n[:-1]} an",) for n in SIMILAR_NAMES], "city string")
+    got = {r.city: (r.matched_name, r.best_countries, r.doubtful) for r in fuzzy.review_fuzzy_matches(probes, cities, names).collect()}
+    assert got == {f"{n[:-1]} an": (f"an {n}", ["CH", "DE"], True) for n in SIMILAR_NAMES}
+    assert sum(compared) < len(SIMILAR_NAMES) ** 2 / 3
 
 
 def test_long_and_short_keys_at_low_thresholds(spark):
