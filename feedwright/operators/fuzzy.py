@@ -45,6 +45,8 @@ from feedwright.operators.reshape import q
 BIGRAM_MIN_THRESHOLD = 68
 #: Where the search for the best match stops on its way down to a lower threshold.
 SEARCH_LEVELS = (93, 87, BIGRAM_MIN_THRESHOLD, 60)
+#: Fewer probes than this find few similar names, so they skip the levels above ``BIGRAM_MIN_THRESHOLD``.
+MANY_PROBES = 5000
 
 
 def _allowed_gap(threshold: int) -> int:
@@ -265,7 +267,6 @@ def best_matches(probes: DataFrame, candidates: DataFrame, threshold: int, probe
     rep = ck.where(F.length("key") > 0).groupBy("key").agg(
         F.max(F.struct("ord", "name", "country_code")).alias("rep"), F.collect_set("country_code").alias("countries")
     )
-    levels = [*(t for t in SEARCH_LEVELS if threshold < t < below), threshold]
     rep = rep.checkpoint(eager=True)  # every level reads them
     keys = pk.select("key").where(F.length("key") > 0).distinct()
     # A probe whose key equals a candidate key scores 100, which no other key reaches below 100 letters.
@@ -274,6 +275,8 @@ def best_matches(probes: DataFrame, candidates: DataFrame, threshold: int, probe
     rest = keys.join(short, "key", "left_anti")
     found = [same]
     features, rest = key_features(rep).checkpoint(eager=True), key_features(rest).checkpoint(eager=True)
+    highest = BIGRAM_MIN_THRESHOLD if rest.count() < MANY_PROBES else 100
+    levels = [*(t for t in SEARCH_LEVELS if threshold < t < below and t <= highest), threshold]
     for i, t in enumerate(levels):
         best = _best_by_key(rest, features, rep, t)
         if i + 1 < len(levels):

@@ -171,6 +171,7 @@ def compared(monkeypatch):
         return pairs
 
     monkeypatch.setattr(fuzzy, "_compare", counted)
+    monkeypatch.setattr(fuzzy, "MANY_PROBES", 100)
     return counts
 
 
