@@ -67,6 +67,11 @@ def latest_attribute_values(feed: DataFrame) -> DataFrame:
     return last.select("id", "attribute_name", F.col("p.v").alias("attribute_value"), F.col("p.delivery_id").alias("delivery_id"), F.col("p.received_at").alias("received_at"))
 
 
+def latest_aggregates(attributes: Sequence[str]) -> list[Column]:
+    """Per attribute, the position and value of a product's last line, as mergeable maxima."""
+    return [F.max(F.when(F.col("attribute_name") == a, _position(F.col("attribute_value").alias("v")))).alias(f"__a_{a}") for a in attributes]
+
+
 def state_aggregates(profile: Profile = VEHICLE) -> list[Column]:
     """Partial state of a product as mergeable maxima (one struct per column)."""
     header = F.struct(*[q(h) for h in profile.header])
@@ -74,9 +79,7 @@ def state_aggregates(profile: Profile = VEHICLE) -> list[Column]:
         F.max(_position(header.alias("h"), F.col("supplier_id").alias("s"))).alias("__head"),
         F.max("received_at").alias("last_received_at"),
     ]
-    for a in profile.attributes:
-        aggs.append(F.max(F.when(F.col("attribute_name") == a, _position(F.col("attribute_value").alias("v")))).alias(f"__a_{a}"))
-    return aggs
+    return aggs + latest_aggregates(profile.attributes)
 
 
 def merge_aggregates(profile: Profile = VEHICLE) -> list[Column]:
