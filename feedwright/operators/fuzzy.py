@@ -122,7 +122,7 @@ def _meeting(lk: DataFrame, rk: DataFrame | None, threshold: int) -> DataFrame:
     """Pairs of keys that share a subsequence and may reach ``threshold``."""
     def side(keys: DataFrame, key: str, length: str, skipped: str) -> DataFrame:
         short = keys.where(F.col("klen") <= longest_meeting(threshold)).select("key")
-        subs = short.mapInArrow(lambda batches: subsequences(batches, threshold), "key string, skipped int, sub bigint")
+        subs = short.mapInArrow(lambda batches: subsequences(batches, threshold), "key string, skipped int, sub int")
         # Small rows meet in many hits: adaptive execution would join them all in a few tasks.
         return subs.select("sub", F.col("key").alias(key), F.length("key").alias(length), F.col("skipped").alias(skipped)).repartition(_parallelism(keys), "sub")
 

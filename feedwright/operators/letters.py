@@ -50,7 +50,8 @@ def subsequences(batches: Iterator[pa.RecordBatch], threshold: int) -> Iterator[
     first few of them stand in both keys behind at most as many letters as stay unmatched
     there. So each key offers every choice of :data:`MEETING_LETTERS` letters (of all, where fewer
     must match) that skips no more than that. Matched letters keep their order within the keys,
-    so a choice is hashed in that order.
+    so a choice is hashed in that order. Choices that read alike, as letters repeat, are offered once, with
+    the fewest skipped. 32 bits of hash keep the rows small, and keys that meet by chance are compared anyway.
     """
     for batch in batches:
         by_length: dict[int, list[str]] = {}
@@ -60,6 +61,7 @@ def subsequences(batches: Iterator[pa.RecordBatch], threshold: int) -> Iterator[
             matched = _matched(n, threshold)
             for k in sorted({min(x, MEETING_LETTERS) for x in matched}):
                 places = np.array(list(itertools.combinations(range(min(n, n - matched[0] + k)), k)))
+                places = places[np.argsort(places[:, -1], kind="stable")]
                 step = max(1, CELLS // places.size)
                 for at in range(0, len(keys), step):
                     some = keys[at : at + step]
@@ -71,9 +73,12 @@ def subsequences(batches: Iterator[pa.RecordBatch], threshold: int) -> Iterator[
                     for i in range(k):
                         sub = (sub ^ letters[:, :, i]) * np.uint64(0x9E3779B97F4A7C15)
                         sub ^= sub >> np.uint64(29)
-                    skipped = np.tile((places[:, -1] + 1 - k).astype(np.int32), len(some))
-                    keys_out = pa.array(some, pa.string()).take(pa.array(np.repeat(np.arange(len(some)), len(places))))
-                    yield pa.RecordBatch.from_arrays([keys_out, pa.array(skipped), pa.array(sub.reshape(-1).view(np.int64))], ["key", "skipped", "sub"])
+                    sub = (sub >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                    by_sub = np.argsort(sub, axis=1, kind="stable")
+                    sub = np.take_along_axis(sub, by_sub, axis=1)
+                    row, col = np.nonzero(np.diff(sub, axis=1, prepend=~sub[:, :1]))
+                    skipped = (places[:, -1] + 1 - k).astype(np.int32)[by_sub[row, col]]
+                    yield pa.RecordBatch.from_arrays([pa.array(some, pa.string()).take(pa.array(row)), pa.array(skipped), pa.array(sub[row, col])], ["key", "skipped", "sub"])
 
 
 def scores(batches: Iterator[pa.RecordBatch], threshold: int) -> Iterator[pa.RecordBatch]:

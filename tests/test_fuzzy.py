@@ -6,6 +6,7 @@ import random
 import re
 
 import duckdb
+import pyarrow as pa
 import pytest
 from conftest import spark_rows
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from feedwright.functions.similarity import char_masks, similarity_score, token_sort_key
 from feedwright.operators.fuzzy import best_matches, candidate_pairs, lookup_country, similar_key_pairs
 from feedwright.operators import fuzzy
+from feedwright.operators.letters import subsequences
 from feedwright.plans import jobs
 
 
@@ -205,3 +207,9 @@ def test_long_and_short_keys_at_low_thresholds(spark):
     for threshold in (30, 50, 55):
         want = sorted((a, b, py_score(a, b)) for a in set(keys) for b in set(keys) if a < b and py_score(a, b) >= threshold)
         assert sorted(tuple(x) for x in similar_key_pairs(df, None, threshold).collect()) == want
+
+
+def test_repeated_letters_offer_a_subsequence_once():
+    batch = pa.RecordBatch.from_pydict({"key": ["anannana", "banana bananas"]})
+    offered = [(r["key"], r["sub"]) for out in subsequences(iter([batch]), 80) for r in out.to_pylist()]
+    assert offered and len(offered) == len(set(offered))
