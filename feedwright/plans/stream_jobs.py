@@ -19,6 +19,9 @@ from feedwright.streaming import feeds
 
 P = VEHICLE
 
+#: Bytes of files that a batch takes. Each batch has a fixed cost, so their number should follow the data, not its files.
+BATCH_BYTES = 256 << 20
+
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -27,14 +30,15 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(p).isDirectory()
 
 
-def read_stream(spark: SparkSession, base: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, base: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """A table of the feed folder as a file stream with its fixed schema.
 
     A table stored as a folder streams its part files; a table stored as a
     single file streams from the feed folder, filtered to that file name.
+    A batch takes files up to ``batch_bytes``, at least one.
     """
     path = table_path(base, name)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     if _is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", path.rsplit("/", 1)[1]).parquet(base)

@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from feedwright.operators.state import latest_product_state
+from feedwright.plans import stream_jobs
 from feedwright.sources.tables import FEED_LINES, Tables
 from feedwright.sources.workspace import fresh_folder
 from feedwright.streaming import feeds
@@ -53,6 +54,15 @@ def test_hourly_counts_need_no_arrival_order(spark, odd):
     assert counted == feed.where("sent_at IS NOT NULL").count()
 
 
+def test_small_files_share_a_batch(spark, odd):
+    feed, base = Tables(spark, odd).feed_lines, fresh_folder(spark, "small-files")
+    feed.repartition(5).write.parquet(f"{base}/feed_lines.parquet")
+    for size, batches in ((stream_jobs.BATCH_BYTES, 1), (1, 5)):
+        root = fresh_folder(spark, "batches")
+        feeds.stream_late_lines(stream_jobs.read_stream(spark, base, "feed_lines", size), f"{root}/table", f"{root}/checkpoint")
+        assert spark.read.parquet(f"{root}/table/commits").count() == batches
+
+
 def test_replayed_batch_is_written_once(spark):
     sink, rows = fresh_folder(spark, "sink"), spark.range(10)
     rows.write.parquet(f"{sink}/data/0-stopped")  # what an attempt leaves that stopped before its commit
