@@ -62,6 +62,14 @@ def test_a_load_writes_only_buckets_of_its_products(spark, odd):
     assert 0 < written[2, "catalogue"] == written[2, "state"] <= products < written[1, "catalogue"]
 
 
+def test_batches_of_a_load_double(spark):
+    pending = spark.range(100).select(F.col("id").alias("delivery_id"), F.col("id").alias("received_at"))
+    for applied, sizes in ((0, [3, 3, 6, 12, 24, 48, 4]), (5, [1, 6, 12, 24, 48, 9])):
+        batches, count = catalogue_load._delivery_batches(pending, 3, applied)
+        rows = batches.orderBy("delivery_id").collect()
+        assert [r.batch for r in rows] == [b for b, size in enumerate(sizes) for _ in range(size)] and count == len(sizes)
+
+
 def test_an_update_without_its_record_is_never_read(spark):
     store = BucketedTables(spark, fresh_folder(spark, "tables-test"), 8)
     rows = lambda *pairs: spark.createDataFrame(list(pairs), "k string, v long")
