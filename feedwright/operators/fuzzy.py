@@ -300,7 +300,8 @@ def lookup_country(texts: DataFrame, names: DataFrame, threshold: int = 80, colu
     and ``fill`` give all-NULL results. Only texts with no exact hit reach the
     fuzzy join.
     """
-    distinct = texts.select(q(column).alias("city")).distinct()
+    # Stored, since each step below reads them and ``texts`` may come from a pivot of the whole feed.
+    distinct = texts.select(q(column).alias("city")).distinct().checkpoint(eager=True)
     usable = distinct.where(F.col("city").isNotNull() & (F.col("city") != F.lit(fill)) if fill is not None else F.col("city").isNotNull())
     g = names.select(F.col("name").alias("__n"), F.col("country_code").alias("__cc"))
     exact = usable.join(g, F.col("city") == F.col("__n"), "inner").select(

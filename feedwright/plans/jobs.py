@@ -570,10 +570,10 @@ def catalogue_country_check(spark: SparkSession, base: str) -> DataFrame:
 
 def country_product_counts(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    wide = stage_preprocess(t.feed_lines, P)
-    countries = city_countries(wide, _load_gazetteer(spark, base), P).select(F.col("city").alias("__c"), "country")
-    j = wide.select(P.city_column).join(countries, F.col(P.city_column) == F.col("__c"), "left")
-    return j.groupBy("country").agg(F.count(F.lit(1)).alias("products"))
+    per_city = stage_preprocess(t.feed_lines, P).groupBy(P.city_column).agg(F.count(F.lit(1)).alias("products")).checkpoint(eager=True)
+    countries = city_countries(per_city, _load_gazetteer(spark, base), P).select(F.col("city").alias("__c"), "country")
+    j = per_city.join(countries, F.col(P.city_column) == F.col("__c"), "left")
+    return j.groupBy("country").agg(F.sum("products").alias("products"))
 
 
 def colour_vocabulary_gaps(spark: SparkSession, base: str) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from feedwright.operators.fuzzy import city_probes, similar_key_pairs, with_key
+from feedwright.operators.fuzzy import city_probes, lookup_country, similar_key_pairs, with_key
 from feedwright.operators.lookup import gazetteer_last_per_name
 from feedwright.plans import jobs
+from feedwright.plans.stages import stage_preprocess
 from feedwright.sources.gazetteer import load_gazetteer
 from feedwright.sources.tables import Tables
 
@@ -37,3 +38,11 @@ def test_no_python_in_the_stages(spark, sample):
 def test_filters_reach_the_scan(spark, sample):
     text = plan(jobs.attribute_slice(spark, sample))
     assert "PushedFilters: [IsNotNull(attribute_name), EqualTo(attribute_name,FuelTypeText)]" in text
+
+
+def test_city_texts_of_a_pivot_are_made_once(spark, sample):
+    t = Tables(spark, sample)
+    texts = stage_preprocess(t.feed_lines).select("City")
+    looked = lookup_country(texts, gazetteer_last_per_name(load_gazetteer(spark, sample)), column="City")
+    assert "feed_lines.parquet" not in plan(looked)
+    assert "feed_lines.parquet" not in plan(jobs.country_product_counts(spark, sample))
