@@ -111,11 +111,19 @@ def _positional(keys: DataFrame) -> DataFrame:
     return out.where(F.col("gram").isNotNull())
 
 
+def _spread(keys: DataFrame) -> DataFrame:
+    """``keys`` over all partitions: they are small rows, but each fans out to many.
+
+    Spark drops a repartitioning by the column that rows are grouped or joined by, and adaptive
+    execution then puts all keys in one task. So they are dealt by a hash of the key.
+    """
+    return keys.repartition(_parallelism(keys), F.xxhash64("key"))
+
+
 def key_features(keys: DataFrame) -> DataFrame:
     """Distinct non-empty keys with their lengths."""
     k = keys.select("key").where(F.col("key").isNotNull() & (F.length("key") > 0)).distinct()
-    # Few rows, but each costs much: spread them before they fan out.
-    return k.repartition(_parallelism(k), "key").select("key", F.length("key").alias("klen"))
+    return _spread(k).select("key", F.length("key").alias("klen"))
 
 
 def _meeting(lk: DataFrame, rk: DataFrame | None, threshold: int) -> DataFrame:
@@ -226,8 +234,9 @@ def similarity_join(probes: DataFrame, candidates: DataFrame, threshold: int, pr
 
     ``candidates`` holds ``name`` and ``ord``. Returns ``(city, name, ord, score)``.
     """
-    pk = with_key(probes.select(q(probe_col).alias("city")), "city")
-    ck = with_key(candidates.select("name", "ord"), "name")
+    # Stored, since both give the keys first and their texts afterwards.
+    pk = with_key(probes.select(q(probe_col).alias("city")), "city").checkpoint(eager=True)
+    ck = with_key(candidates.select("name", "ord"), "name").checkpoint(eager=True)
     pairs = similar_key_pairs(pk.select("key"), ck.select("key"), threshold)
     out = pairs.join(pk.withColumnRenamed("key", "lkey"), "lkey").join(ck.withColumnRenamed("key", "rkey"), "rkey")
     return out.select("city", "name", "ord", "score")
@@ -283,7 +292,7 @@ def best_matches(probes: DataFrame, candidates: DataFrame, threshold: int, probe
             # A cascade level feeds both the result and the next level's probes.
             best = best.checkpoint(eager=True)
         found.append(best)
-        rest = rest.join(best.select(F.col("lkey").alias("key")), "key", "left_anti")
+        rest = _spread(rest.join(best.select(F.col("lkey").alias("key")), "key", "left_anti"))
     best = found[0]
     for b in found[1:]:
         best = best.unionByName(b)

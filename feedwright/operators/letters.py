@@ -81,6 +81,26 @@ def subsequences(batches: Iterator[pa.RecordBatch], threshold: int) -> Iterator[
                     yield pa.RecordBatch.from_arrays([pa.array(some, pa.string()).take(pa.array(row)), pa.array(skipped), pa.array(sub[row, col])], ["key", "skipped", "sub"])
 
 
+def _lcs_lengths(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Length of the longest common subsequence of each row of ``a`` with the same row of ``b``.
+
+    Where a row of ``b`` fits a 64-bit word, a letter of ``a`` takes a few word operations (Hyyro, 2004).
+    """
+    if b.shape[1] > 64:
+        row = np.zeros((len(b), b.shape[1] + 1), np.int32)
+        for i in range(a.shape[1]):
+            row[:, 1:] = np.maximum.accumulate(np.maximum(row[:, 1:], row[:, :-1] + (a[:, i : i + 1] == b)), axis=1)
+        return row[:, -1]
+    places = np.zeros((len(b), 8), np.uint8)
+    free = np.full(len(b), ~np.uint64(0))
+    for i in range(a.shape[1]):
+        bits = np.packbits(a[:, i : i + 1] == b, axis=1, bitorder="little")
+        places[:, : bits.shape[1]] = bits
+        hit = free & places.view("<u8")[:, 0]
+        free = (free + hit) | (free - hit)
+    return np.bitwise_count(~free).astype(np.int32)
+
+
 def scores(batches: Iterator[pa.RecordBatch], threshold: int) -> Iterator[pa.RecordBatch]:
     """``(lkey, rkey, score)`` of the pairs that score at least ``threshold``."""
     for batch in batches:
@@ -92,9 +112,6 @@ def scores(batches: Iterator[pa.RecordBatch], threshold: int) -> Iterator[pa.Rec
             left, right = map(list, zip(*some))
             m, n = (np.array([len(x) for x in side]) for side in (left, right))
             a, b = _codes(left, m.max(), 0x10FFFE), _codes(right, n.max(), 0x10FFFF)
-            row = np.zeros((len(some), b.shape[1] + 1), np.int32)
-            for i in range(a.shape[1]):
-                row[:, 1:] = np.maximum.accumulate(np.maximum(row[:, 1:], row[:, :-1] + (a[:, i : i + 1] == b)), axis=1)
-            score = np.rint(200.0 * row[:, -1] / (m + n)).astype(np.int32)
+            score = np.rint(200.0 * _lcs_lengths(a, b) / (m + n)).astype(np.int32)
             kept = np.flatnonzero(score >= threshold)
             yield pa.RecordBatch.from_arrays([pa.array([left[i] for i in kept], pa.string()), pa.array([right[i] for i in kept], pa.string()), pa.array(score[kept])], ["lkey", "rkey", "score"])

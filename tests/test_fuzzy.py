@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from feedwright.functions.similarity import char_masks, similarity_score, token_sort_key
 from feedwright.operators.fuzzy import best_matches, candidate_pairs, lookup_country, similar_key_pairs
 from feedwright.operators import fuzzy
-from feedwright.operators.letters import subsequences
+from feedwright.operators.letters import scores, subsequences
 from feedwright.plans import jobs
 
 
@@ -52,6 +52,22 @@ def test_keys_match_python_definition(spark):
     assert got == [py_key(t) for t in texts]
 
 
+def test_keys_are_spread_before_they_fan_out(spark):
+    keys = spark.range(400).select(F.concat(F.lit("name "), F.col("id")).alias("key"))
+    tasks = fuzzy.key_features(keys).select(F.spark_partition_id().alias("p")).distinct().count()
+    assert tasks == int(spark.conf.get("spark.sql.shuffle.partitions")) > 1
+
+
+@pytest.mark.parametrize("longest", [7, 64, 70])
+def test_scores_of_batches_equal_the_definition(longest):
+    rng = random.Random(longest)
+    word = lambda: "".join(rng.choice("abcdéł ") for _ in range(rng.randint(1, longest)))
+    pairs = [(word(), word()) for _ in range(300)] + [("a" * longest, "a" * longest)]
+    batch = pa.RecordBatch.from_arrays([pa.array(side) for side in zip(*pairs)], ["lkey", "rkey"])
+    got = [tuple(r.values()) for out in scores(iter([batch]), 40) for r in out.to_pylist()]
+    assert sorted(got) == sorted((a, b, py_score(a, b)) for a, b in pairs if py_score(a, b) >= 40)
+
+
 @pytest.mark.parametrize("threshold", [40, 50, 60, 80, 90])
 def test_pruned_join_equals_brute_force(spark, sample, threshold):
     con = duckdb.connect()
