City matching: pairs with a long name no longer shuffle every gram (unmatched_cities_review)

Symptom: unmatched_cities_review shuffled far more than it read and ran out of disk on 0.12 GB of input.
Evidence: In the search for the nearest name at 68, character pairs of all texts were replicated, shuffled twice and counted for every pair of names, though only pairs with a name of over 20 letters need them; on small input the exploded rows were broadcast.
Fix: Only the few long names replicate their character pairs, within tighter bounds of position. Names with too many different letters are dropped inside the join, which shuffles each side once and does not broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3877 -> 2426 s, shuffle 12.21 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 13 -> 19 s, peak JVM execution memory of a task 336 -> 1254 MB; at 6 GB of input CPU 21918 -> 6048 s, shuffle 64.17 -> 18.13 GB, spill 26.76 -> 6.67 GB, read 2.72 -> 2.72 GB, longest task 103 -> 154 s, peak JVM execution memory of a task 1343 -> 2689 MB; with hot keys, at 1 GB of input CPU 4783 -> 1649 s, shuffle 12.20 -> 4.28 GB, spill 0.00 -> 0.49 GB, read 0.46 -> 0.46 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 336 -> 784 MB.

@@ -74,6 +74,21 @@ def char_masks(key: Column) -> Column:
     return F.when(n <= MASK_BITS, F.map_from_arrays(chars, masks))
 
 
+def letter_bits(key: Column) -> Column:
+    """A 64-bit word with a bit for each letter of ``key``, and another for each repeat of it.
+
+    Each bit that a second key lacks stands for at least one letter that has no match there.
+    """
+    one = F.lit(1)
+
+    def bit(i: Column) -> Column:
+        letter = key.substr(i, one)
+        others = F.length(F.replace(key.substr(one, i), letter, F.lit("")))
+        return _shl(F.pmod(F.xxhash64(letter, i - others), F.lit(64)).cast("int"))
+
+    return F.aggregate(F.sequence(one, F.length(key)), F.lit(0).cast("bigint"), lambda bits, i: bits.bitwiseOR(bit(i)))
+
+
 def lcs_length_bits(a: Column, b_masks: Column, b_len: Column) -> Column:
     """LCS length of ``a`` and a key ``b`` given by its character masks.
 

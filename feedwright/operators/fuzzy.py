@@ -14,18 +14,20 @@ means ``200 L >= (T - 0.5)(m + n)``. Then:
   stand between these. So if a pair with k characters in between weighs ``g + 1 - k`` (up to
   a gap of g), all pairs weigh at least ``(g + 3)L + g + 1 - (m + n)``. For high T plain
   bigrams (g = 0) tell enough, lower ones need gaps of a character or more;
-* an aligned shared q-gram sits at positions that differ by at most
-  ``max(m, n) - L``, the unmatched characters on either side.
+* before an aligned shared q-gram stand at most ``m - L`` unmatched characters in
+  the one key and ``n - L`` in the other, so its position shifts by no more than that;
+* as many characters at most occur in one key and are missing in the other.
 
 So each probe gram is joined with candidate grams of the same text at
 positions within that distance (the probe side is replicated over the
-allowed positions, making it an equi-join on ``(gram, position)``), and a
-pair is a candidate only if its hits weigh enough. The LCS score of a candidate is
+allowed positions, making it an equi-join on ``(gram, position)``). Pairs of keys
+with too many different letters are dropped right there, and the others are
+candidates only if their hits weigh enough. The LCS score of a candidate is
 computed for many pairs at once.
 
 Grams say little where many keys are made of the same syllables. From a threshold of 68 on, keys
 of usual length therefore meet in common *subsequences* instead (:func:`~feedwright.operators.letters.subsequences`), which few
-pairs share that are not similar; only very long keys are left to the grams.
+pairs share that are not similar; only pairs with a very long key are left to the grams.
 
 Scores depend on the keys only, so the work runs on distinct keys and the
 texts are attached afterwards.
@@ -38,7 +40,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedwright.functions.similarity import length_compatible, token_sort_key
+from feedwright.functions.similarity import length_compatible, letter_bits, token_sort_key
 from feedwright.operators.letters import longest_meeting, scores, subsequences
 from feedwright.operators.reshape import q
 
@@ -77,11 +79,6 @@ def _min_lcs(m: Column, n: Column, threshold: int) -> Column:
     return F.ceil(F.lit(threshold - 0.5) * (m + n) / F.lit(200.0)).cast("int")
 
 
-def _max_shift(m: Column, n: Column, threshold: int) -> Column:
-    """Largest position difference of an aligned q-gram for lengths m, n."""
-    return F.greatest(m, n) - _min_lcs(m, n, threshold)
-
-
 def _partner_lengths(m: Column, threshold: int) -> tuple[Column, Column]:
     """Shortest and longest key that can reach ``threshold`` with one of length m."""
     # 200 n >= (T - 0.5)(m + n) and 200 m >= (T - 0.5)(m + n) bound n.
@@ -89,10 +86,11 @@ def _partner_lengths(m: Column, threshold: int) -> tuple[Column, Column]:
     return n_low, F.floor(F.lit(401.0 - 2 * threshold) * m / F.lit(2 * threshold - 1)).cast("int")
 
 
-def _max_shift_any(m: Column, threshold: int) -> Column:
-    """Largest shift over every partner length that can reach ``threshold``."""
+def _partner_positions(pos: Column, m: Column, threshold: int) -> Column:
+    """Where a gram at ``pos`` of a key of length m may stand in any key that can reach ``threshold`` with it."""
     n_low, n_high = _partner_lengths(m, threshold)
-    return F.greatest(F.lit(0), _max_shift(m, n_low, threshold), _max_shift(m, n_high, threshold))
+    first = F.greatest(F.lit(1), pos - (m - _min_lcs(m, n_low, threshold)))
+    return F.sequence(first, F.greatest(first, F.least(n_high + 1, pos + n_high - _min_lcs(m, n_high, threshold))))
 
 
 def _parallelism(df: DataFrame) -> int:
@@ -101,13 +99,13 @@ def _parallelism(df: DataFrame) -> int:
 
 
 def _positional(keys: DataFrame) -> DataFrame:
-    """``(key, klen, gram, pos, skip)`` rows.
+    """``(key, klen, letters, gram, pos, skip)`` rows.
 
     ``explode_outer`` plus a filter keeps Catalyst from inferring a size
     filter on the computed array and pushing it, with the whole key
     expression inlined, below the distinct keys.
     """
-    out = keys.select("key", "klen", F.explode_outer("grams").alias("g")).select("key", "klen", "g.*")
+    out = keys.select("key", "klen", "letters", F.explode_outer("grams").alias("g")).select("key", "klen", "letters", "g.*")
     return out.where(F.col("gram").isNotNull())
 
 
@@ -121,9 +119,9 @@ def _spread(keys: DataFrame) -> DataFrame:
 
 
 def key_features(keys: DataFrame) -> DataFrame:
-    """Distinct non-empty keys with their lengths."""
+    """Distinct non-empty keys with their lengths and letters."""
     k = keys.select("key").where(F.col("key").isNotNull() & (F.length("key") > 0)).distinct()
-    return _spread(k).select("key", F.length("key").alias("klen"))
+    return _spread(k).select("key", F.length("key").alias("klen"), letter_bits(F.col("key")).alias("letters"))
 
 
 def _meeting(lk: DataFrame, rk: DataFrame | None, threshold: int) -> DataFrame:
@@ -144,32 +142,29 @@ def _meeting(lk: DataFrame, rk: DataFrame | None, threshold: int) -> DataFrame:
     return hits.where(F.levenshtein("lkey", "rkey") <= m + n - 2 * matched).select("lkey", "rkey").distinct()
 
 
-def _sharing_grams(lk: DataFrame, rk: DataFrame | None, threshold: int, above: int = 0) -> DataFrame:
-    """Pairs of keys whose shared grams weigh enough for ``threshold``, one of them longer than ``above``."""
+def _sharing_grams(lk: DataFrame, rk: DataFrame | None, threshold: int) -> DataFrame:
+    """Pairs of keys whose shared grams weigh enough for ``threshold``."""
     gap, own = _allowed_gap(threshold), rk is None
-    lk = lk.where(_partner_lengths(F.col("klen"), threshold)[1] > above)
-    rk = None if own else rk.where(_partner_lengths(F.col("klen"), threshold)[1] > above)
     lkeys = lk.select(F.xxhash64("key").alias("lid"), F.col("key").alias("lkey"))
     rkeys = (lk if own else rk).select(F.xxhash64("key").alias("rid"), F.col("key").alias("rkey"))
-    lk = lk.select("key", "klen", _gapped_grams(F.col("key"), gap).alias("grams"))
-    rk = lk if own else rk.select("key", "klen", _gapped_grams(F.col("key"), gap).alias("grams"))
+    lk = lk.withColumn("grams", _gapped_grams(F.col("key"), gap))
+    rk = lk if own else rk.withColumn("grams", _gapped_grams(F.col("key"), gap))
     # Probe grams are replicated over every position an aligned partner
     # gram may take. Keys travel as 64-bit hashes through the join and the
     # count; a hash collision can only add candidates, which verification
     # removes.
-    reach = _max_shift_any(F.col("klen"), threshold)
     lp = _positional(lk).select(
-        F.xxhash64("key").alias("lid"), F.col("klen").alias("m"), "gram", F.col("pos").alias("lpos"), F.col("skip").alias("lskip"),
-        F.explode(F.sequence(F.col("pos") - reach, F.col("pos") + reach)).alias("jpos"),
+        F.xxhash64("key").alias("lid"), F.col("klen").alias("m"), F.col("letters").alias("lletters"), "gram", F.col("pos").alias("lpos"), F.col("skip").alias("lskip"),
+        F.explode(_partner_positions(F.col("pos"), F.col("klen"), threshold)).alias("jpos"),
     )
-    rp = _positional(rk).select(F.xxhash64("key").alias("rid"), F.col("klen").alias("n"), "gram", F.col("pos").alias("jpos"), F.col("skip").alias("rskip"))
-    # Distinct keys are few, so adaptive execution would coalesce them into one
-    # partition, while each probe gram fans out to many hits: spread the probe
-    # side over the cluster explicitly before the join.
-    lp = lp.repartition(_parallelism(lp))
+    rp = _positional(rk).select(F.xxhash64("key").alias("rid"), F.col("klen").alias("n"), F.col("letters").alias("rletters"), "gram", F.col("pos").alias("jpos"), F.col("skip").alias("rskip"))
     m, n, weight = F.col("m"), F.col("n"), gap + 1 - F.col("lskip") - F.col("rskip")
-    hits = lp.join(rp, ["gram", "jpos"]).where(length_compatible(m, n, threshold) & (weight > 0) & (F.greatest(m, n) > above))
-    hits = hits.where(F.abs(F.col("lpos") - F.col("jpos")) <= _max_shift(m, n, threshold))
+    lfree, rfree = m - _min_lcs(m, n, threshold), n - _min_lcs(m, n, threshold)
+    # Spark judges both sides by the size of their keys, far below that of their grams, so it would broadcast too much.
+    hits = lp.join(rp.hint("merge"), ["gram", "jpos"]).where(length_compatible(m, n, threshold) & (weight > 0))
+    hits = hits.where((F.col("lpos") - F.col("jpos") <= lfree) & (F.col("jpos") - F.col("lpos") <= rfree))
+    missing = lambda some, other: F.bit_count(F.col(some).bitwiseAND(F.bitwise_not(other)))
+    hits = hits.where((missing("lletters", "rletters") <= lfree) & (missing("rletters", "lletters") <= rfree))
     if own:
         # Each unordered pair once (by hash order; equal hashes are kept).
         hits = hits.where(F.col("lid") <= F.col("rid"))
@@ -183,11 +178,26 @@ def _sharing_grams(lk: DataFrame, rk: DataFrame | None, threshold: int, above: i
     return pairs.select("lkey", "rkey")
 
 
+def _with_long_key(lk: DataFrame, rk: DataFrame | None, threshold: int) -> DataFrame:
+    """Pairs that may reach ``threshold``, at least one key of which is too long for :func:`_meeting`.
+
+    Such keys are few, so theirs are the grams that are replicated.
+    """
+    above = longest_meeting(threshold)
+    is_long = F.col("klen") > above
+    shorter = ~is_long & (_partner_lengths(F.col("klen"), threshold)[1] > above)
+    if rk is None:
+        mixed = _sharing_grams(lk.where(is_long), lk.where(shorter), threshold)
+        return _sharing_grams(lk.where(is_long), None, threshold).unionByName(mixed.select(F.least("lkey", "rkey").alias("lkey"), F.greatest("lkey", "rkey").alias("rkey")))
+    turned = _sharing_grams(rk.where(is_long), lk.where(shorter), threshold)
+    return _sharing_grams(lk.where(is_long), rk.where(is_long | shorter), threshold).unionByName(turned.select(F.col("rkey").alias("lkey"), F.col("lkey").alias("rkey")))
+
+
 def _candidates(lk: DataFrame, rk: DataFrame | None, threshold: int) -> DataFrame:
     """``(lkey, rkey)``: every pair that may reach ``threshold``, once."""
     if threshold < BIGRAM_MIN_THRESHOLD:
         return _sharing_grams(lk, rk, threshold)
-    return _meeting(lk, rk, threshold).unionByName(_sharing_grams(lk, rk, threshold, above=longest_meeting(threshold)))
+    return _meeting(lk, rk, threshold).unionByName(_with_long_key(lk, rk, threshold))
 
 
 def candidate_pairs(left: DataFrame, right: DataFrame, threshold: int) -> DataFrame:

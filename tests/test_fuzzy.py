@@ -11,7 +11,7 @@ import pytest
 from conftest import spark_rows
 from pyspark.sql import functions as F
 
-from feedwright.functions.similarity import char_masks, similarity_score, token_sort_key
+from feedwright.functions.similarity import char_masks, letter_bits, similarity_score, token_sort_key
 from feedwright.operators.fuzzy import best_matches, candidate_pairs, lookup_country, similar_key_pairs
 from feedwright.operators import fuzzy
 from feedwright.operators.letters import scores, subsequences
@@ -225,6 +225,27 @@ def test_long_and_short_keys_at_low_thresholds(spark):
         assert sorted(tuple(x) for x in similar_key_pairs(df, None, threshold).collect()) == want
 
 
+@pytest.mark.parametrize("threshold", [68, 75, 80])
+def test_keys_too_long_to_meet_equal_brute_force(spark, threshold):
+    r = random.Random(threshold)
+    base = ["".join(r.choice("abcdeé ") for _ in range(n)).strip() or "a" for n in (9, 13, 19, 21, 24, 33, 45, 70)]
+    keys = sorted({"".join(c for c in b if r.random() > cut) + b[:2] for b in base for cut in (0, 0.1, 0.2, 0.4)})
+    df = spark.createDataFrame([(k,) for k in [*keys, "", None, keys[0]]], "key string")
+    want = sorted((a, b, py_score(a, b)) for a in keys for b in keys if py_score(a, b) >= threshold)
+    assert sorted(tuple(x) for x in similar_key_pairs(df, df, threshold).collect()) == want
+    assert sorted(tuple(x) for x in similar_key_pairs(df, None, threshold).collect()) == [x for x in want if x[0] < x[1]]
+
+
+def test_missing_letter_bits_never_exceed_unmatched_letters(spark):
+    r = random.Random(5)
+    word = lambda: "".join(r.choice("abcdefgé ") for _ in range(r.randint(1, 90)))
+    pairs = [(word(), word()) for _ in range(200)] + [("aab", "ab"), ("ab", "ab")]
+    a, b = letter_bits(F.col("a")), letter_bits(F.col("b"))
+    got = spark.createDataFrame(pairs, "a string, b string").select("a", "b", F.bit_count(a.bitwiseAND(F.bitwise_not(b))).alias("missing")).collect()
+    assert all(x.missing <= len(x.a) - py_lcs(x.a, x.b) for x in got)
+    assert [x.missing for x in got[-2:]] == [1, 0]
+
+
 def test_repeated_letters_offer_a_subsequence_once():
     batch = pa.RecordBatch.from_pydict({"key": ["anannana", "banana bananas"]})
     offered = [(r["key"], r["sub"]) for out in subsequences(iter([batch]), 80) for r in out.to_pylist()]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from feedwright.operators.fuzzy import city_probes, lookup_country, similar_key_pairs, with_key
 from feedwright.operators.lookup import gazetteer_last_per_name
 from feedwright.plans import jobs
@@ -46,3 +48,11 @@ def test_city_texts_of_a_pivot_are_made_once(spark, sample):
     looked = lookup_country(texts, gazetteer_last_per_name(load_gazetteer(spark, sample)), column="City")
     assert "feed_lines.parquet" not in plan(looked)
     assert "feed_lines.parquet" not in plan(jobs.country_product_counts(spark, sample))
+
+
+def test_grams_are_shuffled_once_and_never_broadcast(spark):
+    # The keys are few enough to broadcast, the grams that they fan out to need not be.
+    keys = spark.range(300).select(F.concat(F.lit("name "), F.col("id")).alias("key"))
+    text = plan(similar_key_pairs(keys, keys, 60))
+    assert "SortMergeJoin [gram" in text and "BroadcastHashJoin [gram" not in text
+    assert text.count("RoundRobinPartitioning") == 1  # of the pairs to compare
