Catalogue load: lines are sorted in small splits (resume_delivery_load)

Symptom: resume_delivery_load spilled more to disk than the feed files hold.
Evidence: Each task of the pass over the feed sorts a whole input split by product. A split of 128 MB takes over ten times as much memory when sorted; no other stage spilled in a run with little memory.
Fix: The pass over the feed and the merge of stored states read splits of 16 MB at most. The session's own setting returns afterwards, and a smaller one stays in force.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2396 -> 2085 s, shuffle 7.85 -> 7.85 GB, spill 1.44 -> 0.00 GB, read 3.24 -> 3.24 GB, longest task 34 -> 9 s, peak JVM execution memory of a task 974 -> 176 MB; at 6 GB of input CPU 8681 -> 7504 s, shuffle 57.91 -> 57.90 GB, spill 10.03 -> 0.00 GB, read 21.61 -> 21.61 GB, longest task 32 -> 23 s, peak JVM execution memory of a task 812 -> 772 MB; with hot keys, at 1 GB of input CPU 1959 -> 2014 s, shuffle 7.60 -> 7.60 GB, spill 1.81 -> 0.00 GB, read 3.15 -> 3.14 GB, longest task 21 -> 7 s, peak JVM execution memory of a task 974 -> 176 MB.

@@ -12,6 +12,8 @@ deliveries as well; a restarted load skips every recorded delivery.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -27,6 +29,23 @@ from feedwright.sources.tables import Tables
 from feedwright.sources.workspace import fresh_folder
 
 
+#: Bytes of files that a task reads at most. It sorts their rows by product, which takes over ten times as much memory.
+SPLIT_BYTES = 16 << 20
+_SPLIT = "spark.sql.files.maxPartitionBytes"
+
+
+@contextmanager
+def _small_splits(spark: SparkSession) -> Iterator[None]:
+    """Tables read inside go to more tasks, each with few enough rows to be sorted in memory."""
+    before = spark.conf.get(_SPLIT, None)
+    if spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes() > SPLIT_BYTES:
+        spark.conf.set(_SPLIT, SPLIT_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SPLIT, before) if before else spark.conf.unset(_SPLIT)
+
+
 def _city_lookup(spark: SparkSession, tables: Tables, names: DataFrame, root: str, profile: Profile) -> DataFrame:
     """Country of every city text of the feed; each text is matched once per load folder.
 
@@ -118,13 +137,15 @@ def load_deliveries(
         # One pass over the feed splits the pending lines by batch and reduces each to its products' state.
         split = f"{root}/pending/{uuid.uuid4().hex[:12]}"
         lines = tables.feed_lines.where(F.col("id").isNotNull()).join(batches, "delivery_id")
-        lines.groupBy("batch", "id").agg(*state_aggregates(profile)).write.partitionBy("batch").parquet(split)
+        with _small_splits(spark):
+            lines.groupBy("batch", "id").agg(*state_aggregates(profile)).write.partitionBy("batch").parquet(split)
         changes = spark.read.parquet(split)
     for batch in range(count if stop_after is None else min(count, stop_after)):
         delta = changes.where(F.col("batch") == batch).drop("batch")
         touched = store.touched(delta, "id")
         merged = store.read("state", delta.schema, touched).unionByName(delta).groupBy("id").agg(*merge_aggregates(profile))
-        states = store.write("state", merged, "id")
+        with _small_splits(spark):
+            states = store.write("state", merged, "id")
         new = spark.read.schema(delta.schema).parquet(states.first()["folder"]) if touched else delta
         rows = catalogue_rows(finish_state(new.join(delta.select("id"), "id", "left_semi"), profile), tables.colour_terms, names, profile, countries)
         catalogue = store.write("catalogue", upsert(store.read("catalogue", catalogue_schema, touched), rows), "product_key")

@@ -70,6 +70,27 @@ def test_batches_of_a_load_double(spark):
         assert [r.batch for r in rows] == [b for b, size in enumerate(sizes) for _ in range(size)] and count == len(sizes)
 
 
+def test_a_load_sorts_small_splits_and_leaves_the_session_as_it_was(spark, odd, monkeypatch):
+    option, write, seen = "spark.sql.files.maxPartitionBytes", BucketedTables.write, []
+
+    def noted(store, table, rows, key):
+        seen.append((table, spark.conf.get(option)))
+        return write(store, table, rows, key)
+
+    monkeypatch.setattr(BucketedTables, "write", noted)
+    before = spark.conf.get(option)
+    catalogue_load.load_deliveries(spark, Tables(spark, odd), fresh_folder(spark, "load-test"), stop_after=1)
+    assert {value for table, value in seen if table == "state"} == {str(catalogue_load.SPLIT_BYTES)}
+    assert spark.conf.get(option) == before
+    spark.conf.set(option, "1m")
+    try:
+        with catalogue_load._small_splits(spark):
+            assert spark.conf.get(option) == "1m"
+        assert spark.conf.get(option) == "1m"
+    finally:
+        spark.conf.unset(option)
+
+
 def test_an_update_without_its_record_is_never_read(spark):
     store = BucketedTables(spark, fresh_folder(spark, "tables-test"), 8)
     rows = lambda *pairs: spark.createDataFrame(list(pairs), "k string, v long")
